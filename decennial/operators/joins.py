@@ -1,0 +1,31 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a key table may have to be shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stops early on a large
+    input instead of counting all of it.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, on: list[str],
+                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` columns occur in ``keys`` (a semi join).
+
+    The distinct keys are broadcast when their number is within
+    ``max_rows``; otherwise both sides are shuffled on the keys.
+    """
+    distinct_keys = keys.select(*on).distinct()
+    if fits_broadcast(distinct_keys, max_rows):
+        distinct_keys = F.broadcast(distinct_keys)
+    return big.join(distinct_keys, on, "left_semi")

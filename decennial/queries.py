@@ -8,12 +8,16 @@ back, so a rerun replaces rather than adds.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decennial import layouts as L
-from decennial.plans import analyses, areas, extracts, quality, summaries
+from decennial.plans import analyses, areas, extracts, loads, quality, segments, summaries, web
+from decennial.session import work_root
 from decennial.sinks.writers import publish, quarantine
-from decennial.sources import lines
+from decennial.sources import archives, lines
 from decennial.sources.tables import Deliveries
 
 
@@ -228,3 +232,94 @@ def housing_vacancy_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 def group_quarters_by_state_2020(spark: SparkSession, root: str) -> DataFrame:
     return extracts.group_quarters_by_state(Deliveries(spark, root), 2020)
+
+
+# ------------------------------------------------------------ pages and archives
+
+def html_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    return web.html_table_cells(Deliveries(spark, root).census_pages)
+
+
+def archive_link_harvest(spark: SparkSession, root: str) -> DataFrame:
+    return web.archive_link_harvest(Deliveries(spark, root).census_pages)
+
+
+def archive_urls_build(spark: SparkSession, root: str) -> DataFrame:
+    return web.archive_urls_build(Deliveries(spark, root).jurisdictions)
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    return web.data_dictionary(Deliveries(spark, root).census_pages)
+
+
+def layout_dictionary_check(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return web.layout_dictionary_check(web.data_dictionary(d.census_pages), d.layout_fields)
+
+
+def archive_members_expand(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every readable archive; unreadable archives go to quarantine."""
+    d = Deliveries(spark, root)
+    quarantine(archives.unreadable_archives(d.archives), "unreadable_archives")
+    return archives.archive_member_lines(d.archives)
+
+
+# ------------------------------------------------------------ segments
+
+def segment_lines_tolerant_parse(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_lines_tolerant_parse(Deliveries(spark, root))
+
+
+def segment_counts_long(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return segments.segment_counts_long(d, d.layout_fields)
+
+
+# ------------------------------------------------------------ resumable loads and exports
+
+def _store(spark: SparkSession, name: str, root: str) -> str:
+    """Store folder of one job and one input folder (stores never mix inputs)."""
+    source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/stores/{name}/source={source}"
+
+
+def full_width_geo_2010(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    fields = loads.layout(d.layout_fields, 2010, "geo")
+    rows = loads.full_width_geo_rows(d, fields)
+    table = loads.convert_full_width(_store(spark, "full_width_geo_2010", root), rows, spark)
+    return table.select(F.col("jurisdiction").alias("state"), "source_path", "line_no",
+                        *[F.col(f"`{f[1]}`") for f in fields])
+
+
+def _full_width_segment(spark: SparkSession, root: str, segment: int) -> DataFrame:
+    d = Deliveries(spark, root)
+    fields = loads.layout(d.layout_fields, 2010, f"segment{segment}")
+    rows = loads.full_width_segment_rows(d, fields, segment)
+    table = loads.convert_full_width(_store(spark, f"full_width_segment{segment}_2010", root), rows,
+                                     spark)
+    return loads.segment_long(table, fields)
+
+
+def full_width_segment1_2010(spark: SparkSession, root: str) -> DataFrame:
+    return _full_width_segment(spark, root, 1)
+
+
+def full_width_segment2_2010(spark: SparkSession, root: str) -> DataFrame:
+    return _full_width_segment(spark, root, 2)
+
+
+def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
+    return loads.incremental_file_load(Deliveries(spark, root), _store(spark, "line_store", root))
+
+
+def summary_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    return loads.summary_upsert_merge(Deliveries(spark, root), _store(spark, "state_summary", root))
+
+
+def summary_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return loads.summary_csv_export(_panel(spark, root), f"{work_root(spark)}/exports/summary_csv")
+
+
+def publish_analysis_results(spark: SparkSession, root: str) -> DataFrame:
+    return loads.publish_analysis_results(_panel(spark, root))

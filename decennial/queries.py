@@ -19,6 +19,7 @@ from decennial.session import work_root
 from decennial.sinks.writers import publish, quarantine
 from decennial.sources import archives, lines
 from decennial.sources.tables import Deliveries
+from decennial.streaming import area_counts
 
 
 def _panel(spark: SparkSession, root: str, with_division: bool = False) -> DataFrame:
@@ -323,3 +324,10 @@ def summary_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_analysis_results(spark: SparkSession, root: str) -> DataFrame:
     return loads.publish_analysis_results(_panel(spark, root))
+
+
+# ------------------------------------------------------------ streaming
+
+def area_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed area population table over the delivered line files."""
+    return area_counts.area_counts_stream(spark, root, _store(spark, "area_counts_stream", root))

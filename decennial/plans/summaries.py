@@ -25,10 +25,18 @@ from decennial.sources.tables import Deliveries
 KEY = ["year", "state", "logrecno"]
 
 
-def state_rows(d: Deliveries, year: int) -> DataFrame:
-    """Summary rows of one census year, with ``division`` and ``logrecno`` kept."""
-    geo = lines.geography(d, (year,), levels=(L.STATE_LEVEL,))
-    raw = lines.parse_counts(lines.kept_count_text(d, year, 1), year, 1, L.SUMMARY_COUNTS)
+def state_rows(d: Deliveries, years=L.CENSUS_YEARS) -> DataFrame:
+    """Summary rows of the given census years, with ``division`` and ``logrecno``.
+
+    One size check and one broadcast semi join serve all years: the level-040
+    keys of every year restrict the count lines before de-duplication.
+    """
+    years = tuple(years)
+    geo = lines.geography(d, years, levels=(L.STATE_LEVEL,))
+    raw = None
+    for year in years:
+        part = lines.parse_counts(lines.kept_count_text(d, year, 1), year, 1, L.SUMMARY_COUNTS)
+        raw = part if raw is None else raw.unionByName(part)
     raw = restrict_to_keys(raw, geo, KEY)
     cells = list(L.SUMMARY_COUNTS)
     seg1 = raw.dropDuplicates([*KEY, *cells, "line_hash"]).drop("line_hash", "segment")
@@ -40,14 +48,11 @@ def state_rows(d: Deliveries, year: int) -> DataFrame:
 
 def state_summary(d: Deliveries, year: int) -> DataFrame:
     """The 14-column state summary of one census year."""
-    return state_rows(d, year).select(*L.SUMMARY_COLUMNS)
+    return state_rows(d, (year,)).select(*L.SUMMARY_COLUMNS)
 
 
 def state_summary_panel(d: Deliveries, with_division: bool = False) -> DataFrame:
     """All three census years' summaries stacked into one panel."""
-    parts = [state_rows(d, y) for y in L.CENSUS_YEARS]
-    panel = parts[0]
-    for part in parts[1:]:
-        panel = panel.unionByName(part)
+    panel = state_rows(d, L.CENSUS_YEARS)
     cols = [*L.SUMMARY_COLUMNS, "division"] if with_division else list(L.SUMMARY_COLUMNS)
     return panel.select(*cols)

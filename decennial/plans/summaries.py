@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from decennial import layouts as L
 from decennial.operators.joins import restrict_to_keys
+from decennial.session import materialize
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
 
@@ -32,7 +33,9 @@ def state_rows(d: Deliveries, years=L.CENSUS_YEARS) -> DataFrame:
     keys of every year restrict the count lines before de-duplication.
     """
     years = tuple(years)
-    geo = lines.geography(d, years, levels=(L.STATE_LEVEL,))
+    # Level-040 lines are one per jurisdiction and year: computed once, then
+    # used for the size check, the key broadcast and the join.
+    geo = materialize(lines.geography(d, years, levels=(L.STATE_LEVEL,)))
     raw = None
     for year in years:
         part = lines.parse_counts(lines.kept_count_text(d, year, 1), year, 1, L.SUMMARY_COUNTS)

@@ -45,13 +45,27 @@ def work_root(spark: SparkSession) -> str:
     checkpoint folder, so later calls in the same session agree.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    named = sc.getConf().get("spark.checkpoint.dir", None)
+    if named and not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    root = named or sc.getCheckpointDir()
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="decennial-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate tables that several branches of a plan read
+    (so they are not recomputed per branch); the checkpoint files live in the
+    shared checkpoint folder and survive the loss of executors.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the working root for one run of a job."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

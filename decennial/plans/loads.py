@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from decennial import layouts as L
 from decennial.functions.fields import cut_one_cr, latin1
+from decennial.operators.joins import restrict_to_keys
 from decennial.plans import analyses, summaries
 from decennial.sinks.stores import FileStore, KeyedTable
 from decennial.sinks.writers import publish
@@ -45,7 +46,7 @@ def full_width_geo_rows(d: Deliveries, fields: list[tuple], year: int = 2010) ->
     geo = d.geo_lines.where(F.col("census_year") == year)
     copies = first_copies(geo)
     text = cut_one_cr(latin1("line"))
-    rows = geo.join(copies, ["source_path", "loaded_at"], "left_semi").select(
+    rows = restrict_to_keys(geo, copies, ["source_path", "loaded_at"]).select(
         jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
         "line_no", "loaded_at", F.substring(text, 1, L.GEO_LINE_LENGTH).alias("_t"))
     rows = rows.where(F.length("_t") > 0)
@@ -60,7 +61,7 @@ def full_width_segment_rows(d: Deliveries, fields: list[tuple], segment: int,
     seg = d.count_lines.where((F.col("census_year") == year) & (F.col("segment") == segment))
     copies = first_copies(seg)
     text = cut_one_cr("line")
-    rows = seg.join(copies, ["source_path", "loaded_at"], "left_semi").select(
+    rows = restrict_to_keys(seg, copies, ["source_path", "loaded_at"]).select(
         jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
         "line_no", "loaded_at", text.alias("_t")).where(F.length("_t") > 0)
     sep = "\\" + L.segment_separator(year) if year == L.DELIMITED_YEAR else ","
@@ -119,8 +120,10 @@ def summary_last_loaded(d: Deliveries) -> DataFrame:
     """(year, state, last_loaded_at): latest load of the file holding each level-040 line."""
     state_lines = lines.geography_lines(d).where(F.col("summary_level") == L.STATE_LEVEL) \
         .select("year", "state", "source_path").distinct()
-    files = lines.geography_lines(d).select("source_path", "loaded_at") \
-        .groupBy("source_path").agg(F.max("loaded_at").alias("last_loaded_at"))
+    # Load times come straight from the raw tables (no parsing needed).
+    files = d.geo_lines.select("source_path", "loaded_at").unionByName(
+        d.archives.select(F.col("path").alias("source_path"), F.col("fetched_at").alias("loaded_at"))
+    ).groupBy("source_path").agg(F.max("loaded_at").alias("last_loaded_at"))
     return state_lines.join(files, "source_path").groupBy("year", "state").agg(
         F.max("last_loaded_at").alias("last_loaded_at"))
 

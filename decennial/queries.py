@@ -48,7 +48,8 @@ def state_projection_2030(spark: SparkSession, root: str) -> DataFrame:
 def fastest_growing_regions(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked by the 2000-2020 growth of their largest state; top ten."""
     out = analyses.fastest_growing_regions(_panel(spark, root), agg="max")
-    return publish(out, "fastest_growing_regions")
+    return publish(out, "fastest_growing_regions",
+                   sort=[F.col("pct_growth_2000_to_2020").desc_nulls_last(), F.col("region")])
 
 
 def fastest_growing_regions_by_total(spark: SparkSession, root: str) -> DataFrame:

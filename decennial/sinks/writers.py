@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from decennial.session import work_root
 
@@ -19,7 +19,7 @@ def result_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def publish(df: DataFrame, name: str, root: str | None = None, fmt: str = "parquet",
-            sort: Sequence[str] | None = None) -> DataFrame:
+            sort: Sequence[str | Column] | None = None) -> DataFrame:
     """Write ``df`` as the named result set, replacing the previous copy.
 
     Returns the published rows read back.  ``sort`` re-applies an ordering

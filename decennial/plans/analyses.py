@@ -11,6 +11,7 @@ whose size is bounded by ``k`` times the number of periods.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -140,3 +141,41 @@ def hispanic_share_change_by_state(panel: DataFrame, periods: Sequence[int] = YE
     change = (F.col(f"share_{p2}") - F.col(f"share_{p0}")) * F.lit(100.0)
     return wide.select("state", *[f"share_{p}" for p in periods],
                        change.alias(f"change_{p0}_to_{p2}"))
+
+
+# The region-growth analysis as Spark SQL over a registered panel view
+# (``{view}``), for SQL users; it aggregates each year before aligning the
+# years, like :func:`fastest_growing_regions`.
+FASTEST_GROWING_REGIONS_SPARK_SQL = """
+WITH per_year AS (
+  SELECT region, year, {agg}(total_population) AS pop
+  FROM {view} WHERE region IS NOT NULL GROUP BY region, year),
+aligned AS (
+  SELECT a.region, a.pop AS population_2000, b.pop AS population_2010, c.pop AS population_2020
+  FROM per_year a
+  JOIN per_year b ON a.region = b.region AND b.year = 2010
+  JOIN per_year c ON a.region = c.region AND c.year = 2020
+  WHERE a.year = 2000)
+SELECT region, population_2000, population_2010, population_2020,
+       population_2010 - population_2000 AS growth_2000_to_2010,
+       population_2020 - population_2010 AS growth_2010_to_2020,
+       population_2020 - population_2000 AS growth_2000_to_2020,
+       round(try_divide(CAST(population_2010 - population_2000 AS DOUBLE), population_2000) * 100, 1)
+         AS pct_growth_2000_to_2010,
+       round(try_divide(CAST(population_2020 - population_2010 AS DOUBLE), population_2010) * 100, 1)
+         AS pct_growth_2010_to_2020,
+       round(try_divide(CAST(population_2020 - population_2000 AS DOUBLE), population_2000) * 100, 1)
+         AS pct_growth_2000_to_2020
+FROM aligned
+ORDER BY pct_growth_2000_to_2020 DESC NULLS LAST, region
+LIMIT {n}
+"""
+
+
+def fastest_growing_regions_sql(panel: DataFrame, agg: str = "max", n: int = 10) -> DataFrame:
+    """:func:`fastest_growing_regions` written in Spark SQL over a temporary view."""
+    if agg not in ("max", "sum"):
+        raise ValueError("agg must be 'max' or 'sum'")
+    view = f"census_panel_{uuid.uuid4().hex[:12]}"
+    panel.createOrReplaceTempView(view)
+    return panel.sparkSession.sql(FASTEST_GROWING_REGIONS_SPARK_SQL.format(view=view, agg=agg, n=int(n)))

@@ -22,12 +22,18 @@ EXTRACT_LEVELS = (L.STATE_LEVEL, L.COUNTY_LEVEL, L.COUSUB_LEVEL)
 
 
 def detailed_extract(d: Deliveries, year: int,
-                     levels: Sequence[int] | None = EXTRACT_LEVELS) -> DataFrame:
-    """The detailed extract of one census year; ``levels=None`` keeps all levels."""
-    geo = lines.geography(d, (year,), None if levels is None else tuple(levels))
+                     levels: Sequence[int] | None = EXTRACT_LEVELS,
+                     with_source: bool = False) -> DataFrame:
+    """The detailed extract of one census year; ``levels=None`` keeps all levels.
+
+    ``with_source`` adds the geography file and load time of each row's line.
+    """
+    geo = lines.geography(d, (year,), None if levels is None else tuple(levels),
+                          first_source=with_source)
     geo = geo.withColumnRenamed("hu100", "housing_units")
     joined = lines.attach_counts(geo, d, L.extract_count_cells(), (year,))
-    return joined.select(*[F.col(c) for c in L.extract_columns()])
+    extra = ["source_path", "loaded_at"] if with_source else []
+    return joined.select(*[F.col(c) for c in L.extract_columns()], *extra)
 
 
 def _state_rows(extract_2010: DataFrame, extract_2020: DataFrame) -> DataFrame:

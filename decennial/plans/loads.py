@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from decennial import layouts as L
 from decennial.functions.fields import cut_one_cr, latin1
 from decennial.operators.joins import restrict_to_keys
-from decennial.plans import analyses, summaries
+from decennial.plans import analyses, extracts, quality, summaries
 from decennial.sinks.stores import FileStore, KeyedTable
-from decennial.sinks.writers import publish
+from decennial.sinks.writers import publish, replace_partitions
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
 
@@ -114,6 +114,55 @@ def incremental_file_load(d: Deliveries, store_path: str) -> DataFrame:
                                 "loaded_at", "line")
 
 
+# ------------------------------------------------------------ appended tables
+
+def append_by_source(rows: DataFrame, store_path: str, partition_by=("year",)) -> DataFrame:
+    """Append rows whose source file is not loaded yet; return the whole table.
+
+    ``rows`` carry ``source_path`` and ``loaded_at`` of the file they come
+    from; a file already recorded in the table's log is skipped, so a rerun
+    adds nothing.
+    """
+    store = FileStore(rows.sparkSession, store_path)
+    files = rows.select("source_path", "loaded_at").distinct()
+    store.load(rows, files, partition_by=list(partition_by))
+    return store.table()
+
+
+def set_aside_rejected(d: Deliveries, year: int, path: str) -> None:
+    """Write the year's rejected lines, with reasons, replacing that year's rows."""
+    rejected = quality.rejected_lines(d, year).withColumn("year", F.lit(year))
+    replace_partitions(rejected, path, ["year"])
+
+
+def load_state_summary(d: Deliveries, year: int, table_path: str, rejected_path: str) -> DataFrame:
+    """Build one year's state summary, set aside rejected lines and append the
+    rows of not-yet-loaded geography files to the summary table (partitioned
+    by year); returns that year's rows of the table."""
+    set_aside_rejected(d, year, rejected_path)
+    rows = summaries.state_rows(d, (year,), with_source=True)
+    table = append_by_source(rows.select(*L.SUMMARY_COLUMNS, "source_path", "loaded_at"),
+                             table_path)
+    return table.where(F.col("year") == year).select(*L.SUMMARY_COLUMNS)
+
+
+def load_detailed_extract(d: Deliveries, year: int, table_path: str,
+                          rejected_path: str) -> DataFrame:
+    """Build one year's detailed extract, set aside rejected lines and append
+    the rows of not-yet-loaded geography files to the extract table."""
+    set_aside_rejected(d, year, rejected_path)
+    rows = extracts.detailed_extract(d, year, with_source=True)
+    table = append_by_source(rows, table_path)
+    return table.where(F.col("year") == year).select(*L.extract_columns())
+
+
+def write_panel(panel: DataFrame, path: str) -> DataFrame:
+    """Write the panel partitioned by year (a reloaded year replaces its rows)
+    and return it read back in column order."""
+    replace_partitions(panel, path, ["year"])
+    return panel.sparkSession.read.parquet(path).select(*panel.columns)
+
+
 # ------------------------------------------------------------ merged summary table
 
 def summary_last_loaded(d: Deliveries) -> DataFrame:

@@ -26,16 +26,19 @@ from decennial.sources.tables import Deliveries
 KEY = ["year", "state", "logrecno"]
 
 
-def state_rows(d: Deliveries, years=L.CENSUS_YEARS) -> DataFrame:
+def state_rows(d: Deliveries, years=L.CENSUS_YEARS, with_source: bool = False) -> DataFrame:
     """Summary rows of the given census years, with ``division`` and ``logrecno``.
 
+    ``with_source`` adds the geography file (and load time) that first
+    delivered each row's level-040 line.
+
     One size check and one broadcast semi join serve all years: the level-040
     keys of every year restrict the count lines before de-duplication.
     """
     years = tuple(years)
     # Level-040 lines are one per jurisdiction and year: computed once, then
     # used for the size check, the key broadcast and the join.
-    geo = materialize(lines.geography(d, years, levels=(L.STATE_LEVEL,)))
+    geo = materialize(lines.geography(d, years, levels=(L.STATE_LEVEL,), first_source=with_source))
     raw = None
     for year in years:
         part = lines.parse_counts(lines.kept_count_text(d, year, 1), year, 1, L.SUMMARY_COUNTS)
@@ -46,7 +49,8 @@ def state_rows(d: Deliveries, years=L.CENSUS_YEARS) -> DataFrame:
     joined = geo.join(seg1, KEY, "left")
     return joined.select(
         "state", F.col("summary_level").cast("int").alias("summary_level"), "region",
-        *cells, F.col("year").cast("int").alias("year"), "division", "logrecno")
+        *cells, F.col("year").cast("int").alias("year"), "division", "logrecno",
+        *(["source_path", "loaded_at"] if with_source else []))
 
 
 def state_summary(d: Deliveries, year: int) -> DataFrame:

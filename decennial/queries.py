@@ -80,19 +80,29 @@ def hispanic_share_change_by_state(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ summaries
 
 def state_summary_2000(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.state_summary(Deliveries(spark, root), 2000)
+    """2000 state summary, appended to the summary table (reruns add nothing)."""
+    return loads.load_state_summary(Deliveries(spark, root), 2000,
+                                    _store(spark, "state_summary_table", root),
+                                    _store(spark, "rejected_lines", root))
 
 
 def state_summary_2010(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.state_summary(Deliveries(spark, root), 2010)
+    """2010 state summary, appended to the summary table (reruns add nothing)."""
+    return loads.load_state_summary(Deliveries(spark, root), 2010,
+                                    _store(spark, "state_summary_table", root),
+                                    _store(spark, "rejected_lines", root))
 
 
 def state_summary_2020(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.state_summary(Deliveries(spark, root), 2020)
+    """2020 state summary, appended to the summary table (reruns add nothing)."""
+    return loads.load_state_summary(Deliveries(spark, root), 2020,
+                                    _store(spark, "state_summary_table", root),
+                                    _store(spark, "rejected_lines", root))
 
 
 def state_summary_panel(spark: SparkSession, root: str) -> DataFrame:
-    return _panel(spark, root)
+    """The three-census panel, written as a table partitioned by year."""
+    return loads.write_panel(_panel(spark, root), _store(spark, "state_summary_panel", root))
 
 
 # ------------------------------------------------------------ area tables
@@ -203,11 +213,17 @@ def late_file_loads(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ extracts
 
 def detailed_extract_2010(spark: SparkSession, root: str) -> DataFrame:
-    return extracts.detailed_extract(Deliveries(spark, root), 2010)
+    """2010 detailed extract, appended to the extract table (reruns add nothing)."""
+    return loads.load_detailed_extract(Deliveries(spark, root), 2010,
+                                       _store(spark, "detailed_extract_table", root),
+                                       _store(spark, "rejected_lines", root))
 
 
 def detailed_extract_2020(spark: SparkSession, root: str) -> DataFrame:
-    return extracts.detailed_extract(Deliveries(spark, root), 2020)
+    """2020 detailed extract, appended to the extract table (reruns add nothing)."""
+    return loads.load_detailed_extract(Deliveries(spark, root), 2020,
+                                       _store(spark, "detailed_extract_table", root),
+                                       _store(spark, "rejected_lines", root))
 
 
 def detailed_extract_all_levels_2020(spark: SparkSession, root: str) -> DataFrame:

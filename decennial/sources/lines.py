@@ -144,17 +144,25 @@ def geography_lines(d: Deliveries, years=L.CENSUS_YEARS, keep=PROVENANCE) -> Dat
     return out
 
 
-def geography(d: Deliveries, years=L.CENSUS_YEARS, levels: tuple[int, ...] | None = None) -> DataFrame:
+def geography(d: Deliveries, years=L.CENSUS_YEARS, levels: tuple[int, ...] | None = None,
+              first_source: bool = False) -> DataFrame:
     """Kept geography lines, identical lines counted once (``GEO_COLUMNS``).
 
     Identity is the parsed record plus a 64-bit hash of the full line, so the
     de-duplicating shuffle moves parsed fields rather than 500-character
-    lines.  A level filter is applied before the shuffle.
+    lines.  A level filter is applied before the shuffle.  With
+    ``first_source`` the result also names the file and load time of the
+    earliest copy of each line (``source_path``, ``loaded_at``).
     """
-    lines = geography_lines(d, years, keep=())
+    keep = ("source_path", "loaded_at") if first_source else ()
+    rows = geography_lines(d, years, keep=keep)
     if levels is not None:
-        lines = lines.where(F.col("summary_level").isin(list(levels)))
-    return lines.dropDuplicates([*GEO_COLUMNS, "line_hash"]).drop("line_hash")
+        rows = rows.where(F.col("summary_level").isin(list(levels)))
+    if not first_source:
+        return rows.dropDuplicates([*GEO_COLUMNS, "line_hash"]).drop("line_hash")
+    first = F.min_by(F.struct("source_path", "loaded_at"), "loaded_at")
+    return (rows.groupBy(*GEO_COLUMNS, "line_hash").agg(first.alias("_src"))
+            .select(*GEO_COLUMNS, "_src.source_path", "_src.loaded_at"))
 
 
 # ---------------------------------------------------------------- counts

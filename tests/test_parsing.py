@@ -130,3 +130,22 @@ def test_area_panel_codes(spark, deliveries):
     assert codes[(2010, "04001")] == 100
     assert codes[(2010, "05001001")] == 60
     assert codes[(2000, "04001")] == 90
+
+
+def test_summary_load_is_idempotent_and_sets_rejects_aside(spark, deliveries):
+    first = sorted(tuple(r) for r in Q.state_summary_2010(spark, deliveries.root).collect())
+    again = sorted(tuple(r) for r in Q.state_summary_2010(spark, deliveries.root).collect())
+    assert first == again and len(first) == 2
+    Q.state_summary_2000(spark, deliveries.root).collect()
+    rejected = Q._store(spark, "rejected_lines", deliveries.root)
+    reasons = {(r.year, r.table, r.reason) for r in spark.read.parquet(rejected).collect()}
+    assert (2010, "geo_lines", "wrong_length") in reasons
+    assert (2000, "archives", "unreadable_archive") in reasons
+
+
+def test_extract_load_is_idempotent(spark, deliveries):
+    first = Q.detailed_extract_2010(spark, deliveries.root).collect()
+    again = Q.detailed_extract_2010(spark, deliveries.root).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert {(r.state, r.logrecno, r.total_population) for r in first} == {
+        ("AA", "0000001", 100), ("AA", "0000002", 60), ("BB", "0000001", None)}

@@ -185,17 +185,18 @@ def summary_upsert_merge(d: Deliveries, table_path: str) -> DataFrame:
     load, so one merge of the current rows is equivalent and the table's
     high-water mark records the last load merged.
     """
-    table = KeyedTable(d.spark, table_path, ["state", "year"])
+    table = KeyedTable(d.spark, table_path, ["state", "year"], partition_by=["year"])
     mark = table.high_water_mark()
     last_load = (d.geo_lines.select("loaded_at")
                  .unionByName(d.count_lines.select("loaded_at"))
                  .unionByName(d.archives.select(F.col("fetched_at").alias("loaded_at")))
                  .agg(F.max("loaded_at")).first()[0])
+    columns = [*L.SUMMARY_COLUMNS, "last_loaded_at"]
     if mark is not None and (last_load is None or last_load <= mark):
-        return table.table()
+        return table.table().select(*columns)
     updates = summaries.state_summary_panel(d).join(summary_last_loaded(d), ["year", "state"],
                                                     "left")
-    return table.merge(updates.select(*L.SUMMARY_COLUMNS, "last_loaded_at"), last_load)
+    return table.merge(updates.select(*columns), last_load).select(*columns)
 
 
 # ------------------------------------------------------------ exports

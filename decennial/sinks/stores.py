@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from decennial.operators.joins import fits_broadcast
+from decennial.session import materialize
+from decennial.sinks.writers import replace_partitions
+
 # A batch's file list is broadcast to select its rows up to this many files.
 BROADCAST_FILES = 1_000_000
 
@@ -98,12 +102,22 @@ class FileStore:
 
 
 class KeyedTable:
-    """A table with one row per key, updated by versioned merges."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    """A table with one row per key, updated by merges.
+
+    With ``partition_by`` the table is stored partitioned and a merge
+    rewrites only the partitions its updates touch (dynamic partition
+    overwrite of the merged rows).  Merging the same updates twice gives the
+    same table, so a merge interrupted midway is completed by running it
+    again; the high-water mark is recorded only after the data is written.
+    Without ``partition_by`` every merge writes a new full version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str],
+                 partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.partition_by = list(partition_by)
 
     def _versions(self) -> DataFrame | None:
         return _read_parquet_or_none(self.spark, f"{self.path}/versions")
@@ -123,16 +137,37 @@ class KeyedTable:
         current = self._current()
         if current is None:
             return None
+        if self.partition_by:
+            return self.spark.read.parquet(f"{self.path}/data")
         return self.spark.read.parquet(f"{self.path}/data/version={current['version']}")
 
     def merge(self, updates: DataFrame, mark) -> DataFrame:
-        """Replace rows with the same key, insert the rest; commit with ``mark``."""
+        """Replace rows with the same key, insert the rest; record ``mark``."""
         current = self._current()
         version = 1 if current is None else current["version"] + 1
-        old = self.table()
-        merged = updates if old is None else \
-            old.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
-        merged.write.mode("errorifexists").parquet(f"{self.path}/data/version={version}")
+        if self.partition_by:
+            self._merge_partitions(updates)
+        else:
+            old = self.table()
+            merged = updates if old is None else \
+                old.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
+            merged.write.mode("errorifexists").parquet(f"{self.path}/data/version={version}")
         record = self.spark.createDataFrame([(version, mark)], "version int, mark timestamp")
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         return self.table()
+
+    def _merge_partitions(self, updates: DataFrame) -> None:
+        data = f"{self.path}/data"
+        old = _read_parquet_or_none(self.spark, data)
+        if old is None:
+            merged = updates
+        else:
+            touched = updates.select(*self.partition_by).distinct()
+            if fits_broadcast(touched):
+                touched = F.broadcast(touched)
+            old = old.join(touched, self.partition_by, "left_semi").select(*updates.columns)
+            merged = old.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
+            # The merged rows are read from the folder being rewritten: compute
+            # them once into the checkpoint folder before overwriting.
+            merged = materialize(merged)
+        replace_partitions(merged, data, self.partition_by)

@@ -79,7 +79,9 @@ def run_area_counts_stream(spark: SparkSession, folder: str, table_path: str,
     """
     geo = _file_stream(spark, folder, geo_glob)
     counts = _file_stream(spark, folder, count_glob)
-    table = KeyedTable(spark, table_path, AREA_KEY)
+    # Partitioned by (year, state): a micro-batch rewrites only the partitions
+    # of the jurisdictions whose lines it carries.
+    table = KeyedTable(spark, table_path, AREA_KEY, partition_by=["year", "state"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         mark = batch.agg(F.max("last_loaded_at")).first()[0]
@@ -89,7 +91,8 @@ def run_area_counts_stream(spark: SparkSession, folder: str, table_path: str,
              .option("checkpointLocation", checkpoint_path)
              .foreachBatch(upsert).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.table()
+    return table.table().select(*AREA_KEY, "summary_level", "name", "total_population",
+                                "last_loaded_at")
 
 
 def area_counts_stream(spark: SparkSession, root: str, out_root: str) -> DataFrame:

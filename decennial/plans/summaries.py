@@ -63,3 +63,54 @@ def state_summary_panel(d: Deliveries, with_division: bool = False) -> DataFrame
     panel = state_rows(d, L.CENSUS_YEARS)
     cols = [*L.SUMMARY_COLUMNS, "division"] if with_division else list(L.SUMMARY_COLUMNS)
     return panel.select(*cols)
+
+
+def _summary_sql(year: int) -> str:
+    """DuckDB reference SQL of one year's state summary over the raw line tables.
+
+    Geography bytes are cast to text with non-ASCII bytes escaped, which
+    leaves the ASCII key fields (all before the name) in place; the
+    500-character rule is checked on the byte length.
+    """
+    sep = L.segment_separator(year)
+    cells = ", ".join(
+        f"CAST(f[{L.segment_position(1, cell) + 1}] AS BIGINT) AS {name}"
+        for name, cell in L.SUMMARY_COUNTS.items())
+    if year == L.DELIMITED_YEAR:
+        geo = """
+  SELECT DISTINCT trim(g[2]) AS state, trim(g[3]) AS sumlev, trim(g[8]) AS logrecno,
+         TRY_CAST(trim(g[11]) AS INTEGER) AS region, t
+  FROM (SELECT t, string_split(t, '|') AS g FROM cut) WHERE len(g) = 97"""
+    else:
+        geo = """
+  SELECT DISTINCT trim(substr(t, 7, 2)) AS state, trim(substr(t, 9, 3)) AS sumlev,
+         trim(substr(t, 19, 7)) AS logrecno, TRY_CAST(trim(substr(t, 26, 1)) AS INTEGER) AS region, t
+  FROM cut WHERE chars = 500"""
+    return f"""
+WITH raw AS (
+  SELECT line::VARCHAR AS v, octet_length(line) AS n FROM geo_lines WHERE census_year = {year}),
+cut AS (
+  SELECT CASE WHEN v LIKE '%\\x0D' THEN left(v, length(v) - 4) ELSE v END AS t,
+         n - CASE WHEN v LIKE '%\\x0D' THEN 1 ELSE 0 END AS chars
+  FROM raw),
+geo AS ({geo}),
+seg AS (
+  SELECT DISTINCT regexp_replace(line, '\\r$', '') AS t
+  FROM count_lines WHERE census_year = {year} AND segment = 1),
+kept AS (
+  SELECT string_split(t, '{sep}') AS f FROM seg),
+cnt AS (
+  SELECT trim(f[2]) AS state, trim(f[5]) AS logrecno, {cells}
+  FROM kept
+  WHERE len(f) = 149
+    AND list_bool_and(list_transform(f[6:], lambda x: regexp_full_match(x, '[0-9]+'))))
+SELECT geo.state, 40 AS summary_level, geo.region,
+       {", ".join(f"cnt.{name}" for name in L.SUMMARY_COUNTS)}, {year} AS year
+FROM geo LEFT JOIN cnt ON geo.state = cnt.state AND geo.logrecno = cnt.logrecno
+WHERE geo.sumlev = '040'
+"""
+
+
+# Reference SQL (DuckDB dialect) of the 2010 and 2020 state summaries.
+STATE_SUMMARY_2010_SQL = _summary_sql(2010)
+STATE_SUMMARY_2020_SQL = _summary_sql(2020)

@@ -92,3 +92,32 @@ def write_partitioned_csv(df: DataFrame, path: str, partition_by: str = "state")
     (df.write.mode("append").partitionBy(partition_by).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def read_summary_csvs(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """State summary panel from headered CSV files with display labels.
+
+    Accepts the 14-column layout and the 15-column one with ``Division``
+    after ``Region``; the level may be written ``040`` or ``40``.  Each path
+    (a file or a folder of one layout) is read with its own header and the
+    parts are stacked by column name, so layouts can be mixed; a missing
+    ``Division`` is null.
+    """
+    from decennial import layouts as L
+
+    names = dict(zip(L.SUMMARY_DISPLAY_LABELS, L.SUMMARY_COLUMNS))
+    names["Division"] = "division"
+    types = {"state": "string", "summary_level": "int", "region": "int", "division": "int",
+             "year": "int"}
+    cols = [*L.SUMMARY_COLUMNS, "division"]
+    panel = None
+    for path in ([paths] if isinstance(paths, str) else list(paths)):
+        raw = spark.read.option("header", True).csv(path)
+        part = raw.select(*[F.trim(F.col(f"`{c}`")).alias(names.get(c.strip(), c))
+                            for c in raw.columns])
+        if "division" not in part.columns:
+            part = part.withColumn("division", F.lit(None).cast("string"))
+        part = part.select(*[F.col(c) if c == "state" else F.col(c).try_cast(types.get(c, "bigint"))
+                             .alias(c) for c in cols])
+        panel = part if panel is None else panel.unionByName(part)
+    return panel

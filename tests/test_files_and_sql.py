@@ -85,3 +85,21 @@ def test_sql_form_matches_dataframe_form(spark, agg):
     expected = [tuple(r) for r in analyses.fastest_growing_regions(df, agg=agg).collect()]
     got = [tuple(r) for r in analyses.fastest_growing_regions_sql(df, agg=agg).collect()]
     assert got == expected
+
+
+def test_summary_csvs_of_both_layouts(spark, tmp_folder):
+    # Made-up summary files in the two published layouts.
+    labels = ["State Abv", "Summary Code", "Region", "Total Population", "White Alone",
+              "African-American Alone", "American Indian and Alaska Native Alone", "Asian Alone",
+              "Native Hawaiian/Pacific Islander Alone", "Other Alone", "Two or More Races",
+              "Hispanic or Latino", "Not Hispanic or Latino", "year"]
+    old = labels[:3] + ["Division"] + labels[3:]
+    a = os.path.join(tmp_folder, "a")
+    b = os.path.join(tmp_folder, "b")
+    os.makedirs(a)
+    os.makedirs(b)
+    _write(a, "2010.csv", ",".join(old) + "\nAA,040,3,6,10,1,2,3,4,0,0,0,1,9,2010\n", "\r\n")
+    _write(b, "2020.csv", ",".join(labels) + "\nAA,40,3,12,2,2,2,2,2,2,0,3,9,2020\n", "\n")
+    rows = files.read_summary_csvs(spark, [a, b]).orderBy("year").collect()
+    assert [(r.state, r.summary_level, r.region, r.division, r.total_population, r.year)
+            for r in rows] == [("AA", 40, 3, 6, 10, 2010), ("AA", 40, 3, None, 12, 2020)]

@@ -43,35 +43,41 @@ def segment_lines_tolerant_parse(d: Deliveries) -> DataFrame:
                        cells.alias("counts"))
 
 
+def layout_names(layout_fields: DataFrame, year: int, segment: int) -> list[str]:
+    """Field names of one segment layout by position (a fixed-size table, read once)."""
+    rows = (layout_fields.where((F.col("census_year") == year)
+                                & (F.col("record_type") == f"segment{segment}"))
+            .select("position", "field_name").collect())
+    by_position = {r.position: r.field_name for r in rows}
+    return [by_position.get(i) for i in range(1, L.segment_field_count(segment) + 1)]
+
+
 def segment_counts_long(d: Deliveries, layout_fields: DataFrame,
                         years=(2010, 2020)) -> DataFrame:
     """One row per count cell of every kept, de-duplicated count line.
 
-    Field names come from the layout table (a fixed-size table, broadcast).
+    Field names come from the layout table; each cell takes its name from a
+    literal array indexed by position, so the exploded cells need no join.
     """
     parts = []
+    first = len(L.SEGMENT_ID_FIELDS)
     for year in years:
         sep = re.escape(L.segment_separator(year))
         for segment in L.SEGMENTS_BY_YEAR[year]:
+            n = L.segment_field_count(segment)
+            names = F.array(*[F.lit(v).cast("string") for v in layout_names(layout_fields, year, segment)])
             kept = lines.kept_count_text(d, year, segment).select("year", "segment", "text")
             kept = kept.dropDuplicates(["year", "segment", "text"])
             fields = F.split("text", sep, -1)
-            first = len(L.SEGMENT_ID_FIELDS)
-            parts.append(kept.select(
+            cells = kept.select(
                 "year", "segment", F.trim(F.get(fields, 1)).alias("state"),
                 F.trim(F.get(fields, 4)).alias("logrecno"),
-                F.posexplode(F.slice(fields, first + 1, L.segment_field_count(segment) - first))
-                .alias("_i", "_v")).select(
-                "year", "segment", "state", "logrecno",
-                (F.col("_i") + first + 1).alias("position"),
+                F.posexplode(F.slice(fields, first + 1, n - first)).alias("_i", "_v"))
+            parts.append(cells.select(
+                F.col("year").alias("census_year"), "state", "logrecno", "segment",
+                F.get(names, F.col("_i") + first).alias("field_name"),
                 F.col("_v").cast("bigint").alias("value")))
-    cells = parts[0]
+    out = parts[0]
     for part in parts[1:]:
-        cells = cells.unionByName(part)
-    names = layout_fields.where(F.col("record_type").startswith("segment")).select(
-        F.col("census_year").alias("year"),
-        F.regexp_extract("record_type", r"(\d+)$", 1).cast("int").alias("segment"),
-        "position", "field_name")
-    out = cells.join(F.broadcast(names), ["year", "segment", "position"], "left")
-    return out.select(F.col("year").alias("census_year"), "state", "logrecno", "segment",
-                      "field_name", "value")
+        out = out.unionByName(part)
+    return out

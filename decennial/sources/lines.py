@@ -41,6 +41,10 @@ GEO_COLUMNS = ("year", "state", "logrecno", "summary_level", "region", "division
                "state_code", "county", "cousub", "tract", "block_group", "block", "base_name",
                "name", "pop100", "hu100", "land_area", "water_area", "latitude", "longitude")
 PROVENANCE = ("source_path", "loaded_at", "line_no")
+# Shuffle key of geography and count rows.  Each year's rows come from their
+# own scan with the year as a constant, so (state, logrecno) is the key that
+# survives planning; it spreads even a dominant jurisdiction by record number.
+SHUFFLE_KEY = ("state", "logrecno")
 
 
 # ---------------------------------------------------------------- raw text
@@ -158,6 +162,9 @@ def geography(d: Deliveries, years=L.CENSUS_YEARS, levels: tuple[int, ...] | Non
     rows = geography_lines(d, years, keep=keep)
     if levels is not None:
         rows = rows.where(F.col("summary_level").isin(list(levels)))
+    # Partition on the area key: the de-duplication and the later joins with
+    # count lines on the same key then share one shuffle.
+    rows = rows.repartition(*SHUFFLE_KEY)
     if not first_source:
         return rows.dropDuplicates([*GEO_COLUMNS, "line_hash"]).drop("line_hash")
     first = F.min_by(F.struct("source_path", "loaded_at"), "loaded_at")
@@ -191,8 +198,13 @@ def parse_counts(lines: DataFrame, year: int, segment: int, cells: dict[str, str
 
 
 def counts(d: Deliveries, year: int, segment: int, cells: dict[str, str]) -> DataFrame:
-    """Kept count cells of one year and segment, identical lines counted once."""
+    """Kept count cells of one year and segment, identical lines counted once.
+
+    Partitioned on the area key, like :func:`geography`, so the join of the
+    two needs no further shuffle.
+    """
     parsed = parse_counts(kept_count_text(d, year, segment), year, segment, cells)
+    parsed = parsed.repartition(*SHUFFLE_KEY)
     key = ["year", "segment", "state", "logrecno", *cells, "line_hash"]
     return parsed.dropDuplicates(key).drop("line_hash")
 

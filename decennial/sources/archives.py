@@ -4,8 +4,11 @@ Spark cannot read inside ZIP files, so this is the one step that runs Python
 in tasks: ``mapInPandas`` opens each archive of a partition with ``zipfile``
 and yields its member lines in bounded batches.  Archives are independent,
 so the work spreads over all tasks; an archive value is limited to 2 GB by
-Spark's binary type.  Expand once and store the lines as Parquet when the
-same archives feed several jobs.
+Spark's binary type.  Members are inflated as streams, so memory stays
+bounded by the batch size.  Inflating one member is sequential, so a single
+very large member is one task's work; many archives spread over all tasks.
+Expand once and store the lines as Parquet when the same archives feed
+several jobs.
 """
 
 from __future__ import annotations
@@ -36,17 +39,34 @@ UNREADABLE_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 
-# A line ends at LF; carriage returns directly before it belong to the ending.
-_LINE_END = re.compile(r"\r*\n")
+# Rows per Arrow batch handed back to Spark.  A line ends at LF; carriage
+# returns directly before it belong to the ending (LF, CR LF, CR CR LF).
 _BATCH_ROWS = 65536
 
 
-def split_lines(text: str) -> list[str]:
-    """Split text at LF, CR LF or CR CR LF; a final ending adds no empty line."""
-    parts = _LINE_END.split(text)
-    if parts and parts[-1] == "":
-        parts.pop()
-    return parts
+def _open_checked(content: bytes) -> zipfile.ZipFile | None:
+    """The archive if it opens and all its members pass their CRC check."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        if archive.testzip() is not None:
+            return None
+        return archive
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
+            NotImplementedError, RuntimeError):
+        return None
+
+
+def iter_member_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
+    """Lines of one member, streamed: split at LF, CRs before the LF removed.
+
+    Text after the last LF is a last line; a final LF adds no empty line.
+    Memory stays bounded by the longest line, whatever the member size.
+    """
+    with archive.open(member) as raw:
+        for chunk in raw:
+            if chunk.endswith(b"\n"):
+                chunk = chunk[:-1].rstrip(b"\r")
+            yield chunk.decode("iso-8859-1")
 
 
 def _member_lines(member_pattern: str | None):
@@ -64,20 +84,17 @@ def _member_lines(member_pattern: str | None):
         for batch in batches:
             for archive_id, path, fetched_at, content in zip(
                     batch["archive_id"], batch["path"], batch["fetched_at"], batch["content"]):
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(content))
-                    members = [m for m in archive.infolist() if not m.is_dir()]
-                    texts = [(m.filename, archive.read(m).decode("iso-8859-1"))
-                             for m in members if pattern is None or pattern.search(m.filename)]
-                except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError,
-                        ValueError, NotImplementedError):
+                archive = _open_checked(content)
+                if archive is None:
                     continue
-                for member, text in texts:
-                    for line_no, line in enumerate(split_lines(text), 1):
+                for member in archive.infolist():
+                    if member.is_dir() or (pattern is not None and not pattern.search(member.filename)):
+                        continue
+                    for line_no, line in enumerate(iter_member_lines(archive, member), 1):
                         out["archive_id"].append(archive_id)
                         out["path"].append(path)
                         out["fetched_at"].append(fetched_at)
-                        out["member"].append(member)
+                        out["member"].append(member.filename)
                         out["line_no"].append(line_no)
                         out["line"].append(line)
                         if len(out["line"]) >= _BATCH_ROWS:

@@ -149,3 +149,19 @@ def test_extract_load_is_idempotent(spark, deliveries):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert {(r.state, r.logrecno, r.total_population) for r in first} == {
         ("AA", "0000001", 100), ("AA", "0000002", 60), ("BB", "0000001", None)}
+
+
+def test_member_line_endings():
+    import io
+    import zipfile
+
+    from decennial.sources.archives import iter_member_lines
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("a.txt", b"one\r\r\ntwo\r\nthree\n\nlast\r")
+        z.writestr("b.txt", b"x\n")
+    archive = zipfile.ZipFile(io.BytesIO(buf.getvalue()))
+    assert list(iter_member_lines(archive, archive.getinfo("a.txt"))) == [
+        "one", "two", "three", "", "last\r"]
+    assert list(iter_member_lines(archive, archive.getinfo("b.txt"))) == ["x"]

@@ -278,3 +278,37 @@ def region_consistency_check(geo_state_lines: DataFrame) -> DataFrame:
     regions = geo_state_lines.where(F.col("region").isNotNull()).groupBy("state").agg(
         F.array_sort(F.collect_set("region")).alias("regions"))
     return regions.where(F.size("regions") > 1)
+
+
+def county_growth_contributions(area_panel: DataFrame, first: int = 2000,
+                                last: int = 2020) -> DataFrame:
+    """Each county's part of its jurisdiction's population change over the span.
+
+    Counties (level 050) with a population in both years; ``state_change`` is
+    the sum of the changes of those counties, and ``share_of_state_change``
+    the county's change divided by it (null when it is 0).
+    """
+    rows = area_panel.where((F.col("summary_level") == L.COUNTY_LEVEL)
+                            & F.col("total_population").isNotNull()
+                            & F.col("year").isin(first, last))
+    wide = rows.groupBy("area_code").agg(
+        F.max(F.when(F.col("year") == first, F.col("total_population"))).alias(f"population_{first}"),
+        F.max(F.when(F.col("year") == last, F.col("total_population"))).alias(f"population_{last}"),
+        F.max_by("state", "year").alias("state"), F.max_by("name", "year").alias("name"))
+    wide = wide.where(F.col(f"population_{first}").isNotNull()
+                      & F.col(f"population_{last}").isNotNull())
+    wide = wide.withColumn("change", F.col(f"population_{last}") - F.col(f"population_{first}"))
+    per_state = wide.groupBy("state").agg(F.sum("change").alias("state_change"))
+    out = wide.join(per_state, "state")
+    return out.select("state", "area_code", "name", f"population_{first}", f"population_{last}",
+                      "change", "state_change",
+                      safe_share(F.col("change"), F.col("state_change")).alias("share_of_state_change"))
+
+
+def tract_population_density(area_panel: DataFrame) -> DataFrame:
+    """People per square kilometre of land for every tract and census year."""
+    tracts = area_panel.where(F.col("summary_level") == L.TRACT_LEVEL)
+    land_km2 = F.col("land_area").cast("double") / F.lit(1_000_000.0)
+    return tracts.select("year", "state", "area_code", "name", "total_population",
+                         land_km2.alias("land_km2"),
+                         safe_share(F.col("total_population"), land_km2).alias("density"))

@@ -348,3 +348,15 @@ def publish_analysis_results(spark: SparkSession, root: str) -> DataFrame:
 def area_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Streamed area population table over the delivered line files."""
     return area_counts.area_counts_stream(spark, root, _store(spark, "area_counts_stream", root))
+
+
+# ------------------------------------------------------------ further area analyses
+
+def county_growth_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Each county's share of its jurisdiction's 2000-2020 population change."""
+    return areas.county_growth_contributions(_area_panel(spark, root, [L.COUNTY_LEVEL]))
+
+
+def tract_population_density(spark: SparkSession, root: str) -> DataFrame:
+    """People per square kilometre for every tract and census year."""
+    return areas.tract_population_density(_area_panel(spark, root, [L.TRACT_LEVEL]))

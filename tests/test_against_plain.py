@@ -113,3 +113,49 @@ def test_segment_counts_long_totals(spark, root):
     df = Q.segment_counts_long(spark, root)
     row = df.selectExpr("count(*) AS n", "sum(value) AS s", "count(field_name) AS named").first()
     assert (row.n, row.s, row.named) == (expected_rows, expected_sum, expected_rows)
+
+
+def _area_rows(root, level):
+    rows = []
+    for year in L.CENSUS_YEARS:
+        seg = plain.counts(root, year, 1, {"p": "P0010001"})
+        for g in plain.geography(root, (year,)):
+            if g["summary_level"] != level:
+                continue
+            for c in seg.get((g["state"], g["logrecno"]), [{"p": None}]):
+                rows.append({**g, "area_code": _area_code(g), "total_population": c["p"]})
+    return rows
+
+
+def test_county_growth_contributions(spark, root):
+    by_code = defaultdict(dict)
+    for r in _area_rows(root, 50):
+        if r["total_population"] is not None and r["year"] in (2000, 2020):
+            by_code[r["area_code"]][r["year"]] = r
+    counties = {code: v for code, v in by_code.items() if 2000 in v and 2020 in v}
+    state_change = defaultdict(int)
+    for v in counties.values():
+        state_change[v[2020]["state"]] += v[2020]["total_population"] - v[2000]["total_population"]
+    got = {r.area_code: r for r in Q.county_growth_contributions(spark, root).collect()}
+    assert set(got) == set(counties)
+    for code, v in counties.items():
+        change = v[2020]["total_population"] - v[2000]["total_population"]
+        total = state_change[v[2020]["state"]]
+        assert got[code].change == change and got[code].state_change == total
+        if total:
+            assert got[code].share_of_state_change == pytest.approx(change / total)
+        else:
+            assert got[code].share_of_state_change is None
+
+
+def test_tract_population_density(spark, root):
+    expected = {}
+    for r in _area_rows(root, 140):
+        km2 = None if r["land_area"] is None else r["land_area"] / 1_000_000
+        density = None if (km2 in (None, 0) or r["total_population"] is None) \
+            else r["total_population"] / km2
+        expected[(r["year"], r["area_code"])] = density
+    got = {(r.year, r.area_code): r.density for r in Q.tract_population_density(spark, root).collect()}
+    assert set(got) == set(expected)
+    for key, value in expected.items():
+        assert got[key] == pytest.approx(value) if value is not None else got[key] is None

@@ -58,22 +58,27 @@ def fastest_growing_regions_by_total(spark: SparkSession, root: str) -> DataFram
 
 
 def state_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every state per census year and places moved since the previous census."""
     return analyses.state_rank_changes(_panel(spark, root))
 
 
 def region_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's share of the national population per census year."""
     return analyses.region_share_by_year(_panel(spark, root))
 
 
 def division_totals_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Population and number of states per (region, division, census year)."""
     return analyses.division_totals_by_year(_panel(spark, root, with_division=True))
 
 
 def race_composition_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each race group and of Hispanic origin per state and year."""
     return analyses.race_composition_by_state(_panel(spark, root))
 
 
 def hispanic_share_change_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Hispanic share per census year and its 2000-2020 change in points."""
     return analyses.hispanic_share_change_by_state(_panel(spark, root))
 
 
@@ -112,101 +117,124 @@ def _area_panel(spark: SparkSession, root: str, levels=None) -> DataFrame:
 
 
 def geography_unified(spark: SparkSession, root: str) -> DataFrame:
+    """All kept geography records of the three censuses as one typed table."""
     return areas.geography_unified(Deliveries(spark, root))
 
 
 def area_population_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Population of every area per census year, keyed by a stable area code."""
     return _area_panel(spark, root)
 
 
 def tract_projection_2030(spark: SparkSession, root: str) -> DataFrame:
+    """Observed and projected 2030 population of every tract, with its growth rate."""
     return areas.tract_projection_2030(_area_panel(spark, root, [L.TRACT_LEVEL]))
 
 
 def tract_growth_top10_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The ten fastest-growing tracts (2000-2020) of each jurisdiction."""
     return areas.tract_growth_top10_per_state(_area_panel(spark, root, [L.TRACT_LEVEL]))
 
 
 def county_growth_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Counties ranked within their jurisdiction by 2000-2020 growth."""
     return areas.county_growth_ranking(_area_panel(spark, root, [L.COUNTY_LEVEL]))
 
 
 def county_rollup_from_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Block population and housing units summed to counties per year."""
     return areas.county_rollup_from_blocks(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def county_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported county population against the sum of its blocks, per year."""
     return areas.county_reconciliation(
         _area_panel(spark, root, [L.COUNTY_LEVEL, L.BLOCK_LEVEL]))
 
 
 def state_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported jurisdiction population against the sum of its blocks, per year."""
     return areas.state_reconciliation(_area_panel(spark, root, [L.STATE_LEVEL, L.BLOCK_LEVEL]))
 
 
 def population_density_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """People per square kilometre of land per county and year, from blocks."""
     return areas.population_density_by_county(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def population_center_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Population-weighted centre of each jurisdiction per year, from blocks."""
     return areas.population_center_by_state(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def empty_blocks_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of blocks without residents per jurisdiction and year."""
     return areas.empty_blocks_share(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def largest_blocks_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The five most populous blocks of each jurisdiction and year."""
     return areas.largest_blocks_per_state(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def block_population_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of block population."""
     return areas.block_population_quantiles(_area_panel(spark, root, [L.BLOCK_LEVEL]))
 
 
 def area_changes_between_censuses(spark: SparkSession, root: str) -> DataFrame:
+    """Tracts and blocks present in one census but not the next."""
     return areas.area_changes_between_censuses(
         _area_panel(spark, root, [L.TRACT_LEVEL, L.BLOCK_LEVEL]))
 
 
 def areas_per_state_level(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct areas per census year, jurisdiction and summary level."""
     return areas.areas_per_state_level(lines.geography(Deliveries(spark, root)))
 
 
 def first_records_per_file(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
+    """The n lowest record numbers per census year and jurisdiction."""
     return areas.first_records_per_file(lines.geography(Deliveries(spark, root)), n)
 
 
 def approx_distinct_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct areas per census year and jurisdiction (HLL sketch)."""
     geo = lines.geography_lines(Deliveries(spark, root), keep=())
     return areas.approx_distinct_areas(geo)
 
 
 def region_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Jurisdictions whose region code differs between years or copies."""
     return areas.region_consistency_check(quality.region_state_lines(Deliveries(spark, root)))
 
 
 # ------------------------------------------------------------ checks
 
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected 2010 and 2020 lines with their reason, written to quarantine."""
     rejected = quality.bad_line_quarantine(Deliveries(spark, root))
     return spark.read.parquet(quarantine(rejected, "bad_lines"))
 
 
 def geo_count_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Area keys with geography but no count line, or the reverse."""
     return quality.geo_count_orphans(Deliveries(spark, root))
 
 
 def count_invariant_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Failed census sum rules and geography totals, written to quarantine."""
     failed = quality.count_invariant_violations(Deliveries(spark, root))
     return spark.read.parquet(quarantine(failed, "count_invariant_violations"))
 
 
 def duplicate_file_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Files and archives loaded more than once, and whether the copies agree."""
     return quality.duplicate_file_loads(Deliveries(spark, root))
 
 
 def late_file_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose first load came on or after the cutoff."""
     return quality.late_file_loads(Deliveries(spark, root))
 
 
@@ -227,6 +255,7 @@ def detailed_extract_2020(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detailed_extract_all_levels_2020(spark: SparkSession, root: str) -> DataFrame:
+    """The 2020 detailed extract for every summary level."""
     return extracts.detailed_extract(Deliveries(spark, root), 2020, levels=None)
 
 
@@ -237,40 +266,49 @@ def _state_extracts(spark: SparkSession, root: str):
 
 
 def adult_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each jurisdiction's population aged 18 and over (2010, 2020)."""
     return extracts.adult_share_by_state(*_state_extracts(spark, root))
 
 
 def housing_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Housing units, occupied and vacant, per jurisdiction (2010, 2020)."""
     return extracts.housing_by_state(*_state_extracts(spark, root))
 
 
 def housing_vacancy_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Vacant share of housing units per county, from blocks (2010, 2020)."""
     return extracts.housing_vacancy_by_county(Deliveries(spark, root))
 
 
 def group_quarters_by_state_2020(spark: SparkSession, root: str) -> DataFrame:
+    """Group-quarters population by type per jurisdiction in 2020."""
     return extracts.group_quarters_by_state(Deliveries(spark, root), 2020)
 
 
 # ------------------------------------------------------------ pages and archives
 
 def html_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every table cell of every fetched page with its position."""
     return web.html_table_cells(Deliveries(spark, root).census_pages)
 
 
 def archive_link_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """Archive links of the directory pages with address and file key."""
     return web.archive_link_harvest(Deliveries(spark, root).census_pages)
 
 
 def archive_urls_build(spark: SparkSession, root: str) -> DataFrame:
+    """Expected download address of every archive from the delivery list."""
     return web.archive_urls_build(Deliveries(spark, root).jurisdictions)
 
 
 def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Named dictionary tables from each year's file-structure page."""
     return web.data_dictionary(Deliveries(spark, root).census_pages)
 
 
 def layout_dictionary_check(spark: SparkSession, root: str) -> DataFrame:
+    """Geography layout fields that differ from the published dictionary."""
     d = Deliveries(spark, root)
     return web.layout_dictionary_check(web.data_dictionary(d.census_pages), d.layout_fields)
 
@@ -285,23 +323,30 @@ def archive_members_expand(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ segments
 
 def segment_lines_tolerant_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every count line parsed tolerantly into a count array."""
     return segments.segment_lines_tolerant_parse(Deliveries(spark, root))
 
 
 def segment_counts_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per count cell of every kept, de-duplicated count line."""
     d = Deliveries(spark, root)
     return segments.segment_counts_long(d, d.layout_fields)
 
 
 # ------------------------------------------------------------ resumable loads and exports
 
+# Layout version of the written stores; a new layout gets new folders.
+STORE_VERSION = "v1"
+
+
 def _store(spark: SparkSession, name: str, root: str) -> str:
     """Store folder of one job and one input folder (stores never mix inputs)."""
     source = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/stores/{name}/source={source}"
+    return f"{work_root(spark)}/stores/{STORE_VERSION}/{name}/source={source}"
 
 
 def full_width_geo_2010(spark: SparkSession, root: str) -> DataFrame:
+    """2010 geography lines as per-jurisdiction tables of text fields, resumably."""
     d = Deliveries(spark, root)
     fields = loads.layout(d.layout_fields, 2010, "geo")
     rows = loads.full_width_geo_rows(d, fields)
@@ -320,26 +365,32 @@ def _full_width_segment(spark: SparkSession, root: str, segment: int) -> DataFra
 
 
 def full_width_segment1_2010(spark: SparkSession, root: str) -> DataFrame:
+    """2010 segment-1 lines converted per jurisdiction, as (line, position) rows."""
     return _full_width_segment(spark, root, 1)
 
 
 def full_width_segment2_2010(spark: SparkSession, root: str) -> DataFrame:
+    """2010 segment-2 lines converted per jurisdiction, as (line, position) rows."""
     return _full_width_segment(spark, root, 2)
 
 
 def incremental_file_load(spark: SparkSession, root: str) -> DataFrame:
+    """Line files loaded once each into the line store; reruns add nothing."""
     return loads.incremental_file_load(Deliveries(spark, root), _store(spark, "line_store", root))
 
 
 def summary_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """State summary table kept current by keyed merges of new loads."""
     return loads.summary_upsert_merge(Deliveries(spark, root), _store(spark, "state_summary", root))
 
 
 def summary_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Panel published as labelled CSV per year, and read back."""
     return loads.summary_csv_export(_panel(spark, root), f"{work_root(spark)}/exports/summary_csv")
 
 
 def publish_analysis_results(spark: SparkSession, root: str) -> DataFrame:
+    """The four analyses published as named result sets."""
     return loads.publish_analysis_results(_panel(spark, root))
 
 

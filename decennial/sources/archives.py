@@ -56,17 +56,35 @@ def _open_checked(content: bytes) -> zipfile.ZipFile | None:
         return None
 
 
-def iter_member_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
-    """Lines of one member, streamed: split at LF, CRs before the LF removed.
+_LINE_END_BYTES = re.compile(rb"\r*\n")
+_BLOCK_BYTES = 4 * 1024 * 1024
+
+
+def iter_member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list[str]]:
+    """Lines of one member in blocks, streamed: split at LF, CRs before the LF removed.
 
-    Text after the last LF is a last line; a final LF adds no empty line.
-    Memory stays bounded by the longest line, whatever the member size.
+    The member is inflated a few megabytes at a time; a piece without its
+    line ending is carried into the next block.  Text after the last LF is a
+    last line; a final LF adds no empty line.
     """
+    tail = b""
     with archive.open(member) as raw:
-        for chunk in raw:
-            if chunk.endswith(b"\n"):
-                chunk = chunk[:-1].rstrip(b"\r")
-            yield chunk.decode("iso-8859-1")
+        while True:
+            block = raw.read(_BLOCK_BYTES)
+            if not block:
+                break
+            parts = _LINE_END_BYTES.split(tail + block)
+            tail = parts.pop()
+            if parts:
+                yield [p.decode("iso-8859-1") for p in parts]
+    if tail:
+        yield [tail.decode("iso-8859-1")]
+
+
+def iter_member_lines(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[str]:
+    """Lines of one member, one at a time (see :func:`iter_member_blocks`)."""
+    for block in iter_member_blocks(archive, member):
+        yield from block
 
 
 def _member_lines(member_pattern: str | None):
@@ -90,13 +108,16 @@ def _member_lines(member_pattern: str | None):
                 for member in archive.infolist():
                     if member.is_dir() or (pattern is not None and not pattern.search(member.filename)):
                         continue
-                    for line_no, line in enumerate(iter_member_lines(archive, member), 1):
-                        out["archive_id"].append(archive_id)
-                        out["path"].append(path)
-                        out["fetched_at"].append(fetched_at)
-                        out["member"].append(member.filename)
-                        out["line_no"].append(line_no)
-                        out["line"].append(line)
+                    line_no = 0
+                    for block in iter_member_blocks(archive, member):
+                        n = len(block)
+                        out["archive_id"].extend([archive_id] * n)
+                        out["path"].extend([path] * n)
+                        out["fetched_at"].extend([fetched_at] * n)
+                        out["member"].extend([member.filename] * n)
+                        out["line_no"].extend(range(line_no + 1, line_no + n + 1))
+                        out["line"].extend(block)
+                        line_no += n
                         if len(out["line"]) >= _BATCH_ROWS:
                             yield flush()
         if out["line"]:

@@ -76,7 +76,7 @@ def segment_counts_long(d: Deliveries, layout_fields: DataFrame,
             parts.append(cells.select(
                 F.col("year").alias("census_year"), "state", "logrecno", "segment",
                 F.get(names, F.col("_i") + first).alias("field_name"),
-                F.col("_v").cast("bigint").alias("value")))
+                F.col("_v").try_cast("bigint").alias("value")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

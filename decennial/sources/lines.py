@@ -193,7 +193,7 @@ def parse_counts(lines: DataFrame, year: int, segment: int, cells: dict[str, str
                     F.trim(delimited_field(fields, 1)).alias("state"),
                     F.trim(delimited_field(fields, 4)).alias("logrecno"),
                     *[delimited_field(fields, L.segment_position(segment, cell))
-                      .cast("bigint").alias(name) for name, cell in cells.items()],
+                      .try_cast("bigint").alias(name) for name, cell in cells.items()],
                     F.xxhash64("text").alias("line_hash"), *keep))
 
 

@@ -84,3 +84,70 @@ def group_quarters_by_state(d: Deliveries, year: int = 2020) -> DataFrame:
     return joined.groupBy("state").agg(
         F.count(F.lit(1)).alias("blocks"),
         *[F.sum(c).alias(c) for c in GROUP_QUARTERS_SUMS])
+
+
+def _extract_state_sql(year: int) -> str:
+    geo = lines.geo_lines_sql(year)
+    seg1 = lines.count_lines_sql(year, 1, {"total_population": "P0020001"})
+    seg2 = lines.count_lines_sql(year, 2, {"adult_total_population": "P0040001",
+                                           "housing_total": "H0010001",
+                                           "housing_occupied": "H0010002",
+                                           "housing_vacant": "H0010003"})
+    return f"""
+  SELECT g.state, g.year, s1.total_population, s2.adult_total_population,
+         s2.housing_total, s2.housing_occupied, s2.housing_vacant
+  FROM {geo} g
+  LEFT JOIN {seg1} s1 ON g.state = s1.state AND g.logrecno = s1.logrecno
+  LEFT JOIN {seg2} s2 ON g.state = s2.state AND g.logrecno = s2.logrecno
+  WHERE g.summary_level = 40"""
+
+
+_EXTRACT_STATE_ROWS_SQL = " UNION ALL ".join(_extract_state_sql(y) for y in (2010, 2020))
+
+# Reference SQL (DuckDB dialect) of the adult share per jurisdiction.
+ADULT_SHARE_BY_STATE_SQL = f"""
+SELECT state, CAST(year AS INTEGER) AS year, total_population,
+       adult_total_population AS adult_population,
+       CASE WHEN total_population = 0 THEN NULL
+            ELSE adult_total_population / total_population END AS adult_share
+FROM ({_EXTRACT_STATE_ROWS_SQL})
+"""
+
+# Reference SQL (DuckDB dialect) of housing units per jurisdiction.
+HOUSING_BY_STATE_SQL = f"""
+SELECT state, CAST(year AS INTEGER) AS year, housing_total, housing_occupied, housing_vacant,
+       CASE WHEN housing_total = 0 THEN NULL ELSE housing_vacant / housing_total END
+         AS vacancy_rate
+FROM ({_EXTRACT_STATE_ROWS_SQL})
+"""
+
+
+def _block_housing_sql(year: int) -> str:
+    geo = lines.geo_lines_sql(year)
+    seg2 = lines.count_lines_sql(year, 2, {"h1": "H0010001", "h3": "H0010003"})
+    return f"""
+  SELECT g.year, coalesce(g.state_code, '') || coalesce(g.county, '') AS county_code,
+         g.state, s.h1, s.h3
+  FROM {geo} g LEFT JOIN {seg2} s ON g.state = s.state AND g.logrecno = s.logrecno
+  WHERE g.summary_level = 750"""
+
+
+# Reference SQL (DuckDB dialect) of the vacant share of housing per county.
+HOUSING_VACANCY_BY_COUNTY_SQL = f"""
+SELECT CAST(year AS INTEGER) AS year, county_code, max(state) AS state,
+       CAST(sum(h1) AS BIGINT) AS housing_units, CAST(sum(h3) AS BIGINT) AS vacant_units,
+       CASE WHEN sum(h1) = 0 THEN NULL ELSE CAST(sum(h3) AS DOUBLE) / sum(h1) END AS vacancy_rate
+FROM ({" UNION ALL ".join(_block_housing_sql(y) for y in (2010, 2020))})
+GROUP BY year, county_code
+"""
+
+# Reference SQL (DuckDB dialect) of group quarters per jurisdiction in 2020.
+GROUP_QUARTERS_BY_STATE_2020_SQL = f"""
+SELECT g.state, count(*) AS blocks,
+       {", ".join(f"CAST(sum(s.{c}) AS BIGINT) AS {c}" for c in GROUP_QUARTERS_SUMS)}
+FROM {lines.geo_lines_sql(2020)} g
+LEFT JOIN {lines.count_lines_sql(2020, 3, GROUP_QUARTERS_SUMS)} s
+  ON g.state = s.state AND g.logrecno = s.logrecno
+WHERE g.summary_level = 750
+GROUP BY g.state
+"""

@@ -253,3 +253,55 @@ def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Geography fields readable from the raw bytes in DuckDB: all lie before the
+# name, so they are plain ASCII even when cast from bytes with escapes.
+_SQL_GEO_TEXT = ("state", "summary_level", "logrecno", "region", "division", "state_code",
+                 "county")
+
+
+def geo_lines_sql(year: int) -> str:
+    """DuckDB SELECT of the kept, de-duplicated geography lines of 2010 or 2020.
+
+    Columns: year, state, summary_level (int), logrecno, region, division
+    (int), state_code, county (empty codes as NULL).  Bytes are cast to text
+    with non-ASCII bytes escaped, which leaves these leading fields in place;
+    the 500-character rule is checked on the byte length.
+    """
+    if year == L.DELIMITED_YEAR:
+        pick = {name: f"g[{L.GEO_FIELDS[name][1] + 1}]" for name in _SQL_GEO_TEXT}
+        source = """(SELECT t, string_split(t, '|') AS g FROM cut) WHERE len(g) = 97"""
+    else:
+        pick = {name: f"substr(t, {L.GEO_FIELDS[name][0][0]}, {L.GEO_FIELDS[name][0][1]})"
+                for name in _SQL_GEO_TEXT}
+        source = "cut WHERE chars = 500"
+    ints = ("summary_level", "region", "division")
+    cols = ", ".join(
+        f"TRY_CAST(trim({expr}) AS INTEGER) AS {name}" if name in ints
+        else f"nullif(trim({expr}), '') AS {name}" for name, expr in pick.items())
+    return f"""(
+  WITH raw AS (
+    SELECT line::VARCHAR AS v, octet_length(line) AS n FROM geo_lines WHERE census_year = {year}),
+  cut AS (
+    SELECT CASE WHEN v LIKE '%\\x0D' THEN left(v, length(v) - 4) ELSE v END AS t,
+           n - CASE WHEN v LIKE '%\\x0D' THEN 1 ELSE 0 END AS chars
+    FROM raw)
+  SELECT DISTINCT {year} AS year, {cols}, t FROM {source})"""
+
+
+def count_lines_sql(year: int, segment: int, cells: dict[str, str]) -> str:
+    """DuckDB SELECT of kept, de-duplicated count lines: year, state, logrecno, <cells>."""
+    sep = L.segment_separator(year)
+    n = L.segment_field_count(segment)
+    picks = ", ".join(f"TRY_CAST(f[{L.segment_position(segment, cell) + 1}] AS BIGINT) AS {name}"
+                      for name, cell in cells.items())
+    return f"""(
+  SELECT {year} AS year, trim(f[2]) AS state, trim(f[5]) AS logrecno{', ' + picks if picks else ''}
+  FROM (SELECT string_split(t, '{sep}') AS f
+        FROM (SELECT DISTINCT regexp_replace(line, '\\r$', '') AS t FROM count_lines
+              WHERE census_year = {year} AND segment = {segment}))
+  WHERE len(f) = {n}
+    AND list_bool_and(list_transform(f[6:], lambda x: regexp_full_match(x, '[0-9]+'))))"""

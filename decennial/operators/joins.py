@@ -22,10 +22,11 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: list[str],
                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``on`` columns occur in ``keys`` (a semi join).
 
-    The distinct keys are broadcast when their number is within
-    ``max_rows``; otherwise both sides are shuffled on the keys.
+    The distinct keys are broadcast when ``keys`` has at most ``max_rows``
+    rows (an upper bound of the distinct keys, counted without a shuffle);
+    otherwise both sides are shuffled on the keys.
     """
     distinct_keys = keys.select(*on).distinct()
-    if fits_broadcast(distinct_keys, max_rows):
+    if fits_broadcast(keys.select(*on), max_rows):
         distinct_keys = F.broadcast(distinct_keys)
     return big.join(distinct_keys, on, "left_semi")

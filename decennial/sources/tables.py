@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("geo_lines", "count_lines", "archives", "census_pages", "jurisdictions",
           "layout_fields")
@@ -27,24 +28,35 @@ class Deliveries:
     Each property is a lazy scan, so column pruning and filters reach Parquet.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, as_of=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.visible_until = as_of
+
+    def as_of(self, when) -> "Deliveries":
+        """The deliveries as they stood at ``when``: only lines and archives
+        loaded (fetched) at or before it."""
+        return Deliveries(self.spark, self.root, when)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def _visible(self, df: DataFrame, time_col: str) -> DataFrame:
+        if self.visible_until is None:
+            return df
+        return df.where(F.col(time_col) <= F.lit(self.visible_until))
+
     @cached_property
     def geo_lines(self) -> DataFrame:
-        return self.table("geo_lines")
+        return self._visible(self.table("geo_lines"), "loaded_at")
 
     @cached_property
     def count_lines(self) -> DataFrame:
-        return self.table("count_lines")
+        return self._visible(self.table("count_lines"), "loaded_at")
 
     @cached_property
     def archives(self) -> DataFrame:
-        return self.table("archives")
+        return self._visible(self.table("archives"), "fetched_at")
 
     @cached_property
     def census_pages(self) -> DataFrame:

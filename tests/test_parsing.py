@@ -165,3 +165,23 @@ def test_member_line_endings():
     assert list(iter_member_lines(archive, archive.getinfo("a.txt"))) == [
         "one", "two", "three", "", "last\r"]
     assert list(iter_member_lines(archive, archive.getinfo("b.txt"))) == ["x"]
+
+
+def test_upsert_merge_replay_equals_one_merge(spark, data_dir, tmp_folder):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from decennial.plans import loads
+
+    d = Deliveries(spark, os.path.join(data_dir, "sf0.001"))
+    times = sorted(r[0] for r in d.geo_lines.select("loaded_at").distinct().collect())
+    middle = times[len(times) // 2]
+    replayed = f"{tmp_folder}/replayed"
+    early = loads.summary_upsert_merge(d.as_of(middle), replayed)
+    assert early.where(F.col("last_loaded_at") > F.lit(middle)).count() == 0
+    final = loads.summary_upsert_merge(d, replayed)
+    once = loads.summary_upsert_merge(d, f"{tmp_folder}/once")
+    assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+    again = loads.summary_upsert_merge(d, replayed)
+    assert again.count() == once.count()

@@ -11,6 +11,7 @@ from decennial.functions.fields import cut_one_cr, latin1
 from decennial.operators.joins import restrict_to_keys
 from decennial.plans import analyses, extracts, quality, summaries
 from decennial.sinks.stores import FileStore, KeyedTable
+from decennial.session import materialize
 from decennial.sinks.writers import publish, replace_partitions
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
@@ -157,10 +158,12 @@ def load_detailed_extract(d: Deliveries, year: int, table_path: str,
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel partitioned by year (a reloaded year replaces its rows)
-    and return it read back in column order."""
-    replace_partitions(panel, path, ["year"])
-    return panel.sparkSession.read.parquet(path).select(*panel.columns)
+    """Write the panel partitioned by year (a reloaded year replaces its rows).
+
+    Returns the written rows, computed once into the checkpoint folder."""
+    out = materialize(panel)
+    replace_partitions(out, path, ["year"])
+    return out
 
 
 # ------------------------------------------------------------ merged summary table
@@ -192,11 +195,12 @@ def summary_upsert_merge(d: Deliveries, table_path: str) -> DataFrame:
                  .unionByName(d.archives.select(F.col("fetched_at").alias("loaded_at")))
                  .agg(F.max("loaded_at")).first()[0])
     columns = [*L.SUMMARY_COLUMNS, "last_loaded_at"]
-    if mark is not None and (last_load is None or last_load <= mark):
-        return table.table().select(*columns)
-    updates = summaries.state_summary_panel(d).join(summary_last_loaded(d), ["year", "state"],
-                                                    "left")
-    return table.merge(updates.select(*columns), last_load).select(*columns)
+    if mark is None or (last_load is not None and last_load > mark):
+        updates = summaries.state_summary_panel(d).join(summary_last_loaded(d),
+                                                        ["year", "state"], "left")
+        table.merge(updates.select(*columns), last_load)
+    # The summary table is small: return a copy that later merges cannot change.
+    return materialize(table.table().select(*columns))
 
 
 # ------------------------------------------------------------ exports
@@ -211,7 +215,8 @@ def summary_csv_export(panel: DataFrame, out_path: str) -> DataFrame:
     schema = ", ".join(f"`{n}` {t}" for n, t in zip(L.SUMMARY_EXPORT_NAMES, (
         "string", "int", "int", *["bigint"] * 10, "int")))
     back = panel.sparkSession.read.option("header", True).schema(schema).csv(out_path)
-    return back.select(*L.SUMMARY_EXPORT_NAMES)
+    # Held in the checkpoint folder: a later export replaces the CSV files.
+    return materialize(back.select(*L.SUMMARY_EXPORT_NAMES))
 
 
 def publish_analysis_results(panel: DataFrame) -> DataFrame:

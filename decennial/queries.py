@@ -30,14 +30,12 @@ def _panel(spark: SparkSession, root: str, with_division: bool = False) -> DataF
 
 def top_state_history(spark: SparkSession, root: str) -> DataFrame:
     """Every census row of each state that ranks in any census year's top five."""
-    return publish(analyses.top_state_history(_panel(spark, root)), "top_state_history",
-                   sort=["year", "total_population", "state"])
+    return publish(analyses.top_state_history(_panel(spark, root)), "top_state_history")
 
 
 def region_totals_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Population of each census region per census year."""
-    return publish(analyses.region_totals_by_year(_panel(spark, root)), "region_totals_by_year",
-                   sort=["year", "total_population", "region"])
+    return publish(analyses.region_totals_by_year(_panel(spark, root)), "region_totals_by_year")
 
 
 def state_projection_2030(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +46,7 @@ def state_projection_2030(spark: SparkSession, root: str) -> DataFrame:
 def fastest_growing_regions(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked by the 2000-2020 growth of their largest state; top ten."""
     out = analyses.fastest_growing_regions(_panel(spark, root), agg="max")
-    return publish(out, "fastest_growing_regions",
-                   sort=[F.col("pct_growth_2000_to_2020").desc_nulls_last(), F.col("region")])
+    return publish(out, "fastest_growing_regions")
 
 
 def fastest_growing_regions_by_total(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +211,7 @@ def region_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected 2010 and 2020 lines with their reason, written to quarantine."""
     rejected = quality.bad_line_quarantine(Deliveries(spark, root))
-    return spark.read.parquet(quarantine(rejected, "bad_lines"))
+    return quarantine(rejected, "bad_lines")
 
 
 def geo_count_orphans(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +222,7 @@ def geo_count_orphans(spark: SparkSession, root: str) -> DataFrame:
 def count_invariant_violations(spark: SparkSession, root: str) -> DataFrame:
     """Failed census sum rules and geography totals, written to quarantine."""
     failed = quality.count_invariant_violations(Deliveries(spark, root))
-    return spark.read.parquet(quarantine(failed, "count_invariant_violations"))
+    return quarantine(failed, "count_invariant_violations")
 
 
 def duplicate_file_loads(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,8 +63,3 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the working root for one run of a job."""
-    return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

@@ -9,33 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from decennial.session import work_root
+from decennial.session import materialize, work_root
 
 
 def result_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or work_root(spark)).rstrip('/')}/results/{name}"
 
 
-def publish(df: DataFrame, name: str, root: str | None = None, fmt: str = "parquet",
-            sort: Sequence[str | Column] | None = None) -> DataFrame:
+def publish(df: DataFrame, name: str, root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` as the named result set, replacing the previous copy.
 
-    Returns the published rows read back.  ``sort`` re-applies an ordering
-    on the read-back rows for results whose order is part of their meaning.
+    The rows are computed once into the checkpoint folder, written from
+    there, and returned; the returned rows do not depend on the published
+    folder, which a later publish of the same name replaces.  Row order is
+    kept.
     """
-    spark = df.sparkSession
-    path = result_path(spark, name, root)
-    writer = df.write.mode("overwrite").format(fmt)
+    out = materialize(df)
+    writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
-    writer.save(path)
-    out = spark.read.format(fmt).schema(df.schema)
-    if fmt == "csv":
-        out = out.option("header", True)
-    out = out.load(path)
-    return out.orderBy(*sort) if sort else out
+    writer.save(result_path(out.sparkSession, name, root))
+    return out
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -45,9 +41,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
-def quarantine(df: DataFrame, name: str, root: str | None = None) -> str:
-    """Write rejected rows to the named quarantine table (replacing it); returns the path."""
-    spark = df.sparkSession
-    path = f"{(root or work_root(spark)).rstrip('/')}/quarantine/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def quarantine(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write rows to the named quarantine table (replacing it) and return them.
+
+    As with :func:`publish`, the rows are computed once and returned from the
+    checkpoint folder rather than from the table a later run replaces.
+    """
+    out = materialize(df)
+    spark = out.sparkSession
+    out.write.mode("overwrite").parquet(f"{(root or work_root(spark)).rstrip('/')}/quarantine/{name}")
+    return out

@@ -209,25 +209,6 @@ def counts(d: Deliveries, year: int, segment: int, cells: dict[str, str]) -> Dat
     return parsed.dropDuplicates(key).drop("line_hash")
 
 
-def counts_for_cells(d: Deliveries, year: int, cells: dict[str, str]) -> DataFrame | None:
-    """Join the kept counts of every segment that ``cells`` need, by area.
-
-    Returns (year, state, logrecno, <cells>) with one outer-joined row per
-    area key present in any needed segment, or None when no needed segment
-    exists in that year.
-    """
-    by_segment: dict[int, dict[str, str]] = {}
-    for name, cell in cells.items():
-        by_segment.setdefault(L.segment_of(cell), {})[name] = cell
-    out = None
-    for segment, wanted in sorted(by_segment.items()):
-        if segment not in L.SEGMENTS_BY_YEAR[year]:
-            continue
-        part = counts(d, year, segment, wanted).drop("segment")
-        out = part if out is None else out.join(part, ["year", "state", "logrecno"], "full")
-    return out
-
-
 def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
                   years=L.CENSUS_YEARS) -> DataFrame:
     """Left-join count cells to geography rows on (year, state, logrecno).

@@ -185,3 +185,16 @@ def test_upsert_merge_replay_equals_one_merge(spark, data_dir, tmp_folder):
     assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     again = loads.summary_upsert_merge(d, replayed)
     assert again.count() == once.count()
+
+
+def test_results_survive_a_later_publish_of_the_same_name(spark, data_dir):
+    import os
+
+    root = os.path.join(data_dir, "sf0.001")
+    first = Q.top_state_history(spark, root)
+    second = Q.top_state_history(spark, root)
+    Q.publish_analysis_results(spark, root).collect()
+    assert first.collect() == second.collect()
+    rows = first.collect()
+    assert [(r.year, r.total_population) for r in rows] == sorted(
+        (r.year, r.total_population) for r in rows)

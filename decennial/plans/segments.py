@@ -69,10 +69,14 @@ def segment_counts_long(d: Deliveries, layout_fields: DataFrame,
             kept = lines.kept_count_text(d, year, segment).select("year", "segment", "text")
             kept = kept.dropDuplicates(["year", "segment", "text"])
             fields = F.split("text", sep, -1)
-            cells = kept.select(
+            # Key fields and the cell array are computed before the explode, so
+            # each line is split once, not once per cell.
+            split = kept.select(
                 "year", "segment", F.trim(F.get(fields, 1)).alias("state"),
                 F.trim(F.get(fields, 4)).alias("logrecno"),
-                F.posexplode(F.slice(fields, first + 1, n - first)).alias("_i", "_v"))
+                F.slice(fields, first + 1, n - first).alias("_cells"))
+            cells = split.select("year", "segment", "state", "logrecno",
+                                 F.posexplode("_cells").alias("_i", "_v"))
             parts.append(cells.select(
                 F.col("year").alias("census_year"), "state", "logrecno", "segment",
                 F.get(names, F.col("_i") + first).alias("field_name"),

@@ -30,3 +30,16 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: list[str],
     if fits_broadcast(keys.select(*on), max_rows):
         distinct_keys = F.broadcast(distinct_keys)
     return big.join(distinct_keys, on, "left_semi")
+
+
+def semi_join_if_small(big: DataFrame, keys: DataFrame, on: list[str],
+                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``big`` cut to the ``on`` values of ``keys`` when those fit a broadcast.
+
+    Above the bound ``big`` is returned unchanged: callers use this only
+    where a later join on the same keys drops the other rows anyway, so a
+    shuffle for the restriction would be wasted.
+    """
+    if not fits_broadcast(keys.select(*on), max_rows):
+        return big
+    return big.join(F.broadcast(keys.select(*on).distinct()), on, "left_semi")

@@ -225,26 +225,31 @@ def block_population_quantiles(area_panel: DataFrame, accuracy: int = 10_000) ->
 def area_changes_between_censuses(area_panel: DataFrame,
                                   pairs: Sequence[tuple[int, int]] = ((2000, 2010), (2010, 2020)),
                                   levels: Sequence[int] = (L.TRACT_LEVEL, L.BLOCK_LEVEL)) -> DataFrame:
-    """Tracts and blocks present in one census but not the next."""
-    rows = area_panel.where(F.col("summary_level").isin(list(levels)))
-    parts = []
-    for first, last in pairs:
-        present = rows.where(F.col("year").isin(first, last)).groupBy("area_code").agg(
-            F.max(F.col("year") == first).alias("in_first"),
-            F.max(F.col("year") == last).alias("in_last"),
-            F.max_by("state", "year").alias("state"),
-            F.max_by("summary_level", "year").alias("summary_level"),
-            F.max_by("total_population", "year").alias("population"))
-        once = present.where(F.col("in_first") != F.col("in_last"))
-        parts.append(once.select(
-            F.lit(first).alias("from_year"), F.lit(last).alias("to_year"), "area_code", "state",
-            "summary_level",
-            F.when(F.col("in_last"), F.lit("added")).otherwise(F.lit("removed")).alias("change"),
-            "population"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Tracts and blocks present in one census but not the next.
+
+    One aggregation per area code records presence and population in every
+    year; each census pair is then read off the aggregated row.
+    """
+    years = sorted({y for pair in pairs for y in pair})
+    rows = area_panel.where(F.col("summary_level").isin(list(levels))
+                            & F.col("year").isin(years))
+    per_area = rows.groupBy("area_code").agg(
+        F.max_by("state", "year").alias("state"),
+        F.max_by("summary_level", "year").alias("summary_level"),
+        *[F.max(F.col("year") == y).alias(f"in_{y}") for y in years],
+        *[F.max(F.when(F.col("year") == y, F.col("total_population"))).alias(f"pop_{y}")
+          for y in years])
+    changes = F.array(*[F.struct(
+        F.lit(a).alias("from_year"), F.lit(b).alias("to_year"),
+        F.when(F.col(f"in_{b}") & ~F.col(f"in_{a}"), F.lit("added"))
+         .when(F.col(f"in_{a}") & ~F.col(f"in_{b}"), F.lit("removed")).alias("change"),
+        F.when(F.col(f"in_{a}"), F.col(f"pop_{a}")).otherwise(F.col(f"pop_{b}")).alias("population"))
+        for a, b in pairs])
+    for y in years:
+        per_area = per_area.withColumn(f"in_{y}", F.coalesce(F.col(f"in_{y}"), F.lit(False)))
+    out = per_area.select("area_code", "state", "summary_level", F.inline(changes))
+    return out.where(F.col("change").isNotNull()).select(
+        "from_year", "to_year", "area_code", "state", "summary_level", "change", "population")
 
 
 def areas_per_state_level(geo: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from decennial import layouts as L
 from decennial.functions.growth import safe_share
+from decennial.session import materialize
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
 
@@ -27,11 +28,16 @@ def detailed_extract(d: Deliveries, year: int,
     """The detailed extract of one census year; ``levels=None`` keeps all levels.
 
     ``with_source`` adds the geography file and load time of each row's line.
+    With a level filter the geography keys are few, so count lines are cut
+    to them before de-duplication (size-checked broadcast).
     """
     geo = lines.geography(d, (year,), None if levels is None else tuple(levels),
                           first_source=with_source)
+    if levels is not None:
+        geo = materialize(geo)
     geo = geo.withColumnRenamed("hu100", "housing_units")
-    joined = lines.attach_counts(geo, d, L.extract_count_cells(), (year,))
+    joined = lines.attach_counts(geo, d, L.extract_count_cells(), (year,),
+                                 restrict=levels is not None)
     extra = ["source_path", "loaded_at"] if with_source else []
     return joined.select(*[F.col(c) for c in L.extract_columns()], *extra)
 

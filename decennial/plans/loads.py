@@ -220,7 +220,11 @@ def summary_csv_export(panel: DataFrame, out_path: str) -> DataFrame:
 
 
 def publish_analysis_results(panel: DataFrame) -> DataFrame:
-    """Publish the four analyses as named result sets; returns (name, rows)."""
+    """Publish the four analyses as named result sets; returns (name, rows).
+
+    The panel is computed once and shared by the four analyses.
+    """
+    panel = materialize(panel)
     results = {
         "top_state_history": analyses.top_state_history(panel),
         "region_totals_by_year": analyses.region_totals_by_year(panel),

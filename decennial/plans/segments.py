@@ -33,10 +33,15 @@ def segment_lines_tolerant_parse(d: Deliveries) -> DataFrame:
         .withColumn("_n", _layout_size(F.col("census_year"), F.col("segment")))
     rows = rows.where(F.size("_f") <= F.col("_n"))
     first = len(L.SEGMENT_ID_FIELDS)
-    cells = F.transform(
-        F.sequence(F.lit(first), F.col("_n") - 1),
-        lambda i: F.when(F.get(F.col("_f"), i).rlike("^[0-9]+$"),
-                         F.get(F.col("_f"), i).try_cast("bigint")))
+    positions = F.sequence(F.lit(first), F.col("_n") - 1)
+    checked = F.transform(
+        positions, lambda i: F.when(F.get(F.col("_f"), i).rlike("^[0-9]+$"),
+                                    F.get(F.col("_f"), i).try_cast("bigint")))
+    # One whole-line test finds lines whose count fields are all digits;
+    # those skip the per-cell checks.
+    plain = F.transform(positions, lambda i: F.get(F.col("_f"), i).try_cast("bigint"))
+    all_digits = F.col("text").rlike(r"^(?:[^,|]*[,|]){5}[0-9]+(?:[,|][0-9]+)*$")
+    cells = F.when(all_digits, plain).otherwise(checked)
     return rows.select("record_id", "census_year", "segment",
                        F.get(F.col("_f"), 1).alias("stusab"),
                        F.get(F.col("_f"), 4).alias("logrecno"),

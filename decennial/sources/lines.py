@@ -34,6 +34,7 @@ from decennial.functions.fields import (
     to_int,
     to_long,
 )
+from decennial.operators.joins import semi_join_if_small
 from decennial.sources.archives import GEO_MEMBER, SEGMENT1_MEMBER, member_lines
 from decennial.sources.tables import Deliveries
 
@@ -197,25 +198,32 @@ def parse_counts(lines: DataFrame, year: int, segment: int, cells: dict[str, str
                     F.xxhash64("text").alias("line_hash"), *keep))
 
 
-def counts(d: Deliveries, year: int, segment: int, cells: dict[str, str]) -> DataFrame:
+def counts(d: Deliveries, year: int, segment: int, cells: dict[str, str],
+           keys: DataFrame | None = None) -> DataFrame:
     """Kept count cells of one year and segment, identical lines counted once.
 
     Partitioned on the area key, like :func:`geography`, so the join of the
-    two needs no further shuffle.
+    two needs no further shuffle.  ``keys`` (year, state, logrecno), when
+    given and small enough to broadcast, restricts the lines first.
     """
     parsed = parse_counts(kept_count_text(d, year, segment), year, segment, cells)
+    if keys is not None:
+        parsed = semi_join_if_small(parsed, keys, ["year", "state", "logrecno"])
     parsed = parsed.repartition(*SHUFFLE_KEY)
     key = ["year", "segment", "state", "logrecno", *cells, "line_hash"]
     return parsed.dropDuplicates(key).drop("line_hash")
 
 
 def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
-                  years=L.CENSUS_YEARS) -> DataFrame:
+                  years=L.CENSUS_YEARS, restrict: bool = False) -> DataFrame:
     """Left-join count cells to geography rows on (year, state, logrecno).
 
     Each needed segment is joined separately, so an area missing from one
     segment keeps the cells of the others.  Cells of a segment that a year
-    does not deliver are null.
+    does not deliver are null.  With ``restrict`` (for geography filtered to
+    a few summary levels), count lines are first cut to the geography's keys
+    by a broadcast semi join when those keys are few enough, so the other
+    count lines are never de-duplicated or shuffled.
     """
     by_segment: dict[int, dict[str, str]] = {}
     for name, cell in cells.items():
@@ -225,7 +233,8 @@ def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
         g = geo.where(F.col("year") == year)
         for segment, wanted in sorted(by_segment.items()):
             if segment in L.SEGMENTS_BY_YEAR[year]:
-                c = counts(d, year, segment, wanted).drop("segment")
+                keys = g.select("year", "state", "logrecno") if restrict else None
+                c = counts(d, year, segment, wanted, keys).drop("segment")
                 g = g.join(c, ["year", "state", "logrecno"], "left")
             else:
                 g = g.select("*", *[F.lit(None).cast("bigint").alias(n) for n in wanted])

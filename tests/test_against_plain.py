@@ -159,3 +159,27 @@ def test_tract_population_density(spark, root):
     assert set(got) == set(expected)
     for key, value in expected.items():
         assert got[key] == pytest.approx(value) if value is not None else got[key] is None
+
+
+def test_segment_lines_tolerant_parse(spark, root):
+    import re
+
+    expected = {}
+    for r in plain.table(root, "count_lines"):
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if not text:
+            continue
+        f = text.split(L.segment_separator(r["census_year"]))
+        n = L.segment_field_count(r["segment"])
+        if len(f) > n:
+            continue
+        cells = []
+        for i in range(5, n):
+            v = f[i] if i < len(f) else None
+            ok = v is not None and re.fullmatch(r"[0-9]+", v) and int(v) < 2 ** 63
+            cells.append(int(v) if ok else None)
+        expected[r["record_id"]] = (r["census_year"], r["segment"], f[1] if len(f) > 1 else None,
+                                    f[4] if len(f) > 4 else None, cells)
+    got = {r.record_id: (r.census_year, r.segment, r.stusab, r.logrecno, list(r.counts))
+           for r in Q.segment_lines_tolerant_parse(spark, root).collect()}
+    assert got == expected

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     # Archives are large single values: bound Arrow batches by bytes as well.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
+    # Checkpoints of intermediate tables are removed once no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -49,6 +51,9 @@ def work_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(named)
     root = named or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "a machine-local folder is not visible to executors")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="decennial-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -84,8 +84,14 @@ def run_area_counts_stream(spark: SparkSession, folder: str, table_path: str,
     table = KeyedTable(spark, table_path, AREA_KEY, partition_by=["year", "state"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        mark = batch.agg(F.max("last_loaded_at")).first()[0]
-        table.merge(batch, mark)
+        # The micro-batch is read twice (mark and merge): keep it cached for
+        # this call instead of recomputing the aggregation.
+        batch = batch.persist()
+        try:
+            mark = batch.agg(F.max("last_loaded_at")).first()[0]
+            table.merge(batch, mark)
+        finally:
+            batch.unpersist()
 
     query = (area_table(area_facts(geo, counts)).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint_path)

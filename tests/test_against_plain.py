@@ -183,3 +183,135 @@ def test_segment_lines_tolerant_parse(spark, root):
     got = {r.record_id: (r.census_year, r.segment, r.stusab, r.logrecno, list(r.counts))
            for r in Q.segment_lines_tolerant_parse(spark, root).collect()}
     assert got == expected
+
+
+def _plain_dictionary(root):
+    import re
+
+    sections = (("PL1", "race"), ("PL2", "hisp"), ("PL3", "race18"), ("PL4", "hisp18"))
+    out = Counter()
+    for page in plain.table(root, "census_pages"):
+        if not page["url"].endswith("/file_structure.htm"):
+            continue
+        year = int(re.search(r"/pl(\d{4})", page["url"]).group(1))
+        rows = defaultdict(dict)
+        for table_no, row_no, col_no, value in plain.table_cells(page["html"]):
+            if table_no >= 2:
+                value = value.replace("\r", "").replace("\n", "")
+            rows[(table_no, row_no)][col_no] = value
+        kept = defaultdict(list)
+        for t, category in enumerate(("geo", "p1", "p2", "headers")):
+            header = rows.get((t, 0), {})
+            for (tn, rn), cells in sorted(rows.items()):
+                if tn == t and rn > 0:
+                    kept[category].append({header[c]: v for c, v in cells.items() if c in header})
+        header = rows.get((4, 0), {})
+        body = sorted((rn, cells) for (tn, rn), cells in rows.items() if tn == 4 and rn > 0)
+        stub = {rn: {header[c]: v for c, v in cells.items() if c in header}.get("STUB", "")
+                for rn, cells in body}
+        starts = {}
+        for prefix, category in sections:
+            found = [rn for rn, s in stub.items() if s.startswith(prefix)]
+            if found:
+                starts[min(found)] = category
+        current = None
+        start = None
+        for rn, cells in body:
+            if rn in starts:
+                current, start = starts[rn], rn
+            if current is not None and rn >= start + 2:
+                kept[current].append({header[c]: v for c, v in cells.items() if c in header})
+        for category, entries in kept.items():
+            for i, entry in enumerate(entries, 1):
+                for name, value in entry.items():
+                    out[(year, category, i, name, value)] += 1
+    return out
+
+
+def test_data_dictionary(spark, root):
+    got = Counter(tuple(r) for r in Q.data_dictionary(spark, root).collect())
+    assert got == _plain_dictionary(root)
+
+
+def test_duplicate_file_loads(spark, root):
+    copies = defaultdict(lambda: defaultdict(set))
+    for name, path_col in (("geo_lines", "source_path"), ("count_lines", "source_path")):
+        for r in plain.table(root, name):
+            copies[r[path_col]][r["loaded_at"]].add((r["line_no"], r["line"]))
+    for r in plain.table(root, "archives"):
+        copies[r["path"]][r["fetched_at"]].add(r["content"])
+    expected = {}
+    for path, by_time in copies.items():
+        if len(by_time) >= 2:
+            contents = list(by_time.values())
+            expected[path] = (len(by_time), min(by_time).replace(tzinfo=None),
+                              max(by_time).replace(tzinfo=None),
+                              all(c == contents[0] for c in contents))
+    got = {r.path: (r.copies, r.first_loaded, r.last_loaded, r.identical)
+           for r in Q.duplicate_file_loads(spark, root).collect()}
+    assert got == expected
+
+
+def test_incremental_file_load(spark, root):
+    first = {}
+    for name in ("geo_lines", "count_lines"):
+        for r in plain.table(root, name):
+            t = first.get(r["source_path"])
+            first[r["source_path"]] = r["loaded_at"] if t is None else min(t, r["loaded_at"])
+    expected = Counter()
+    for name in ("geo_lines", "count_lines"):
+        for r in plain.table(root, name):
+            if r["loaded_at"] == first[r["source_path"]]:
+                line = r["line"].decode("iso-8859-1") if name == "geo_lines" else r["line"]
+                expected[(r["source_path"], r["line_no"], line)] += 1
+    got = Counter((r.source_path, r.line_no, r.line)
+                  for r in Q.incremental_file_load(spark, root).collect())
+    assert got == expected
+    again = Counter((r.source_path, r.line_no, r.line)
+                    for r in Q.incremental_file_load(spark, root).collect())
+    assert again == expected
+
+
+def test_full_width_geo_2010(spark, root):
+    first = {}
+    rows = [r for r in plain.table(root, "geo_lines") if r["census_year"] == 2010]
+    for r in rows:
+        t = first.get(r["source_path"])
+        first[r["source_path"]] = r["loaded_at"] if t is None else min(t, r["loaded_at"])
+    expected = Counter()
+    for r in rows:
+        if r["loaded_at"] != first[r["source_path"]]:
+            continue
+        text = r["line"].decode("iso-8859-1")
+        text = text[:-1] if text.endswith("\r") else text
+        if not text:
+            continue
+        text = text[:500]
+        folder = r["source_path"].split("/")[-2][:2].lower()
+        expected[(folder, r["source_path"], r["line_no"], text[6:8], text[18:25], text[226:316])] += 1
+    got = Counter((r.state, r.source_path, r.line_no, r.STUSAB, r.LOGRECNO, r.NAME)
+                  for r in Q.full_width_geo_2010(spark, root).collect())
+    assert got == expected
+
+
+def test_tract_growth_top10(spark, root):
+    by_code = defaultdict(dict)
+    for r in _area_rows(root, 140):
+        if r["total_population"] is not None and r["year"] in (2000, 2020):
+            by_code[r["area_code"]][r["year"]] = r
+    per_state = defaultdict(list)
+    for code, v in by_code.items():
+        if 2000 in v and 2020 in v and v[2000]["total_population"] > 0:
+            p0, p2 = v[2000]["total_population"], v[2020]["total_population"]
+            per_state[v[2020]["state"]].append(((p2 - p0) / p0 * 100, code, p0, p2))
+    expected = {}
+    for state, items in per_state.items():
+        items.sort(key=lambda x: (-x[0], x[1]))
+        for rank, (pct, code, p0, p2) in enumerate(items[:10], 1):
+            expected[(state, rank)] = (code, p0, p2, pct)
+    got = {(r.state, r.rank): (r.area_code, r.population_2000, r.population_2020, r.pct_growth)
+           for r in Q.tract_growth_top10_per_state(spark, root).collect()}
+    assert set(got) == set(expected)
+    for key, (code, p0, p2, pct) in expected.items():
+        assert got[key][:3] == (code, p0, p2)
+        assert got[key][3] == pytest.approx(pct)

@@ -315,3 +315,122 @@ def test_tract_growth_top10(spark, root):
     for key, (code, p0, p2, pct) in expected.items():
         assert got[key][:3] == (code, p0, p2)
         assert got[key][3] == pytest.approx(pct)
+
+
+def _all_area_rows(root):
+    return _area_rows(root, 40) + _area_rows(root, 50) + _area_rows(root, 750)
+
+
+def test_block_rollups(spark, root):
+    rows = _all_area_rows(root)
+    blocks = [r for r in rows if r["summary_level"] == 750]
+    county = defaultdict(lambda: [0, None, 0, None, None])
+    for b in blocks:
+        c = county[(b["year"], b["area_code"][3:8])]
+        c[0] += 1
+        if b["total_population"] is not None:
+            c[1] = (c[1] or 0) + b["total_population"]
+        if b["hu100"] is not None:
+            c[3] = (c[3] or 0) + b["hu100"]
+        c[4] = max(c[4] or "", b["state"])
+    got = {(r.year, r.county_code): (r.blocks, r.population, r.housing_units, r.state)
+           for r in Q.county_rollup_from_blocks(spark, root).collect()}
+    assert got == {k: (v[0], v[1], v[3], v[4]) for k, v in county.items()}
+
+    reported = defaultdict(lambda: None)
+    for r in rows:
+        if r["summary_level"] == 40 and r["total_population"] is not None:
+            reported[(r["year"], r["state"])] = (reported[(r["year"], r["state"])] or 0) + r["total_population"]
+    state_blocks = defaultdict(lambda: [0, None])
+    for b in blocks:
+        s = state_blocks[(b["year"], b["state"])]
+        s[0] += 1
+        if b["total_population"] is not None:
+            s[1] = (s[1] or 0) + b["total_population"]
+    keys = {(r["year"], r["state"]) for r in rows if r["summary_level"] == 40} | set(state_blocks)
+    got = {(r.year, r.state): (r.reported_population, r.block_population, r.blocks, r.difference)
+           for r in Q.state_reconciliation(spark, root).collect()}
+    expected = {}
+    for k in keys:
+        rep, (n, bp) = reported.get(k), state_blocks.get(k, [0, None])
+        expected[k] = (rep, bp, n, None if rep is None or bp is None else rep - bp)
+    assert got == expected
+
+
+def test_block_statistics(spark, root):
+    blocks = [r for r in _area_rows(root, 750) if r["total_population"] is not None]
+    groups = defaultdict(list)
+    for b in blocks:
+        groups[(b["year"], b["state"])].append(b)
+    empty = {(r.year, r.state): (r.blocks, r.empty_blocks) for r in Q.empty_blocks_share(spark, root).collect()}
+    assert empty == {k: (len(v), sum(b["total_population"] == 0 for b in v)) for k, v in groups.items()}
+    largest = {(r.year, r.state, r.rank): (r.area_code, r.total_population)
+               for r in Q.largest_blocks_per_state(spark, root).collect()}
+    expected = {}
+    for k, v in groups.items():
+        for i, b in enumerate(sorted(v, key=lambda b: (-b["total_population"], b["area_code"]))[:5], 1):
+            expected[(*k, i)] = (b["area_code"], b["total_population"])
+    assert largest == expected
+    centres = {(r.year, r.state): r for r in Q.population_center_by_state(spark, root).collect()}
+    for k, v in groups.items():
+        w = [b for b in v if b["total_population"] > 0 and b["latitude"] is not None
+             and b["longitude"] is not None]
+        if not w:
+            assert k not in centres
+            continue
+        pop = sum(b["total_population"] for b in w)
+        lat = sum(b["total_population"] * b["latitude"] for b in w) / pop
+        assert centres[k].population == pop
+        assert centres[k].center_latitude == pytest.approx(lat)
+
+
+def test_county_growth_ranking(spark, root):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    by_code = defaultdict(dict)
+    for r in _area_rows(root, 50):
+        if r["total_population"] is not None and r["year"] in (2000, 2020):
+            by_code[r["area_code"]][r["year"]] = r
+    per_state = defaultdict(list)
+    for code, v in by_code.items():
+        if 2000 in v and 2020 in v and v[2000]["total_population"] > 0:
+            p0, p2 = v[2000]["total_population"], v[2020]["total_population"]
+            pct = float(Decimal(repr((p2 - p0) / p0 * 100)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+            per_state[v[2020]["state"]].append((pct, code))
+    expected = {}
+    for state, items in per_state.items():
+        for rank, (pct, code) in enumerate(sorted(items, key=lambda x: (-x[0], x[1])), 1):
+            expected[code] = (state, pct, rank)
+    got = {r.area_code: (r.state, r.pct_growth, r.rank)
+           for r in Q.county_growth_ranking(spark, root).collect()}
+    assert got == expected
+
+
+def test_first_records_and_invariants(spark, root):
+    geo = plain.geography(root)
+    best = {}
+    for g in geo:
+        k = (g["year"], g["state"])
+        if k not in best or int(g["logrecno"]) < int(best[k]["logrecno"]):
+            best[k] = g
+    got = {(r.year, r.state): (r.logrecno, r.summary_level, r.name)
+           for r in Q.first_records_per_file(spark, root).collect()}
+    assert got == {k: (g["logrecno"], g["summary_level"], g["name"]) for k, g in best.items()}
+
+    pop100 = {(g["year"], g["state"], g["logrecno"]): g["pop100"] for g in geo}
+    cells = {"p1": "P0010001", "hisp": "P0020002", "nh": "P0020003",
+             **{f"r{i}": f"P00100{i:02d}" for i in range(3, 10)}}
+    expected = set()
+    for year in L.CENSUS_YEARS:
+        for (state, logrecno), found in plain.counts(root, year, 1, cells).items():
+            for c in found:
+                races = sum(c[f"r{i}"] for i in range(3, 10))
+                if races != c["p1"]:
+                    expected.add((year, state, logrecno, "race_sum", c["p1"], races))
+                if c["hisp"] + c["nh"] != c["p1"]:
+                    expected.add((year, state, logrecno, "hispanic_sum", c["p1"], c["hisp"] + c["nh"]))
+                key = (year, state, logrecno)
+                if key in pop100 and pop100[key] != c["p1"]:
+                    expected.add((year, state, logrecno, "pop100", c["p1"], pop100[key]))
+    got = {tuple(r) for r in Q.count_invariant_violations(spark, root).collect()}
+    assert got == expected

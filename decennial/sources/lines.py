@@ -12,7 +12,7 @@ Where the lines come from:
 A line is *kept* when it has the layout's exact shape: 500 characters for
 fixed-width geography, 97 fields for 2020 geography, and for count lines the
 segment's field count with every count cell made of digits.  Everything else
-is rejected with a reason (see :func:`rejected_lines`).  The same delivery can
+is rejected with a reason (see ``decennial.plans.quality.rejected_lines``).  The same delivery can
 arrive more than once, so identical kept lines count once.
 """
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from decennial import layouts as L
@@ -253,17 +253,29 @@ def area_changes_between_censuses(area_panel: DataFrame,
 
 
 def areas_per_state_level(geo: DataFrame) -> DataFrame:
-    """Distinct record numbers per (year, jurisdiction, summary level)."""
+    """Distinct record numbers per (year, jurisdiction, summary level).
+
+    Repeated lines do not change a distinct count, so ``geo`` may hold the
+    kept lines with their copies (no de-duplicating shuffle needed).
+    """
     return geo.groupBy("year", "state", "summary_level").agg(
         F.count_distinct("logrecno").alias("areas"))
 
 
-def first_records_per_file(geo: DataFrame, n: int = 1) -> DataFrame:
-    """The ``n`` records with the smallest record number per year and jurisdiction."""
-    keyed = geo.withColumn("_recno", F.col("logrecno").try_cast("bigint"))
-    top = top_k_per_group(keyed, ["year", "state"],
-                          [F.col("_recno").asc_nulls_last(), F.col("logrecno").asc()], n, "_pos")
-    return top.select("year", "state", "logrecno", "summary_level", "name")
+def first_records_per_file(geo_lines: DataFrame, n: int = 1) -> DataFrame:
+    """The ``n`` records with the smallest record number per year and jurisdiction.
+
+    ``geo_lines`` are kept lines with copies and a ``line_hash``.  Identical
+    lines share a dense rank, so ``dense_rank <= n`` (limited per task before
+    the shuffle) keeps every copy of the first ``n`` distinct lines; the
+    small result is then de-duplicated.
+    """
+    keyed = geo_lines.withColumn("_recno", F.col("logrecno").try_cast("bigint"))
+    w = Window.partitionBy("year", "state").orderBy(
+        F.col("_recno").asc_nulls_last(), F.col("logrecno").asc(), F.col("line_hash"))
+    top = keyed.withColumn("_pos", F.dense_rank().over(w)).where(F.col("_pos") <= n)
+    return top.dropDuplicates(["year", "state", "line_hash", "logrecno"]).select(
+        "year", "state", "logrecno", "summary_level", "name")
 
 
 def approx_distinct_areas(geo: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -187,12 +187,12 @@ def area_changes_between_censuses(spark: SparkSession, root: str) -> DataFrame:
 
 def areas_per_state_level(spark: SparkSession, root: str) -> DataFrame:
     """Distinct areas per census year, jurisdiction and summary level."""
-    return areas.areas_per_state_level(lines.geography(Deliveries(spark, root)))
+    return areas.areas_per_state_level(lines.geography_lines(Deliveries(spark, root), keep=()))
 
 
 def first_records_per_file(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     """The n lowest record numbers per census year and jurisdiction."""
-    return areas.first_records_per_file(lines.geography(Deliveries(spark, root)), n)
+    return areas.first_records_per_file(lines.geography_lines(Deliveries(spark, root), keep=()), n)
 
 
 def approx_distinct_areas(spark: SparkSession, root: str) -> DataFrame:

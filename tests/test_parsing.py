@@ -198,3 +198,10 @@ def test_results_survive_a_later_publish_of_the_same_name(spark, data_dir):
     rows = first.collect()
     assert [(r.year, r.total_population) for r in rows] == sorted(
         (r.year, r.total_population) for r in rows)
+
+
+def test_first_records_count_identical_lines_once(spark, deliveries):
+    rows = Q.first_records_per_file(spark, deliveries.root, n=3).collect()
+    got = sorted((r.year, r.state, r.logrecno) for r in rows)
+    assert got == [(2000, "AA", "0000001"), (2010, "AA", "0000001"), (2010, "AA", "0000002"),
+                   (2010, "BB", "0000001"), (2020, "AA", "0000001")]

@@ -44,13 +44,22 @@ UNREADABLE_SCHEMA = StructType([
 _BATCH_ROWS = 65536
 
 
-def _open_checked(content: bytes) -> zipfile.ZipFile | None:
-    """The archive if it opens and all its members pass their CRC check."""
+def _open_members(content: bytes, pattern: re.Pattern | None):
+    """(archive, members to read) if the archive opens and those members pass
+    their CRC check; None when it cannot be opened or a member is corrupt.
+
+    Only the members that will be read are checked, so a pass over one
+    member type does not inflate the others.
+    """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        if archive.testzip() is not None:
-            return None
-        return archive
+        members = [m for m in archive.infolist()
+                   if not m.is_dir() and (pattern is None or pattern.search(m.filename))]
+        for member in members:
+            with archive.open(member) as raw:
+                while raw.read(_BLOCK_BYTES):
+                    pass
+        return archive, members
     except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
             NotImplementedError, RuntimeError):
         return None
@@ -102,12 +111,11 @@ def _member_lines(member_pattern: str | None):
         for batch in batches:
             for archive_id, path, fetched_at, content in zip(
                     batch["archive_id"], batch["path"], batch["fetched_at"], batch["content"]):
-                archive = _open_checked(content)
-                if archive is None:
+                opened = _open_members(content, pattern)
+                if opened is None:
                     continue
-                for member in archive.infolist():
-                    if member.is_dir() or (pattern is not None and not pattern.search(member.filename)):
-                        continue
+                archive, members = opened
+                for member in members:
                     line_no = 0
                     for block in iter_member_blocks(archive, member):
                         n = len(block)

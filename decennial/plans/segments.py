@@ -90,3 +90,20 @@ def segment_counts_long(d: Deliveries, layout_fields: DataFrame,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) of the tolerant count-line parse.
+TOLERANT_PARSE_SQL = r"""
+WITH cut AS (
+  SELECT record_id, census_year, segment, regexp_replace(line, '\r$', '') AS t,
+         CASE segment WHEN 1 THEN 149 WHEN 2 THEN 152 ELSE 15 END AS n,
+         CASE WHEN census_year = 2020 THEN '|' ELSE ',' END AS sep
+  FROM count_lines),
+split AS (
+  SELECT record_id, census_year, segment, n, string_split(t, sep) AS f
+  FROM cut WHERE length(t) > 0)
+SELECT record_id, census_year, segment, f[2] AS stusab, f[5] AS logrecno,
+       list_transform(range(6, n + 1), lambda i: CASE WHEN regexp_full_match(f[i], '[0-9]+')
+                                                     THEN TRY_CAST(f[i] AS BIGINT) END) AS counts
+FROM split WHERE len(f) <= n
+"""

@@ -237,3 +237,30 @@ def publish_analysis_results(panel: DataFrame) -> DataFrame:
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def _full_width_segment_sql(segment: int, year: int = 2010) -> str:
+    """DuckDB reference SQL of one full-width segment conversion, long form."""
+    return rf"""
+WITH seg AS (
+  SELECT source_path, line_no, loaded_at, line FROM count_lines
+  WHERE census_year = {year} AND segment = {segment}),
+firsts AS (
+  SELECT source_path, min(loaded_at) AS loaded_at FROM seg GROUP BY source_path),
+kept AS (
+  SELECT s.source_path, s.line_no, regexp_replace(s.line, '\r$', '') AS t
+  FROM seg s JOIN firsts f ON s.source_path = f.source_path AND s.loaded_at = f.loaded_at),
+names AS (
+  SELECT position, field_name FROM layout_fields
+  WHERE census_year = {year} AND record_type = 'segment{segment}')
+SELECT lower(regexp_extract(k.source_path, '([A-Za-z]{{2}})\d{{4}}\.pl/[^/]*$', 1)) AS state,
+       k.source_path, k.line_no, n.position, n.field_name,
+       (string_split(k.t, ','))[n.position] AS value
+FROM kept k CROSS JOIN names n
+WHERE length(k.t) > 0
+"""
+
+
+# Reference SQL (DuckDB dialect) of the 2010 full-width segment conversions.
+FULL_WIDTH_SEGMENT1_2010_SQL = _full_width_segment_sql(1)
+FULL_WIDTH_SEGMENT2_2010_SQL = _full_width_segment_sql(2)

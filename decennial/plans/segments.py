@@ -107,3 +107,29 @@ SELECT record_id, census_year, segment, f[2] AS stusab, f[5] AS logrecno,
                                                      THEN TRY_CAST(f[i] AS BIGINT) END) AS counts
 FROM split WHERE len(f) <= n
 """
+
+
+# Reference SQL (DuckDB dialect) of the long cell table of 2010 and 2020.
+SEGMENT_COUNTS_LONG_SQL = r"""
+WITH kept AS (
+  SELECT DISTINCT census_year, segment, regexp_replace(line, '\r$', '') AS t
+  FROM count_lines WHERE census_year IN (2010, 2020)),
+split AS (
+  SELECT census_year, segment,
+         string_split(t, CASE WHEN census_year = 2020 THEN '|' ELSE ',' END) AS f,
+         CASE segment WHEN 1 THEN 149 WHEN 2 THEN 152 ELSE 15 END AS n
+  FROM kept),
+good AS (
+  SELECT * FROM split
+  WHERE len(f) = n AND list_bool_and(list_transform(f[6:], lambda x: regexp_full_match(x, '[0-9]+')))),
+cells AS (
+  SELECT census_year, segment, trim(f[2]) AS state, trim(f[5]) AS logrecno,
+         unnest(range(6, n + 1)) AS position, f
+  FROM good)
+SELECT c.census_year, c.state, c.logrecno, c.segment, l.field_name,
+       TRY_CAST(c.f[c.position] AS BIGINT) AS value
+FROM cells c
+LEFT JOIN layout_fields l
+  ON l.census_year = c.census_year AND l.record_type = 'segment' || c.segment
+     AND l.position = c.position
+"""

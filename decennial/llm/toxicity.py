@@ -32,6 +32,8 @@ WINDOW = 192        # bytes
 STEP = WINDOW // 2
 # Texts in a gradient step, and the least number of steps in a training round.
 BATCH, BATCHES = 32, 150
+# Strength of the damping of rare n-grams, and of the softmax, at the start.
+DAMPING, START = 0.3, 2.0
 # Odd multipliers that hash n-grams of 4 and 5 bytes to separate buckets.
 MULTIPLIERS = {4: 0x9E3779B97F4A7C15, 5: 0xC2B2AE3D27D4EB4F}
 
@@ -92,12 +94,19 @@ def fit(texts: list[bytes | None], toxic: np.ndarray, rounds: int = 8, rate: flo
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), float(np.log(share / (1 - share))))
     rng = np.random.default_rng(seed)
     texts = [normalised(t) for t in texts]
+    # Start: how much more often toxic texts hold an n-gram, damped for rare ones.
+    held = np.zeros((2, 1 << BUCKET_BITS))
+    for text, label in zip(texts, toxic, strict=True):
+        held[label, np.unique(subword_buckets(np.frombuffer(text, np.uint8)))] += 1
+    held = held / np.bincount(toxic, minlength=2)[:, None] + DAMPING / np.sqrt(np.bincount(toxic).min())
     emb = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
+    emb[:, 0] = np.log(held[1] / held[0])
     soft = np.zeros((DIMENSIONS, 2), np.float32)
-    bias = np.zeros(2, np.float32)
+    soft[0] = -START, START
+    bias = np.array([START, -START], np.float32)
     emb[0] = 0
+    start = [ToxicityModel(emb[:, 0], 0.0).best_window(t)[1] for t in texts]
     class_weight = len(toxic) / (2 * np.bincount(toxic, minlength=2))
-    start = np.array([STEP * rng.integers(0, (len(t) - 5) // STEP - 1) for t in texts])
     for r in range(rounds):
         windows = np.stack([np.frombuffer(t, np.uint8, WINDOW + 5, s) for t, s in zip(texts, start, strict=True)])
         passes = -(-BATCHES * BATCH // len(texts))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from decennial.session import work_root
 
@@ -79,3 +80,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(work_root(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(df: DataFrame, name: str, row: str = "_row") -> DataFrame:
+    """``df`` as a stored table with a unique number per row in column ``row``;
+    rows can then be told apart even if their ids are null or repeat."""
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), name)
+
+
+def shingle_hashes(words: list[bytes], size: int, seed: int = 42) -> np.ndarray:
+    """XXH64 of every run of ``size`` words, joined by spaces; of all words if
+    there are fewer, and nothing if there are none."""
+    if not words:
+        return np.zeros(0, np.uint64)
+    joined = b" ".join(words)
+    ends = (np.cumsum([len(w) + 1 for w in words]) - 1).tolist()
+    starts = [0, *(e + 1 for e in ends)]
+    spans = zip(starts, ends[min(size, len(words)) - 1:])
+    return np.array([xxh64_intdigest(joined[a:b], seed) for a, b in spans], np.uint64)

@@ -6,29 +6,50 @@ Each job takes the session and the folder of the tables ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import quality, toxicity
+from decennial.llm import decontamination, packing, quality, simhash, toxicity
 from decennial.llm.common import hash_part
 
+GRADES = 3
+TOXIC = 0.7             # score from which a document counts as toxic
+END_ID = 1              # token that ends a document
+
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_grades(labels: DataFrame) -> DataFrame:
     """Grade 0: of low quality; 1: good, but marked toxic; 2: good."""
     return labels.select("doc_id", (F.col("quality") * (2 - F.coalesce("toxic", F.lit(0)))).alias("grade"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its score and the passage."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"), ["doc_id"])
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the smallest id among its near-duplicates."""
+    groups = simhash.duplicate_groups(table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, learnt from the labels of two thirds
     of the ids; ``keep`` selects documents that are more likely good than not."""
-    docs = _table(spark, folder, "documents")
+    docs = table(spark, folder, "documents")
     held_out = hash_part("doc_id", 3) == 1
-    grades = document_grades(_table(spark, folder, "labels").where(~held_out))
-    model = quality.train(docs, grades, "grade", 3)
+    grades = document_grades(table(spark, folder, "labels").where(~held_out))
+    model = quality.train(docs, grades, "grade", GRADES)
     return quality.grade_texts(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "expected_grade", F.col("tails")[0].alias("good_probability"),
         (F.col("tails")[0] >= 0.5).alias("keep"))
@@ -36,8 +57,16 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of the ids."""
-    docs = _table(spark, folder, "documents")
+    docs = table(spark, folder, "documents")
     held_out = hash_part("doc_id", 3) == 1
-    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
     return toxicity.toxicity_scores(docs, model, ["doc_id"]).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, its place in the sequences of 2048 tokens
+    and a checksum of its token ids."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), packing.Encoder(tokenizer_path()), END_ID, ["doc_id"])
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import decontamination, packing, quality, simhash, toxicity
-from decennial.llm.common import hash_part
+from decennial.llm import decontamination, fingerprints, packing, quality, simhash, toxicity, url_filter, warc
+from decennial.llm.common import hash_part, new_folder
 
 GRADES = 3
 TOXIC = 0.7             # score from which a document counts as toxic
@@ -70,3 +70,44 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(table(spark, folder, "documents"), packing.Encoder(tokenizer_path()), END_ID, ["doc_id"])
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page's url, by the rules above or by its template."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page after a round trip through WARC archives, its payload checksummed as read back."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(warc.page_records(table(spark, folder, "pages")), path)
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1)
+    number = lambda name: F.when(page(name) != "", page(name)).cast("long")
+    digest = F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", ""))
+    return warc.read_archives(spark, path).select(
+        number("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
+        F.col("warc_type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose last third is
+    the start of the next document, and their likeness."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint(F.col("text"))), "doc_id",
+                                   ["text", "print"])
+    changed = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
+    prints = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print",
+                          "next_print").withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
+    return prints.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("print")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import decontamination, fingerprints, packing, quality, simhash, toxicity, url_filter, warc
+from decennial.llm import decontamination, fingerprints, packing, page_text, quality, simhash, toxicity, url_filter, warc
 from decennial.llm.common import hash_part, new_folder
 
 GRADES = 3
@@ -111,3 +111,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = page_text.main_text(table(spark, folder, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import decontamination, fingerprints, packing, page_text, quality, simhash, toxicity, url_filter, warc
+from decennial.llm import (decontamination, fingerprints, language_model, packing, page_text, quality, simhash,
+                           toxicity, url_filter, warc)
 from decennial.llm.common import hash_part, new_folder
 
 GRADES = 3
@@ -117,3 +118,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = page_text.main_text(table(spark, folder, "pages"), ["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, learnt from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = hash_part("doc_id", 5) == 1
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -45,18 +45,18 @@ def _uniform(hashed: Column, high: bool) -> Column:
 
 
 def _sample(term: Column, weight: Column) -> Column:
-    """Bin, rank and value of a weighted term in one sortable number."""
-    def ranked(one: Column, two: Column, three: Column) -> Column:
+    """Bin, rank and value of a weighted term (a hash) in one sortable number."""
+    def ranked(one: Column, two: Column) -> Column:
         r = -F.ln(_uniform(one, True) * _uniform(one, False))
         log_c = F.ln(-F.ln(_uniform(two, True) * _uniform(two, False)))
-        shift = _uniform(three, True)
+        shift = _uniform(term, True)
         return _let(F.struct(r.alias("r"), F.floor(F.ln(weight) / r + shift).alias("t")), lambda s: (
-            F.shiftleft(three.bitwiseAND((1 << BIN_BITS) - 1), VALUE_BITS + RANK_BITS)
+            F.shiftleft(term.bitwiseAND((1 << BIN_BITS) - 1), VALUE_BITS + RANK_BITS)
             .bitwiseOR(F.shiftleft(((log_c - s["r"] * (s["t"] - shift + 1) + 124) * float(1 << 32)).cast("long"), VALUE_BITS))
-            .bitwiseOR(F.xxhash64(term, s["t"]).bitwiseAND((1 << VALUE_BITS) - 1))))
+            .bitwiseOR((F.shiftrightunsigned(term, 16) + s["t"] * 7919).bitwiseAND((1 << VALUE_BITS) - 1))))
 
-    return _let(F.struct(F.xxhash64(term, F.lit(1)).alias("a"), F.xxhash64(term, F.lit(2)).alias("b"),
-                         F.xxhash64(term, F.lit(3)).alias("c")), lambda h: ranked(h["a"], h["b"], h["c"]))
+    return _let(F.struct(F.xxhash64(term, F.lit(1)).alias("a"), F.xxhash64(term, F.lit(2)).alias("b")),
+                lambda h: ranked(h["a"], h["b"]))
 
 
 def fingerprint(text: Column) -> Column:
@@ -65,7 +65,8 @@ def fingerprint(text: Column) -> Column:
     hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
     ends = lambda s: F.array_compact(F.transform(s, lambda h, i: F.when(~h.eqNullSafe(F.get(s, i + 1)), i)))
     parts = lambda term, uses: F.transform(F.sequence(F.lit(0), F.floor((uses - 1) / PART_WEIGHT).cast("int")), lambda n: (
-        _sample(F.xxhash64(term, n), F.least(uses - n * PART_WEIGHT, F.lit(PART_WEIGHT)).cast("double"))))
+        _let(F.xxhash64(term, n), lambda part: _sample(
+            part, F.least(uses - n * PART_WEIGHT, F.lit(PART_WEIGHT)).cast("double")))))
     weighted = lambda s: _let(ends(s), lambda e: F.flatten(F.transform(e, lambda end, i: parts(
         F.get(s, end), end - F.coalesce(F.get(e, i - 1), F.lit(-1))))))
     lowest = lambda k: F.transform(F.filter(k, lambda x, i: ~_bin(x).eqNullSafe(_bin(F.get(k, i - 1)))), _code)
@@ -92,9 +93,10 @@ def as_text(codes: Column) -> Column:
     return F.array_join(F.transform(codes, lambda c: F.lower(F.lpad(F.hex(c), 6, "0"))), "")
 
 
-def with_next(docs: DataFrame, doc_id: str, values: list[str]) -> DataFrame:
-    """Adds ``next_<value>`` of the next document by descending id; after the
-    last one comes the first.  Null ids come last, in an order fixed by content.
+def with_next(docs: DataFrame, doc_id: str, text: str, derived: dict[str, Column]) -> DataFrame:
+    """Adds the ``derived`` columns, and for these and ``text`` a column
+    ``next_<name>`` of the next document by descending id; after the last one
+    comes the first.  Null ids come last, in an order fixed by content.
 
     Ids are cut into blocks of about ``BLOCK_ROWS``, each sorted by itself; the
     first document of the following block is sent along to close the gap.
@@ -102,7 +104,7 @@ def with_next(docs: DataFrame, doc_id: str, values: list[str]) -> DataFrame:
     span = docs.agg(F.count("*").alias("n"), F.min(doc_id).alias("low"), F.max(doc_id).alias("high")).first()
     low, high = span["low"] or 0, span["high"] or 0
     blocks = -(-max(span["n"], 1) // BLOCK_ROWS)
-    tie = F.xxhash64(*values)
+    tie = F.xxhash64(text)
     block = F.coalesce(F.floor((F.col(doc_id) - F.lit(low)) / F.lit(high - low + 1) * blocks),
                        -1 - F.pmod(tie, F.lit(blocks)))
     rows = docs.withColumn("_block", block).withColumn("_tie", tie)
@@ -116,6 +118,6 @@ def with_next(docs: DataFrame, doc_id: str, values: list[str]) -> DataFrame:
                          & F.col(doc_id).eqNullSafe(F.col("_head_id")) & (F.col("_tie") == F.col("_head_tie")))
                .withColumn("_block", F.col("_to")).select(*rows.columns, F.lit(True).alias("_carried")))
     inside = Window.partitionBy("_block").orderBy("_carried", *order)
-    return (rows.withColumn("_carried", F.lit(False)).union(carried)
-            .select("*", *[F.lead(v).over(inside).alias(f"next_{v}") for v in values])
+    return (rows.withColumn("_carried", F.lit(False)).union(carried).withColumns(derived)
+            .select("*", *[F.lead(v).over(inside).alias(f"next_{v}") for v in (text, *derived)])
             .where(~F.col("_carried")).drop("_block", "_tie", "_carried"))

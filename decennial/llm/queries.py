@@ -100,8 +100,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose last third is
     the start of the next document, and their likeness."""
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint(F.col("text"))), "doc_id",
-                                   ["text", "print"])
+    pairs = fingerprints.with_next(docs, "doc_id", "text", {"print": fingerprints.fingerprint(F.col("text"))})
     changed = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
     prints = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print",

@@ -54,19 +54,22 @@ class _Codes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        group = xxh64_intdigest(word[-3:]) % GROUPS
+        group = int.from_bytes(word[-3:]) * 0x9E3779B1 >> 16 & GROUPS - 1
         self[word] = code = xxh64_intdigest(word) & -GROUPS | group
         return code
 
 
+_codes = _Codes()           # kept by the worker process from batch to batch
+
+
 def token_blocks(texts: Texts, size: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Codes of the tokens of whole texts, and the text that each belongs to,
     in blocks of about ``size`` tokens; a longer text is a block of its own."""
-    codes, parts, rows, n = _Codes(), [], [], 0
+    parts, rows, n = [], [], 0
     for row, text in enumerate(texts):
         words = (text or b"").lower().split()
         words.append(END)
-        parts.append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
+        parts.append(np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words)))
         rows.append(np.full(len(words), row))
         n += len(words)
         if n >= size or row == len(texts) - 1:

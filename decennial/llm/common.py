@@ -87,6 +87,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name += "_"
+    return name
+
+
 def with_row_ids(df: DataFrame, name: str, row: str = "_row") -> DataFrame:
     """``df`` as a stored table with a unique number per row in column ``row``;
     rows can then be told apart even if their ids are null or repeat."""

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decennial.llm.common import shingle_hashes, stored, utf8, with_row_ids
+from decennial.llm.common import free_name, shingle_hashes, stored, utf8, with_row_ids
 
 SEED_WORDS = 5
 WINDOW = 64
@@ -178,7 +178,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text",
                       least: float = 0.5) -> DataFrame:
     """Documents that hold no test item, with all their columns."""
-    numbered = with_row_ids(docs, "numbered-documents")
-    leaks = find_leaks(numbered, items.select(F.lit(0).alias("item_id"), item_text), ["_row"], text,
+    row = free_name(docs, "_row")
+    numbered = with_row_ids(docs, "numbered-documents", row)
+    leaks = find_leaks(numbered, items.select(F.lit(0).alias("item_id"), item_text), [row], text,
                        item_text=item_text, least=least)
-    return numbered.join(stored(leaks.select("_row"), "contaminated-rows"), "_row", "left_anti").drop("_row")
+    return numbered.join(stored(leaks.select(row), "contaminated-rows"), row, "left_anti").drop(row)

@@ -209,10 +209,22 @@ class LanguageModel:
             "group", F.log10((1 - unseen) / F.coalesce("uses", F.lit(1))).alias("known"), F.log10(unseen).alias("unseen"))
 
 
+def _start(counts: DataFrame) -> np.ndarray:
+    """Weights that give every group its share of all tokens, whatever the context."""
+    uses = np.full(GROUPS, 0.5)
+    for row in counts.groupBy(F.col("code").bitwiseAND(GROUPS - 1).alias("g")).agg(F.sum("uses").alias("n")).collect():
+        uses[row["g"]] += row["n"]
+    table = np.log(np.vstack([uses.reshape(CLASSES, CLASSES).sum(1), uses.reshape(CLASSES, CLASSES)]))
+    always = np.repeat(_contexts(np.zeros(1, np.uint64), np.zeros(1))[:, :1], CLASSES + 1, 0)
+    weights = np.zeros((ROWS, CLASSES), np.float32)
+    weights[_rows_of(always, np.arange(CLASSES + 1))[:, 0]] = table - table.mean(1, keepdims=True)
+    return weights
+
+
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     counts = word_counts(docs, text)
     total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    weights, met = np.zeros((ROWS, CLASSES), np.float32), np.zeros(ROWS, np.float32)
+    weights, met = _start(counts), np.zeros(ROWS, np.float32)
     for k in range(ROUNDS):
         weights, met = _averaged(docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == k), text, weights, met)
     return LanguageModel(weights, counts, total["tokens"], total["types"])

@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decennial.llm.common import Texts, add_text_columns, shingle_hashes, stored, with_row_ids
+from decennial.llm.common import Texts, add_text_columns, free_name, shingle_hashes, stored, with_row_ids
 from decennial.llm.components import component_of
 
 SEGMENTS, WIDTH, MAX_BITS = 8, 8, 3
@@ -111,11 +111,12 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          max_bits: int = MAX_BITS) -> DataFrame:
     """One document of every component, with all its columns: that with the
     smallest id (null ids last), and of repeated ids the first row."""
-    numbered = with_row_ids(docs, "numbered-documents")
-    printed = stored(add_fingerprints(numbered, ["_row", doc_id], text, shingle), "document-fingerprints")
+    row = free_name(docs, "_row")
+    numbered = with_row_ids(docs, "numbered-documents", row)
+    printed = stored(add_fingerprints(numbered, [row, doc_id], text, shingle), "document-fingerprints")
     groups = components(printed, doc_id, max_bits)
-    rank = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_row"))
+    rank = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col(row))
     firsts = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
     kept = (firsts.join(groups, "fingerprint").groupBy("component").agg(F.min("rank").alias("rank"))
-            .select("rank._row"))
-    return numbered.join(stored(kept, "kept-rows"), "_row", "left_semi").drop("_row")
+            .select(f"rank.{row}"))
+    return numbered.join(stored(kept, "kept-rows"), row, "left_semi").drop(row)

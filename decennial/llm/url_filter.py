@@ -48,17 +48,17 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def _with_templates(urls: DataFrame) -> DataFrame:
     """Adds ``template``: the path's segments, rare ones as ``*``."""
-    segments = urls.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-    common = (segments.select("host", F.posexplode("segments").alias("place", "segment")).groupBy("host", "place")
+    segments = urls.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != ""))
+    common = (segments.select("host", F.posexplode("_segments").alias("place", "segment")).groupBy("host", "place")
               .agg(F.expr("approx_top_k(segment, 100, 10000)").alias("top"), F.count("*").alias("urls"))
               .select("host", F.explode(F.transform("top", lambda t: F.struct(
                   F.col("place"), t["item"].alias("segment"), t["count"].alias("n")))).alias("s"), "urls")
               .where((F.col("s.n") >= CONSTANT_COUNT) & (F.col("s.n") >= CONSTANT_SHARE * F.col("urls")))
-              .groupBy("host").agg(F.collect_set(F.concat_ws("/", "s.place", "s.segment")).alias("constants")))
-    constant = lambda s, i: F.array_contains("constants", F.concat_ws("/", i.cast("string"), s))
+              .groupBy("host").agg(F.collect_set(F.concat_ws("/", "s.place", "s.segment")).alias("_constants")))
+    constant = lambda s, i: F.array_contains("_constants", F.concat_ws("/", i.cast("string"), s))
     return segments.join(stored(common, "constant-segments"), "host", "left").withColumn(
-        "template", F.transform("segments", lambda s, i: F.when(constant(s, i), s).otherwise("*"))
-    ).drop("segments", "constants")
+        "template", F.transform("_segments", lambda s, i: F.when(constant(s, i), s).otherwise("*"))
+    ).drop("_segments", "_constants")
 
 
 def _smoothed(nodes: Column, prior: float) -> Column:

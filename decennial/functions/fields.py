@@ -17,7 +17,7 @@ def latin1(raw: Column | str) -> Column:
 
 def cut_one_cr(text: Column | str) -> Column:
     """Remove one carriage return at the end of a line, if present."""
-    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"\r$", "")
+    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"\r\z", "")
 
 
 def fixed_field(line: Column, start: int, width: int) -> Column:

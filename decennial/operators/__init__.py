@@ -1,7 +1,5 @@
 """Reusable DataFrame operators."""
 
-from decennial.operators.joins import fits_broadcast, restrict_to_keys, semi_join_if_small
 from decennial.operators.ranking import align_periods, present_in_all, rank_within, top_k_per_group
 
-__all__ = ["fits_broadcast", "restrict_to_keys", "semi_join_if_small", "align_periods", "present_in_all",
-           "rank_within", "top_k_per_group"]
+__all__ = ["align_periods", "present_in_all", "rank_within", "top_k_per_group"]

@@ -23,42 +23,39 @@ EXTRACT_LEVELS = (L.STATE_LEVEL, L.COUNTY_LEVEL, L.COUSUB_LEVEL)
 
 
 def detailed_extract(d: Deliveries, year: int,
-                     levels: Sequence[int] | None = EXTRACT_LEVELS,
-                     with_source: bool = False) -> DataFrame:
+                     levels: Sequence[int] | None = EXTRACT_LEVELS) -> DataFrame:
     """The detailed extract of one census year; ``levels=None`` keeps all levels.
 
-    ``with_source`` adds the geography file and load time of each row's line.
     With a level filter the geography keys are few, so count lines are cut
-    to them before de-duplication (size-checked broadcast).
+    to them before de-duplication.
     """
-    geo = lines.geography(d, (year,), None if levels is None else tuple(levels),
-                          first_source=with_source)
+    geo = lines.geography(d, (year,), None if levels is None else tuple(levels))
     if levels is not None:
         geo = materialize(geo)
     geo = geo.withColumnRenamed("hu100", "housing_units")
     joined = lines.attach_counts(geo, d, L.extract_count_cells(), (year,),
                                  restrict=levels is not None)
-    extra = ["source_path", "loaded_at"] if with_source else []
-    return joined.select(*[F.col(c) for c in L.extract_columns()], *extra)
+    return joined.select(*[F.col(c) for c in L.extract_columns()])
 
 
-def _state_rows(extract_2010: DataFrame, extract_2020: DataFrame) -> DataFrame:
-    rows = extract_2010.unionByName(extract_2020)
-    return rows.where(F.col("summary_level") == L.STATE_LEVEL)
+def _state_counts(d: Deliveries, cells: dict[str, str]) -> DataFrame:
+    """The given count cells of every jurisdiction in 2010 and 2020."""
+    years = (2010, 2020)
+    geo = materialize(lines.geography(d, years, (L.STATE_LEVEL,)))
+    return lines.attach_counts(geo, d, cells, years, restrict=True)
 
 
-def adult_share_by_state(extract_2010: DataFrame, extract_2020: DataFrame) -> DataFrame:
+def adult_share_by_state(d: Deliveries) -> DataFrame:
     """Share of each jurisdiction's population aged 18 and over."""
-    rows = _state_rows(extract_2010, extract_2020)
-    return rows.select("state", "year", "total_population",
-                       F.col("adult_total_population").alias("adult_population"),
-                       safe_share(F.col("adult_total_population"),
-                                  F.col("total_population")).alias("adult_share"))
+    rows = _state_counts(d, {"total_population": "P0020001", "adult_population": "P0040001"})
+    return rows.select("state", "year", "total_population", "adult_population",
+                       safe_share(F.col("adult_population"), F.col("total_population")).alias("adult_share"))
 
 
-def housing_by_state(extract_2010: DataFrame, extract_2020: DataFrame) -> DataFrame:
+def housing_by_state(d: Deliveries) -> DataFrame:
     """Housing units, occupied and vacant, per jurisdiction."""
-    rows = _state_rows(extract_2010, extract_2020)
+    rows = _state_counts(d, {"housing_total": "H0010001", "housing_occupied": "H0010002",
+                             "housing_vacant": "H0010003"})
     return rows.select("state", "year", "housing_total", "housing_occupied", "housing_vacant",
                        safe_share(F.col("housing_vacant"), F.col("housing_total"))
                        .alias("vacancy_rate"))

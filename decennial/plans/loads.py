@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from decennial import layouts as L
 from decennial.functions.fields import cut_one_cr, latin1
-from decennial.operators.joins import restrict_to_keys
 from decennial.plans import analyses, extracts, quality, summaries
-from decennial.sinks.stores import FileStore, KeyedTable
+from decennial.sinks.stores import FileStore, KeyedTable, RebuiltTable
 from decennial.session import materialize
 from decennial.sinks.writers import publish, replace_partitions
 from decennial.sources import lines
@@ -47,7 +46,7 @@ def full_width_geo_rows(d: Deliveries, fields: list[tuple], year: int = 2010) ->
     geo = d.geo_lines.where(F.col("census_year") == year)
     copies = first_copies(geo)
     text = cut_one_cr(latin1("line"))
-    rows = restrict_to_keys(geo, copies, ["source_path", "loaded_at"]).select(
+    rows = geo.join(copies, ["source_path", "loaded_at"], "left_semi").select(
         jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
         "line_no", "loaded_at", F.substring(text, 1, L.GEO_LINE_LENGTH).alias("_t"))
     rows = rows.where(F.length("_t") > 0)
@@ -62,7 +61,7 @@ def full_width_segment_rows(d: Deliveries, fields: list[tuple], segment: int,
     seg = d.count_lines.where((F.col("census_year") == year) & (F.col("segment") == segment))
     copies = first_copies(seg)
     text = cut_one_cr("line")
-    rows = restrict_to_keys(seg, copies, ["source_path", "loaded_at"]).select(
+    rows = seg.join(copies, ["source_path", "loaded_at"], "left_semi").select(
         jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
         "line_no", "loaded_at", text.alias("_t")).where(F.length("_t") > 0)
     sep = "\\" + L.segment_separator(year) if year == L.DELIMITED_YEAR else ","
@@ -72,15 +71,15 @@ def full_width_segment_rows(d: Deliveries, fields: list[tuple], segment: int,
                          for position, name, _, _ in fields])
 
 
-def convert_full_width(store_path: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Load converted rows into a per-jurisdiction store, skipping converted files.
+def convert_full_width(store_path: str, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Load converted rows of ``files`` (path and load time) into a
+    per-jurisdiction store, skipping converted files.
 
     The store is partitioned by the jurisdiction's two letters, in a column
     named ``jurisdiction`` because the geography layout has its own ``STATE``
     field and column names are case-insensitive.
     """
-    store = FileStore(spark, store_path)
-    files = rows.select("source_path", "loaded_at").distinct()
+    store = FileStore(rows.sparkSession, store_path)
     store.load(rows, files, partition_by=["jurisdiction"])
     return store.table()
 
@@ -117,17 +116,12 @@ def incremental_file_load(d: Deliveries, store_path: str) -> DataFrame:
 
 # ------------------------------------------------------------ appended tables
 
-def append_by_source(rows: DataFrame, store_path: str, partition_by=("year",)) -> DataFrame:
-    """Append rows whose source file is not loaded yet; return the whole table.
-
-    ``rows`` carry ``source_path`` and ``loaded_at`` of the file they come
-    from; a file already recorded in the table's log is skipped, so a rerun
-    adds nothing.
-    """
-    store = FileStore(rows.sparkSession, store_path)
-    files = rows.select("source_path", "loaded_at").distinct()
-    store.load(rows, files, partition_by=list(partition_by))
-    return store.table()
+def delivered_files(d: Deliveries, year: int) -> DataFrame:
+    """(source_path, loaded_at) of all geography and count files of one year."""
+    if year == 2000:
+        return d.archives.select(F.col("path").alias("source_path"), F.col("fetched_at").alias("loaded_at"))
+    return (d.geo_lines.where(F.col("census_year") == year).select("source_path", "loaded_at")
+            .unionByName(d.count_lines.where(F.col("census_year") == year).select("source_path", "loaded_at")))
 
 
 def set_aside_rejected(d: Deliveries, year: int, path: str) -> None:
@@ -137,24 +131,29 @@ def set_aside_rejected(d: Deliveries, year: int, path: str) -> None:
 
 
 def load_state_summary(d: Deliveries, year: int, table_path: str, rejected_path: str) -> DataFrame:
-    """Build one year's state summary, set aside rejected lines and append the
-    rows of not-yet-loaded geography files to the summary table (partitioned
-    by year); returns that year's rows of the table."""
-    set_aside_rejected(d, year, rejected_path)
-    rows = summaries.state_rows(d, (year,), with_source=True)
-    table = append_by_source(rows.select(*L.SUMMARY_COLUMNS, "source_path", "loaded_at"),
-                             table_path)
-    return table.where(F.col("year") == year).select(*L.SUMMARY_COLUMNS)
+    """One year's state summary from the summary table (partitioned by year).
+
+    When geography or count files came in since the last run, the year's
+    rejected lines are set aside and its rows replaced, so counts may arrive
+    after their geography; otherwise nothing is written."""
+    return _load_year(d, year, table_path, rejected_path, L.SUMMARY_COLUMNS,
+                      lambda: summaries.state_summary(d, year))
 
 
 def load_detailed_extract(d: Deliveries, year: int, table_path: str,
                           rejected_path: str) -> DataFrame:
-    """Build one year's detailed extract, set aside rejected lines and append
-    the rows of not-yet-loaded geography files to the extract table."""
-    set_aside_rejected(d, year, rejected_path)
-    rows = extracts.detailed_extract(d, year, with_source=True)
-    table = append_by_source(rows, table_path)
-    return table.where(F.col("year") == year).select(*L.extract_columns())
+    """One year's detailed extract, kept like :func:`load_state_summary`."""
+    return _load_year(d, year, table_path, rejected_path, L.extract_columns(),
+                      lambda: extracts.detailed_extract(d, year))
+
+
+def _load_year(d: Deliveries, year: int, table_path: str, rejected_path: str, columns, build) -> DataFrame:
+    table = RebuiltTable(d.spark, table_path, "year", year)
+    files = table.new_files(delivered_files(d, year))
+    if files is not None:
+        set_aside_rejected(d, year, rejected_path)
+        table.replace(build(), files)
+    return table.rows().select(*columns)
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:

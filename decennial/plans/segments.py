@@ -35,12 +35,12 @@ def segment_lines_tolerant_parse(d: Deliveries) -> DataFrame:
     first = len(L.SEGMENT_ID_FIELDS)
     positions = F.sequence(F.lit(first), F.col("_n") - 1)
     checked = F.transform(
-        positions, lambda i: F.when(F.get(F.col("_f"), i).rlike("^[0-9]+$"),
+        positions, lambda i: F.when(F.get(F.col("_f"), i).rlike(r"^[0-9]+\z"),
                                     F.get(F.col("_f"), i).try_cast("bigint")))
     # One whole-line test finds lines whose count fields are all digits;
     # those skip the per-cell checks.
     plain = F.transform(positions, lambda i: F.get(F.col("_f"), i).try_cast("bigint"))
-    all_digits = F.col("text").rlike(r"^(?:[^,|]*[,|]){5}[0-9]+(?:[,|][0-9]+)*$")
+    all_digits = F.col("text").rlike(r"^(?:[^,|]*[,|]){5}[0-9]+(?:[,|][0-9]+)*\z")
     cells = F.when(all_digits, plain).otherwise(checked)
     return rows.select("record_id", "census_year", "segment",
                        F.get(F.col("_f"), 1).alias("stusab"),

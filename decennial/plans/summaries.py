@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decennial import layouts as L
-from decennial.operators.joins import restrict_to_keys
 from decennial.session import materialize
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
@@ -26,31 +25,27 @@ from decennial.sources.tables import Deliveries
 KEY = ["year", "state", "logrecno"]
 
 
-def state_rows(d: Deliveries, years=L.CENSUS_YEARS, with_source: bool = False) -> DataFrame:
+def state_rows(d: Deliveries, years=L.CENSUS_YEARS) -> DataFrame:
     """Summary rows of the given census years, with ``division`` and ``logrecno``.
 
-    ``with_source`` adds the geography file (and load time) that first
-    delivered each row's level-040 line.
-
-    One size check and one broadcast semi join serve all years: the level-040
-    keys of every year restrict the count lines before de-duplication.
+    One semi join serves all years: the level-040 keys of every year restrict
+    the count lines before de-duplication.
     """
     years = tuple(years)
     # Level-040 lines are one per jurisdiction and year: computed once, then
-    # used for the size check, the key broadcast and the join.
-    geo = materialize(lines.geography(d, years, levels=(L.STATE_LEVEL,), first_source=with_source))
+    # used for the keys and the join.
+    geo = materialize(lines.geography(d, years, levels=(L.STATE_LEVEL,)))
     raw = None
     for year in years:
         part = lines.parse_counts(lines.kept_count_text(d, year, 1), year, 1, L.SUMMARY_COUNTS)
         raw = part if raw is None else raw.unionByName(part)
-    raw = restrict_to_keys(raw, geo, KEY)
+    raw = raw.join(geo.select(*KEY).distinct(), KEY, "left_semi")
     cells = list(L.SUMMARY_COUNTS)
     seg1 = raw.dropDuplicates([*KEY, *cells, "line_hash"]).drop("line_hash", "segment")
     joined = geo.join(seg1, KEY, "left")
     return joined.select(
         "state", F.col("summary_level").cast("int").alias("summary_level"), "region",
-        *cells, F.col("year").cast("int").alias("year"), "division", "logrecno",
-        *(["source_path", "loaded_at"] if with_source else []))
+        *cells, F.col("year").cast("int").alias("year"), "division", "logrecno")
 
 
 def state_summary(d: Deliveries, year: int) -> DataFrame:

@@ -82,21 +82,21 @@ def hispanic_share_change_by_state(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ summaries
 
 def state_summary_2000(spark: SparkSession, root: str) -> DataFrame:
-    """2000 state summary, appended to the summary table (reruns add nothing)."""
+    """2000 state summary, kept in the summary table (rebuilt when files came in)."""
     return loads.load_state_summary(Deliveries(spark, root), 2000,
                                     _store(spark, "state_summary_table", root),
                                     _store(spark, "rejected_lines", root))
 
 
 def state_summary_2010(spark: SparkSession, root: str) -> DataFrame:
-    """2010 state summary, appended to the summary table (reruns add nothing)."""
+    """2010 state summary, kept in the summary table (rebuilt when files came in)."""
     return loads.load_state_summary(Deliveries(spark, root), 2010,
                                     _store(spark, "state_summary_table", root),
                                     _store(spark, "rejected_lines", root))
 
 
 def state_summary_2020(spark: SparkSession, root: str) -> DataFrame:
-    """2020 state summary, appended to the summary table (reruns add nothing)."""
+    """2020 state summary, kept in the summary table (rebuilt when files came in)."""
     return loads.load_state_summary(Deliveries(spark, root), 2020,
                                     _store(spark, "state_summary_table", root),
                                     _store(spark, "rejected_lines", root))
@@ -238,14 +238,14 @@ def late_file_loads(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ extracts
 
 def detailed_extract_2010(spark: SparkSession, root: str) -> DataFrame:
-    """2010 detailed extract, appended to the extract table (reruns add nothing)."""
+    """2010 detailed extract, kept in the extract table (rebuilt when files came in)."""
     return loads.load_detailed_extract(Deliveries(spark, root), 2010,
                                        _store(spark, "detailed_extract_table", root),
                                        _store(spark, "rejected_lines", root))
 
 
 def detailed_extract_2020(spark: SparkSession, root: str) -> DataFrame:
-    """2020 detailed extract, appended to the extract table (reruns add nothing)."""
+    """2020 detailed extract, kept in the extract table (rebuilt when files came in)."""
     return loads.load_detailed_extract(Deliveries(spark, root), 2020,
                                        _store(spark, "detailed_extract_table", root),
                                        _store(spark, "rejected_lines", root))
@@ -256,20 +256,14 @@ def detailed_extract_all_levels_2020(spark: SparkSession, root: str) -> DataFram
     return extracts.detailed_extract(Deliveries(spark, root), 2020, levels=None)
 
 
-def _state_extracts(spark: SparkSession, root: str):
-    d = Deliveries(spark, root)
-    return (extracts.detailed_extract(d, 2010, (L.STATE_LEVEL,)),
-            extracts.detailed_extract(d, 2020, (L.STATE_LEVEL,)))
-
-
 def adult_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Share of each jurisdiction's population aged 18 and over (2010, 2020)."""
-    return extracts.adult_share_by_state(*_state_extracts(spark, root))
+    return extracts.adult_share_by_state(Deliveries(spark, root))
 
 
 def housing_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Housing units, occupied and vacant, per jurisdiction (2010, 2020)."""
-    return extracts.housing_by_state(*_state_extracts(spark, root))
+    return extracts.housing_by_state(Deliveries(spark, root))
 
 
 def housing_vacancy_by_county(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +327,7 @@ def segment_counts_long(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ resumable loads and exports
 
 # Layout version of the written stores; a new layout gets new folders.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def _store(spark: SparkSession, name: str, root: str) -> str:
@@ -347,8 +341,9 @@ def full_width_geo_2010(spark: SparkSession, root: str) -> DataFrame:
     d = Deliveries(spark, root)
     fields = loads.layout(d.layout_fields, 2010, "geo")
     rows = loads.full_width_geo_rows(d, fields)
-    table = loads.convert_full_width(_store(spark, "full_width_geo_2010", root), rows, spark)
-    return table.select(F.col("jurisdiction").alias("state"), "source_path", "line_no",
+    files = loads.first_copies(d.geo_lines.where(F.col("census_year") == 2010))
+    table = loads.convert_full_width(_store(spark, "full_width_geo_2010", root), rows, files)
+    return table.select("jurisdiction", "source_path", "line_no",
                         *[F.col(f"`{f[1]}`") for f in fields])
 
 
@@ -356,8 +351,8 @@ def _full_width_segment(spark: SparkSession, root: str, segment: int) -> DataFra
     d = Deliveries(spark, root)
     fields = loads.layout(d.layout_fields, 2010, f"segment{segment}")
     rows = loads.full_width_segment_rows(d, fields, segment)
-    table = loads.convert_full_width(_store(spark, f"full_width_segment{segment}_2010", root), rows,
-                                     spark)
+    files = loads.first_copies(d.count_lines.where((F.col("census_year") == 2010) & (F.col("segment") == segment)))
+    table = loads.convert_full_width(_store(spark, f"full_width_segment{segment}_2010", root), rows, files)
     return loads.segment_long(table, fields)
 
 

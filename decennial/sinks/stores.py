@@ -22,13 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from decennial.operators.joins import fits_broadcast
 from decennial.session import materialize
 from decennial.sinks.writers import replace_partitions
 
-# A batch's file list is broadcast to select its rows up to this many files.
-BROADCAST_FILES = 1_000_000
-
 
 def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -46,6 +42,7 @@ class FileStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_key = file_key
+        self.schema: StructType | None = None
 
     @property
     def _log_path(self) -> str:
@@ -67,6 +64,7 @@ class FileStore:
         committed files.
         """
         key = self.file_key
+        self.schema = rows.schema
         done = self.loaded_files()
         new_files = files.select(key, "loaded_at")
         if done is not None:
@@ -74,15 +72,12 @@ class FileStore:
         batch = "b" + uuid.uuid4().hex
         # Fix this batch's file list first, so its data and its log agree.
         staged = f"{self.path}/staging/batch={batch}"
-        new_files.coalesce(1).write.mode("errorifexists").parquet(staged)
+        new_files.write.mode("errorifexists").parquet(staged)
         chosen = self.spark.read.parquet(staged)
         n = chosen.count()
         if n == 0:
             return 0
-        keys = chosen.select(key, "loaded_at")
-        if n <= BROADCAST_FILES:
-            keys = F.broadcast(keys)
-        data = rows.join(keys, [key, "loaded_at"], "left_semi")
+        data = rows.join(chosen.select(key, "loaded_at"), [key, "loaded_at"], "left_semi")
         writer = data.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -91,16 +86,47 @@ class FileStore:
             .parquet(self._log_path)
         return n
 
-    def table(self, schema: StructType | None = None) -> DataFrame | None:
-        """Rows of committed batches only (``batch`` column dropped)."""
+    def table(self) -> DataFrame:
+        """Rows of committed batches only (``batch`` column dropped); an empty
+        table as long as no file had any rows to load."""
         done = self.loaded_files()
         if done is None:
-            return None
+            return self.spark.createDataFrame([], self.schema or StructType())
         data = self.spark.read.parquet(self._data_path)
         committed = done.select("batch").distinct()
         return data.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
 
 
+class RebuiltTable:
+    """One part of a partitioned table (a year, say), rebuilt as a whole when
+    files have come in that its log doesn't hold.
+
+    The rows are replaced before the files are logged, so a run stopped in
+    between is made good by the next one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str, value):
+        self.spark, self.part = spark, part
+        self.log_path = f"{path.rstrip('/')}/log/{part}={value}"
+        self.data_path = f"{path.rstrip('/')}/data/{part}={value}"
+        self.value = value
+
+    def new_files(self, files: DataFrame) -> DataFrame | None:
+        """Those of ``files`` (any columns) that are not logged, or None."""
+        done = _read_parquet_or_none(self.spark, self.log_path)
+        new = files.distinct() if done is None else files.distinct().join(done, files.columns, "left_anti")
+        new = materialize(new)
+        return None if done is not None and new.isEmpty() else new
+
+    def replace(self, rows: DataFrame, files: DataFrame) -> None:
+        rows.drop(self.part).write.mode("overwrite").parquet(self.data_path)
+        files.write.mode("append").parquet(self.log_path)
+
+    def rows(self) -> DataFrame:
+        """The stored rows, in a copy that a later run doesn't replace."""
+        return materialize(self.spark.read.parquet(self.data_path).withColumn(self.part, F.lit(self.value)))
+
+
 class KeyedTable:
     """A table with one row per key, updated by merges.
 
@@ -163,8 +189,6 @@ class KeyedTable:
             merged = updates
         else:
             touched = updates.select(*self.partition_by).distinct()
-            if fits_broadcast(touched):
-                touched = F.broadcast(touched)
             old = old.join(touched, self.partition_by, "left_semi").select(*updates.columns)
             merged = old.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
             # The merged rows are read from the folder being rewritten: compute

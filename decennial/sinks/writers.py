@@ -37,9 +37,9 @@ def publish(df: DataFrame, name: str, root: str | None = None, fmt: str = "parqu
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``; partitions present in
     ``df`` replace the stored ones, all others stay (dynamic overwrite)."""
-    # Clustering by the partition values first gives one file per partition
-    # and task instead of one per partition for every task.
-    (df.repartition(*partition_by).write.mode("overwrite")
+    # Rebalancing by the partition values gives few files per partition, and
+    # adaptive execution splits a large partition over several tasks.
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,25 +45,35 @@ UNREADABLE_SCHEMA = StructType([
 _BATCH_ROWS = 65536
 
 
+_DAMAGED = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, OSError, EOFError, ValueError,
+            NotImplementedError, RuntimeError)
+
+
 def _open_members(content: bytes, pattern: re.Pattern | None):
-    """(archive, members to read) if the archive opens and those members pass
-    their CRC check; None when it cannot be opened or a member is corrupt.
+    """(archive, members to read) if the archive opens, None if it does not.
+    Members that cannot be inflated or fail their CRC check are left out.
 
     Only the members that will be read are checked, so a pass over one
     member type does not inflate the others.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = [m for m in archive.infolist()
-                   if not m.is_dir() and (pattern is None or pattern.search(m.filename))]
-        for member in members:
-            with archive.open(member) as raw:
-                while raw.read(_BLOCK_BYTES):
-                    pass
-        return archive, members
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError,
-            NotImplementedError, RuntimeError):
+    except _DAMAGED:
         return None
+    return archive, [m for m in archive.infolist()
+                     if not m.is_dir() and (pattern is None or pattern.search(m.filename))
+                     and _damage(archive, m) is None]
+
+
+def _damage(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str | None:
+    """Name of the error that reading the whole member raises, or None."""
+    try:
+        with archive.open(member) as raw:
+            while raw.read(_BLOCK_BYTES):
+                pass
+    except _DAMAGED as exc:
+        return type(exc).__name__
+    return None
 
 
 _LINE_END_BYTES = re.compile(rb"\r*\n")
@@ -141,9 +152,8 @@ def _unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 batch["archive_id"], batch["path"], batch["fetched_at"], batch["content"]):
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    bad = archive.testzip()
-                if bad is not None:
-                    rows.append((archive_id, path, fetched_at, f"corrupt member {bad}"))
+                    rows += [(archive_id, path, fetched_at, f"corrupt member {m.filename}")
+                             for m in archive.infolist() if not m.is_dir() and _damage(archive, m)]
             except Exception as exc:  # any failure to open means unreadable
                 rows.append((archive_id, path, fetched_at, type(exc).__name__))
         if rows:
@@ -161,14 +171,14 @@ def expand_archives(archives: DataFrame, member_pattern: str | None = None) -> D
     (decoded as ISO-8859-1, line ending removed).  ``member_pattern`` is a
     regular expression on member names, applied before decompression, so
     jobs that need one member type do not inflate the others.  Archives that
-    cannot be opened yield nothing; see :func:`unreadable_archives`.
+    cannot be opened and damaged members yield nothing; see :func:`unreadable_archives`.
     """
     return _archive_columns(archives).mapInPandas(_member_lines(member_pattern),
                                                   MEMBER_LINES_SCHEMA)
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """Archives that cannot be opened as ZIP files, with the error."""
+    """Archives that cannot be opened as ZIP files, and damaged members, with the error."""
     return _archive_columns(archives).mapInPandas(_unreadable, UNREADABLE_SCHEMA)
 
 

@@ -34,7 +34,6 @@ from decennial.functions.fields import (
     to_int,
     to_long,
 )
-from decennial.operators.joins import semi_join_if_small
 from decennial.sources.archives import GEO_MEMBER, SEGMENT1_MEMBER, member_lines
 from decennial.sources.tables import Deliveries
 
@@ -94,7 +93,7 @@ def count_line_pattern(year: int, segment: int) -> str:
     sep = re.escape(L.segment_separator(year))
     cells = L.segment_field_count(segment) - len(L.SEGMENT_ID_FIELDS)
     ids = len(L.SEGMENT_ID_FIELDS)
-    return f"^(?:[^{sep}]*{sep}){{{ids}}}[0-9]+(?:{sep}[0-9]+){{{cells - 1}}}$"
+    return f"^(?:[^{sep}]*{sep}){{{ids}}}[0-9]+(?:{sep}[0-9]+){{{cells - 1}}}\\z"
 
 
 def is_kept_geo(text: Column, year: int) -> Column:
@@ -149,28 +148,21 @@ def geography_lines(d: Deliveries, years=L.CENSUS_YEARS, keep=PROVENANCE) -> Dat
     return out
 
 
-def geography(d: Deliveries, years=L.CENSUS_YEARS, levels: tuple[int, ...] | None = None,
-              first_source: bool = False) -> DataFrame:
+def geography(d: Deliveries, years=L.CENSUS_YEARS,
+              levels: tuple[int, ...] | None = None) -> DataFrame:
     """Kept geography lines, identical lines counted once (``GEO_COLUMNS``).
 
     Identity is the parsed record plus a 64-bit hash of the full line, so the
     de-duplicating shuffle moves parsed fields rather than 500-character
-    lines.  A level filter is applied before the shuffle.  With
-    ``first_source`` the result also names the file and load time of the
-    earliest copy of each line (``source_path``, ``loaded_at``).
+    lines.  A level filter is applied before the shuffle.
     """
-    keep = ("source_path", "loaded_at") if first_source else ()
-    rows = geography_lines(d, years, keep=keep)
+    rows = geography_lines(d, years, keep=())
     if levels is not None:
         rows = rows.where(F.col("summary_level").isin(list(levels)))
     # Partition on the area key: the de-duplication and the later joins with
     # count lines on the same key then share one shuffle.
     rows = rows.repartition(*SHUFFLE_KEY)
-    if not first_source:
-        return rows.dropDuplicates([*GEO_COLUMNS, "line_hash"]).drop("line_hash")
-    first = F.min_by(F.struct("source_path", "loaded_at"), "loaded_at")
-    return (rows.groupBy(*GEO_COLUMNS, "line_hash").agg(first.alias("_src"))
-            .select(*GEO_COLUMNS, "_src.source_path", "_src.loaded_at"))
+    return rows.dropDuplicates([*GEO_COLUMNS, "line_hash"]).drop("line_hash")
 
 
 # ---------------------------------------------------------------- counts
@@ -204,11 +196,11 @@ def counts(d: Deliveries, year: int, segment: int, cells: dict[str, str],
 
     Partitioned on the area key, like :func:`geography`, so the join of the
     two needs no further shuffle.  ``keys`` (year, state, logrecno), when
-    given and small enough to broadcast, restricts the lines first.
+    given, restrict the lines first.
     """
     parsed = parse_counts(kept_count_text(d, year, segment), year, segment, cells)
     if keys is not None:
-        parsed = semi_join_if_small(parsed, keys, ["year", "state", "logrecno"])
+        parsed = parsed.join(keys, ["year", "state", "logrecno"], "left_semi")
     parsed = parsed.repartition(*SHUFFLE_KEY)
     key = ["year", "segment", "state", "logrecno", *cells, "line_hash"]
     return parsed.dropDuplicates(key).drop("line_hash")
@@ -222,8 +214,7 @@ def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
     segment keeps the cells of the others.  Cells of a segment that a year
     does not deliver are null.  With ``restrict`` (for geography filtered to
     a few summary levels), count lines are first cut to the geography's keys
-    by a broadcast semi join when those keys are few enough, so the other
-    count lines are never de-duplicated or shuffled.
+    by a semi join, so the other count lines are never de-duplicated.
     """
     by_segment: dict[int, dict[str, str]] = {}
     for name, cell in cells.items():
@@ -231,9 +222,9 @@ def attach_counts(geo: DataFrame, d: Deliveries, cells: dict[str, str],
     parts = []
     for year in years:
         g = geo.where(F.col("year") == year)
+        keys = g.select("year", "state", "logrecno").distinct() if restrict else None
         for segment, wanted in sorted(by_segment.items()):
             if segment in L.SEGMENTS_BY_YEAR[year]:
-                keys = g.select("year", "state", "logrecno") if restrict else None
                 c = counts(d, year, segment, wanted, keys).drop("segment")
                 g = g.join(c, ["year", "state", "logrecno"], "left")
             else:

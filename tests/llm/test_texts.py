@@ -73,7 +73,7 @@ def test_pieces_fill_sequences_without_gaps(spark, tokenizer):
 def test_language_model_counts_and_gain(spark):
     rng = random.Random(4)
     # Two invented languages: the words before tell which one comes next.
-    texts = [" ".join(rng.choices(WORDS[:30] if i % 2 else WORDS[40:], k=80)) for i in range(3100)]
+    texts = [" ".join(rng.choices(WORDS[:30] if i % 2 else [w[::-1] for w in WORDS], k=80)) for i in range(3100)]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, "", "never seen"])],
                                   "id long, text string").coalesce(1)
     model = language_model.train(frame.where("id < 3000"))

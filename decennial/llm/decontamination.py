@@ -5,9 +5,10 @@
 2. One pass over the documents keeps the passages (192 words, overlapping by
    half) that hold a seed.  A bitmap of fixed size, whatever the number of
    items, tells most other passages apart; a join on the seeds does the rest.
-3. Seeds that documents use more often than most of the window's other seeds
-   are stock phrases and propose nothing.  The bound is relative to the window,
-   so an item that leaked into very many documents keeps its seeds.
+3. Every passage is compared with every window that it shares a seed with,
+   however common the seed is: an edited copy may hold no other.  Passages that
+   merely share a stock phrase have too few of the window's words to reach the
+   least score, and are left out before the alignment.
 4. Smith-Waterman alignment scores each proposed passage against the window:
    1 for a matching word, -0.5 for a changed, missing or added one, divided by
    the window's length.  From 0.5 on the document counts as contaminated.
@@ -136,8 +137,11 @@ def _scored(pairs: DataFrame, least: float) -> DataFrame:
             rows, found = [], []
             for row, (item, passage) in enumerate(zip(batch.column("_window_words").to_pylist(),
                                                       batch.column("_words").to_pylist(), strict=True)):
-                words = passage.split()
-                score, start, end = align(item.split(), words)
+                words, wanted = passage.split(), item.split()
+                # No alignment scores more than the item's words that occur at all.
+                if sum(map(set(words).__contains__, wanted)) < least * len(wanted):
+                    continue
+                score, start, end = align(wanted, words)
                 if score >= least:
                     rows.append(row)
                     found.append((score, start, end, b" ".join(words[start:end])))
@@ -162,10 +166,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, keep: list[str], text: str = "
     passages = _passages(docs, keep, text, _bitmap(windows))
     hits = passages.select("_passage", F.explode("_seeds").alias("seed"))
     seeds = windows.select("_window", F.explode("_seeds").alias("seed"))
-    uses = stored(seeds.join(hits.groupBy("seed").agg(F.count("*").alias("uses")), "seed"), "seed-uses")
-    usual = uses.groupBy("_window").agg(F.percentile("uses", 0.75).alias("usual"))
-    rare = stored(uses.join(usual, "_window").where("uses <= usual").select("seed", "_window"), "rare-seeds")
-    proposed = stored(hits.join(rare, "seed").select("_passage", "_window").distinct(), "proposed-pairs")
+    proposed = stored(hits.join(seeds, "seed").select("_passage", "_window").distinct(), "proposed-pairs")
     pairs = (proposed.join(passages.drop("_seeds"), "_passage").join(windows.drop("_seeds"), "_window")
              .drop("_passage", "_window"))
     place = F.struct("score", -F.col("_start"), (F.col("_start") + F.col("first_word")).alias("first_word"),

@@ -34,6 +34,19 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(frame, tests.limit(0), ["doc_id"]).count() == 0
 
 
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    rng = random.Random(6)
+    text = lambda n: rng.choices(WORDS, k=n)
+    items = {i: text(n) for i, n in enumerate((64, 40, 10))}
+    edited = lambda words: [w if k % 6 != 5 else "changed" for k, w in enumerate(words)]
+    docs = [text(50) + copy + text(50) for words in items.values() for copy in (words, edited(words))]
+    docs += [text(50) + items[0][:6] + text(50) for _ in range(30)]        # a phrase of the item, not the item
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    leaks = decontamination.find_leaks(frame, tests, ["doc_id"]).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (5, 2)}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = random.Random(2)
     for _ in range(30):

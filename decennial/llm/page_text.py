@@ -9,10 +9,15 @@ importance combines two entropies over the host's pages, both 1 at most:
   tags inside the node;
 * content: how few pages share the same block of text there.
 
-What the markup itself says counts as well: ``<article>`` and ``<main>`` speak
-for a block; ``<nav>``, ``<footer>``, a class like ``cookie-notice`` or a place
-outside the page's article speak against it.  Blocks below ``LEAST`` are
-removed from every page, the rest is the text.
+The fewer pages a host has, the closer its importances are moved to 0.5.
+
+What the markup itself says is added: ``<article>`` and ``<main>`` speak for a
+block; a wrapper like ``<form>`` or the class ``widget``, or a place outside the
+page's article, speak against it.  The tree can overrule both: a notice that
+every page repeats goes from the article, and a story inside a form stays.  Only
+what is never main text (``<nav>``, ``<footer>``, a class like ``comments``) goes
+in any case, as its words may differ on every page, and an article keeps its
+``<h1>``.  Blocks below ``LEAST`` are removed, the rest is the text.
 
 Exact copies of a page count once in the tree, so they don't make an article
 look like a menu.  A null url belongs to the host with an empty name; a null
@@ -27,7 +32,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -39,21 +44,24 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOT_TEXT = frozenset("iframe noscript script style svg template title object math".split())
-FRAME = frozenset("aside button dialog footer form header menu nav select textarea".split())
+FRAME = frozenset("aside button dialog footer menu nav select textarea".split())
+WRAPPERS = frozenset("form header".split())
 ARTICLE = frozenset("article main".split())
 # Words in classes, ids and roles that name a part of the frame.
 FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
-    "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
-    "notification pagination popup promo promotion related search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary contentinfo "
+    "consent cookie cookies disqus footer menu nav navbar navigation newsletter notice notification pagination promo "
+    "promotion related search share sharing signup social sponsor sponsored subscribe toolbar".split())
+# Words that also name what lies around an article.
+WRAPPER_WORDS = frozenset("banner header masthead modal popup sidebar widget".split())
 # An element that ends when the next of its kind starts, unless a container lies between.
 REPEATED = frozenset("dd dt li option p td th tr".split())
 CONTAINERS = frozenset("article aside body div dl footer form header main nav ol section table ul".split())
 
-OUTSIDE, OPEN, INSIDE = 0.0, 0.5, 1.0       # what the markup says of a block
-MARKUP_WEIGHT = 1.5         # against 1 for the tree's importance
-LEAST = 0.42                # reached by an unmarked block from an importance of 0.3 on
+# What the markup adds to a block's importance.
+NEVER, OUTSIDE, OPEN, INSIDE, TITLE = -1.0, -0.45, 0.0, 0.2, 0.3
+LEAST = 0.3
+FEW_PAGES = 2           # at so many pages the tree counts half
 STYLE_DECAY = 0.9
 
 
@@ -69,7 +77,7 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
-        if any(markup == INSIDE for _, markup, _, _ in self.blocks):
+        if any(markup >= INSIDE for _, markup, _, _ in self.blocks):
             self.blocks = [(p, OUTSIDE if m == OPEN else m, s, t) for p, m, s, t in self.blocks]
 
     def _end_block(self) -> None:
@@ -101,11 +109,16 @@ class _Page(HTMLParser):
             return
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         markup = self.open[-1][2] if self.open else OPEN
-        if tag in FRAME or FRAME_WORDS.intersection(re.split(r"[\W_\d]+", named)):
-            if tag not in ("html", "body"):
+        words = set(re.split(r"[\W_\d]+", named)) if named and tag not in ("html", "body") else set()
+        if tag in FRAME or words & FRAME_WORDS:
+            markup = NEVER
+        elif markup != NEVER:
+            if tag in ARTICLE:
+                markup = INSIDE
+            elif tag in WRAPPERS or words & WRAPPER_WORDS:
                 markup = OUTSIDE
-        elif tag in ARTICLE and markup == OPEN:
-            markup = INSIDE
+            elif tag == "h1" and markup == INSIDE:
+                markup = TITLE
         self.open.append((tag, f"{tag}.{re.sub(r'[0-9]+', '0', named)}" if named else tag, markup))
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,6 +136,11 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
+def _page_hash(html: str) -> Column:
+    """The number that ``_tree_rows`` gives a page."""
+    return F.xxhash64(F.coalesce(F.col(html).cast("binary"), F.lit(b"")))
+
+
 def _number(*parts: object) -> int:
     return xxh64_intdigest("\n".join(map(str, parts)).encode("utf-8", "replace"))
 
@@ -138,7 +156,7 @@ def _tree_rows(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows, markups, numbers = [], [], []
             for row, html in enumerate(utf8(batch.column(1))):
-                page = xxh64_intdigest(html or b"")
+                page = xxh64_intdigest(html or b"", 42)
                 for place, markup, style, text in _page(html).blocks:
                     rows.append(row)
                     markups.append(markup)
@@ -158,7 +176,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     rows = _tree_rows(pages)
     blocks = stored(rows.groupBy("host", "node", "markup", "style", "text", "page").agg(F.count("*").alias("n"))
                     .groupBy("host", "node", "markup", "style", "text").agg(F.count("*").alias("pages")), "page-blocks")
-    size = pages.groupBy("host").agg(F.log(F.count_distinct(F.xxhash64("html")).cast("double")).alias("log_pages"))
+    size = pages.groupBy("host").agg(F.count_distinct(_page_hash("html")).cast("double").alias("pages"))
+    size = size.withColumn("log_pages", F.log("pages"))
     texts = (blocks.groupBy("host", "node", "markup", "text").agg(F.log(F.sum("pages")).alias("log_uses"))
              .groupBy("host", "node", "markup").agg(F.avg("log_uses").alias("log_uses")))
     styles = (blocks.groupBy("host", "node", "style").agg(F.sum("pages").cast("double").alias("n"))
@@ -167,11 +186,11 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     content = F.coalesce(1 - F.try_divide("log_uses", "log_pages"), F.lit(1.0))
     presentation = F.coalesce(F.try_divide(F.log("total") - F.col("n_log_n") / F.col("total"), F.log("total")), F.lit(1.0))
     decay = F.pow(F.lit(STYLE_DECAY), F.col("styles"))
-    tree = texts.join(styles, ["host", "node"]).join(size, "host").select(
-        "host", "node", ((1 - decay) * presentation + decay * F.greatest(content, F.lit(0.0))
-                         + MARKUP_WEIGHT * F.col("markup")).alias("importance"))
-    return (tree.where(F.col("importance") < LEAST * (1 + MARKUP_WEIGHT))
-            .groupBy("host").agg(F.collect_list("node").alias("nodes")))
+    importance = (1 - decay) * presentation + decay * F.greatest(content, F.lit(0.0))
+    trust = F.col("pages") / (F.col("pages") + FEW_PAGES)
+    low = (texts.join(styles, ["host", "node"]).join(size, "host")
+           .where(0.5 + (importance - 0.5) * trust + F.col("markup") < LEAST).select("host", "node"))
+    return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
 
 
 def main_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:
@@ -179,8 +198,8 @@ def main_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "
     host = host_and_path(F.col(url))[0]
     low = stored(unimportant_nodes(pages.select(host.alias("host"), F.col(html).alias("html"))), "unimportant-nodes")
     kept = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
-    rows = (pages.select(*kept, host.alias("host"), F.col(html).cast("binary").alias("html"))
-            .join(low, "host", "left").select(*[f"_{i}" for i in range(len(keep))], "nodes", "html"))
+    rows = (pages.select(*kept, host.alias("host"), F.col(html).cast("binary").alias("html")).join(low, "host", "left")
+            .select(*[f"_{i}" for i in range(len(keep))], "nodes", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,6 +38,22 @@ def test_main_text(spark):
     assert (texts[200], texts[201], texts[202]) == ("", "", "just text")
 
 
+def test_repetition_and_markup_overrule_each_other(spark):
+    story = "<p>Story {0} begins</p><p>and <b>goes</b> on to part {0}</p>"
+    kinds = {
+        "notice": f"<body><article><h1>News</h1><div class=box>Read our rules</div>{story}</article><footer>Page {{0}}</footer>",
+        "form": f"<body><form><div class=top>Always the same words</div>{story}</form>",
+        "widget": f"<body><div class='elementor-widget-x'><article>{story}</article></div><div class=comments>Reply {{0}}</div>",
+    }
+    rows = [(f"{kind}{i}", f"http://{kind}.b/{i}", html.format(i)) for kind, html in kinds.items() for i in range(12)]
+    rows.append(("single", "http://single.b/", "<nav>Menu</nav><div class=ad>Buy</div><article>Only text</article>"))
+    texts = {r.page: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page string, url string, html string"), ["page"]).collect()}
+    expected = "Story 7 begins and goes on to part 7"
+    assert (texts["notice7"], texts["form7"], texts["widget7"]) == (f"News {expected}", expected, expected)
+    assert texts["single"] == "Only text"
+
+
 def test_archives_round_trip(spark, tmp_folder):
     long = "ä" * 80
     rows = [(5, "http://a", long), (3, "http://b\n", long), (7, None, long), (1, "u", "short"), (2, "u", "short"),

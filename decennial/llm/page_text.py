@@ -171,9 +171,9 @@ def _tree_rows(pages: DataFrame) -> DataFrame:
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """``host`` and the ``nodes`` of its tree that are not main text, from a
-    table of ``host`` and ``html``."""
-    rows = _tree_rows(pages)
+    """``host`` and ``page`` (hash) of every page that has blocks besides its main
+    text, and the ``nodes`` where these are, from a table of ``host`` and ``html``."""
+    rows = stored(_tree_rows(pages), "tree-rows")
     blocks = stored(rows.groupBy("host", "node", "markup", "style", "text", "page").agg(F.count("*").alias("n"))
                     .groupBy("host", "node", "markup", "style", "text").agg(F.count("*").alias("pages")), "page-blocks")
     size = pages.groupBy("host").agg(F.count_distinct(_page_hash("html")).cast("double").alias("pages"))
@@ -190,7 +190,8 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
     trust = F.col("pages") / (F.col("pages") + FEW_PAGES)
     low = (texts.join(styles, ["host", "node"]).join(size, "host")
            .where(0.5 + (importance - 0.5) * trust + F.col("markup") < LEAST).select("host", "node"))
-    return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    return (rows.select("host", "page", "node").distinct().join(stored(low, "low-nodes"), ["host", "node"])
+            .groupBy("host", "page").agg(F.collect_list("node").alias("nodes")))
 
 
 def main_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:
@@ -198,7 +199,8 @@ def main_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "
     host = host_and_path(F.col(url))[0]
     low = stored(unimportant_nodes(pages.select(host.alias("host"), F.col(html).alias("html"))), "unimportant-nodes")
     kept = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
-    rows = (pages.select(*kept, host.alias("host"), F.col(html).cast("binary").alias("html")).join(low, "host", "left")
+    rows = (pages.select(*kept, host.alias("host"), F.col(html).cast("binary").alias("html"),
+                         _page_hash(html).alias("page")).join(low, ["host", "page"], "left")
             .select(*[f"_{i}" for i in range(len(keep))], "nodes", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,13 @@ def test_repetition_and_markup_overrule_each_other(spark):
     assert texts["single"] == "Only text"
 
 
+def test_pages_list_only_their_own_nodes(spark):
+    html = "<body><div id='menu-{0}'>Menu</div><article>Text {1}</article>"
+    rows = [("a.b", html.format("abcdefghijklmnopqrst"[i], i)) for i in range(20)]
+    found = page_text.unimportant_nodes(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert [len(r.nodes) for r in found] == [1] * 20
+
+
 def test_archives_round_trip(spark, tmp_folder):
     long = "ä" * 80
     rows = [(5, "http://a", long), (3, "http://b\n", long), (7, None, long), (1, "u", "short"), (2, "u", "short"),

@@ -1,17 +1,19 @@
 """URL verdicts from rules and, where none fits, from a tree of path templates.
 
 The tree has a branch per host.  A path segment that is rare at its place on a
-host (an article number, say) becomes the wildcard ``*``, so ``/en/853`` and
-``/en/12`` share the template ``/en/*``.  The verdicts of the rules are the
-labels: each node counts how many labelled urls lie below it and how many of
-them are blocked.  A branch whose share of blocked urls doesn't differ
-significantly from that of its siblings is merged with them and adds no
-evidence of its own.  From the host down to the template, every other node
-moves the share towards its own, the more labels it has the further; a template
-is rejected when this smoothed purity reaches ``REJECT``.
-
-Hosts without labels keep the share of all labelled urls.  A null url, or one
-without ``://``, has an empty host and path.
+host (an article number, say) becomes the wildcard ``*``, so ``/en/853`` and ``/en/12``
+share the template ``/en/*``.  The verdicts of the rules are the labels: each
+node counts how many labelled urls lie below it and how many of them are
+blocked.  A branch whose share of blocked urls doesn't differ significantly from
+that of its siblings is merged with them and adds no evidence of its own.  From
+the host down to the template, every other node moves the share towards its own,
+the more labels it has the further; a template is rejected when this smoothed
+purity reaches ``REJECT``.
+
+The share never exceeds that of the labels in the template's own section, which
+for ``/en/*`` is ``/en`` and for ``/*`` the host.  Sections without labels keep
+the share of all labelled urls and are never rejected.  A null
+url, or one without ``://``, has an empty host and path.
 """
 
 from __future__ import annotations
@@ -78,13 +80,22 @@ def _smoothed(nodes: Column, prior: float) -> Column:
     return F.aggregate(nodes, start, step, lambda state: state["share"])
 
 
+def _own_share(template: Column, nodes: Column) -> Column:
+    """Share of blocked urls among the labels of the template's own section, null without labels."""
+    size = F.size(template)
+    segment = lambda place: F.try_element_at(template, F.greatest(place, F.lit(1)))
+    page = (segment(size) == "*") & ((size == 1) | (segment(size - 1) != "*"))
+    own = F.try_element_at(nodes, F.when(page, size).otherwise(size + 1))
+    return F.try_divide(own["blocked"], own["labels"])
+
+
 def judge(urls: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
     """All columns of ``urls``, then ``host``, ``path``, the ``rule`` that fits
     (or null), ``template``, ``blocked_share`` of the template, and ``verdict``."""
     columns = [c for c in urls.columns if c not in ("host", "path", "rule", "template", "blocked_share", "verdict")]
     host, path = host_and_path(F.col(url))
     parsed = urls.select(*columns, host.alias("host"), path.alias("path"))
-    judged = _with_templates(parsed).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
+    judged = _with_templates(parsed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
     leaves = stored(judged.groupBy("host", "template").agg(
         F.count("rule").cast("double").alias("labels"),
@@ -94,10 +105,13 @@ def judge(urls: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame
     prefixes = leaves.select("*", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth")).withColumn(
         "node", F.slice("template", F.lit(1), F.col("depth")))
     nodes = prefixes.groupBy("host", "node").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
+    own = _own_share(F.col("template"), F.col("n"))
     shares = (prefixes.select("host", "template", "depth", "node").join(nodes, ["host", "node"])
               .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "labels", "blocked"))).alias("n"))
-              .select("host", "template", _smoothed(F.col("n"), prior).alias("blocked_share")))
-    method = F.when(F.col("blocked_share") >= REJECT, "block").otherwise("allow")
+              .select("host", "template", F.when(own.isNull(), prior).otherwise(
+                  F.least(_smoothed(F.col("n"), prior), own)).alias("blocked_share"),
+                      own.isNotNull().alias("_labelled")))
+    method = F.when(F.col("_labelled") & (F.col("blocked_share") >= REJECT), "block").otherwise("allow")
     return judged.join(stored(shares, "template-shares"), ["host", "template"], "left").select(
         *columns, "host", "path", "rule", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"),
         "blocked_share", F.coalesce(by_rule, method).alias("verdict"))

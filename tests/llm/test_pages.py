@@ -23,6 +23,13 @@ def test_rules_and_templates(spark):
     assert url_filter.judge(frame.limit(0), rules).count() == 0
 
 
+def test_sections_without_labels_keep_out_of_their_hosts_share(spark):
+    urls = [f"http://big.com/{part}/{n}" for part in ("de", "en", "es") for n in range(60)]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    verdicts = {(r.template, r.verdict) for r in url_filter.judge(frame, {"com/de/": "block"}).collect()}
+    assert verdicts == {("/de/*", "block"), ("/en/*", "allow"), ("/es/*", "allow")}
+
+
 def test_main_text(spark):
     frame = ("<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a>menu</a></nav>"
              "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp; tail</h1><p>One <b>bo</b>ld\n line{}"

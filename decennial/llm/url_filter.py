@@ -1,7 +1,8 @@
 """URL verdicts from rules and, where none fits, from a tree of path templates.
 
-The tree has a branch per host.  A path segment that is rare at its place on a
-host (an article number, say) becomes the wildcard ``*``, so ``/en/853`` and ``/en/12``
+The tree has a branch per host.  A path segment stays in the template if several
+paths go on from there, or if it is a folder with labelled urls; any other (an
+article number, say) becomes the wildcard ``*``, so ``/en/853`` and ``/en/12``
 share the template ``/en/*``.  The verdicts of the rules are the labels: each
 node counts how many labelled urls lie below it and how many of them are
 blocked.  A branch whose share of blocked urls doesn't differ significantly from
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from decennial.llm.common import stored
 
-CONSTANT_SHARE, CONSTANT_COUNT = 0.05, 3    # how common a segment must be at its place to stay
+CONSTANT_PATHS = 3      # different paths that make a segment stay
 SMOOTHING = 5.0         # labels that the share of the parent counts for
 DISTINCT = 1.96         # standard errors by which a branch must differ from its siblings
 REJECT = 0.8
@@ -49,18 +50,22 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _with_templates(urls: DataFrame) -> DataFrame:
-    """Adds ``template``: the path's segments, rare ones as ``*``."""
-    segments = urls.withColumn("_segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-    common = (segments.select("host", F.posexplode("_segments").alias("place", "segment")).groupBy("host", "place")
-              .agg(F.expr("approx_top_k(segment, 100, 10000)").alias("top"), F.count("*").alias("urls"))
-              .select("host", F.explode(F.transform("top", lambda t: F.struct(
-                  F.col("place"), t["item"].alias("segment"), t["count"].alias("n")))).alias("s"), "urls")
-              .where((F.col("s.n") >= CONSTANT_COUNT) & (F.col("s.n") >= CONSTANT_SHARE * F.col("urls")))
-              .groupBy("host").agg(F.collect_set(F.concat_ws("/", "s.place", "s.segment")).alias("_constants")))
-    constant = lambda s, i: F.array_contains("_constants", F.concat_ws("/", i.cast("string"), s))
-    return segments.join(stored(common, "constant-segments"), "host", "left").withColumn(
-        "template", F.transform("_segments", lambda s, i: F.when(constant(s, i), s).otherwise("*"))
-    ).drop("_segments", "_constants")
+    """Adds ``template``: the path's segments, those that name no section as ``*``."""
+    paths = urls.groupBy("host", "path").agg(F.max(F.col("rule").isNotNull()).alias("labelled")).withColumn(
+        "segments", F.filter(F.split("path", "/"), lambda s: s != ""))
+    depths = F.explode(F.sequence(F.lit(1), F.size("segments"))).alias("depth")
+    starts = stored(paths.where(F.size("segments") > 0).select("*", depths).select(
+        "host", "path", "depth", F.element_at("segments", F.col("depth")).alias("segment"),
+        F.xxhash64(F.slice("segments", F.lit(1), F.col("depth"))).alias("start"),
+        (F.col("labelled") & (F.col("depth") < F.size("segments"))).alias("labelled")), "path-starts")
+    sections = (starts.groupBy("host", "start").agg(F.count("*").alias("paths"), F.max("labelled").alias("labelled"))
+                .where((F.col("paths") >= CONSTANT_PATHS) | F.col("labelled"))
+                .select("host", "start", F.lit(True).alias("stays")))
+    named = F.struct("depth", F.when(F.col("stays"), F.col("segment")).otherwise("*").alias("name"))
+    templates = (starts.join(stored(sections, "path-sections"), ["host", "start"], "left").groupBy("host", "path")
+                 .agg(F.sort_array(F.collect_list(named))["name"].alias("template")))
+    return urls.join(stored(templates, "path-templates"), ["host", "path"], "left").withColumn(
+        "template", F.coalesce("template", F.array().cast("array<string>")))
 
 
 def _smoothed(nodes: Column, prior: float) -> Column:

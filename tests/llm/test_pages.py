@@ -30,6 +30,14 @@ def test_sections_without_labels_keep_out_of_their_hosts_share(spark):
     assert verdicts == {("/de/*", "block"), ("/en/*", "allow"), ("/es/*", "allow")}
 
 
+def test_small_sections_are_not_merged_before_their_labels_are_compared(spark):
+    parts = {"en": 900, "de": 36, "pt": 30, "about": 2}
+    urls = [f"http://big.com/{part}/{n}" for part, size in parts.items() for n in range(size)]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {(r.template, r.verdict) for r in url_filter.judge(frame, {"com/de/": "block"}).collect()}
+    assert found == {("/en/*", "allow"), ("/de/*", "block"), ("/pt/*", "allow"), ("/*/*", "allow")}
+
+
 def test_main_text(spark):
     frame = ("<html><head><title>T</title><script>var a='<p>no</p>';</script></head><body><nav><a>menu</a></nav>"
              "<div class='cookie-notice'>We use cookies</div><article><h1>Head &amp; tail</h1><p>One <b>bo</b>ld\n line{}"

@@ -4,6 +4,7 @@ samples of rated texts, and tables written for rereading."""
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -17,6 +18,8 @@ from xxhash import xxh64_intdigest
 from decennial.session import work_root
 
 Texts = list[bytes | None]
+WORD_BLOCK = 1 << 20        # bytes whose words are split at once
+_SPACE = re.compile(rb"[ \t-\r]")
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> Texts:
@@ -110,3 +113,20 @@ def shingle_hashes(words: list[bytes], size: int, seed: int = 42) -> np.ndarray:
     starts = [0, *(e + 1 for e in ends)]
     spans = zip(starts, ends[min(size, len(words)) - 1:])
     return np.array([xxh64_intdigest(joined[a:b], seed) for a, b in spans], np.uint64)
+
+
+def word_blocks(text: bytes | None) -> Iterator[list[bytes]]:
+    """The words of a text, parted by ASCII white space, as a list for every
+    megabyte or so: a long text never becomes one huge list."""
+    start, text = 0, text or b""
+    while start < len(text):
+        space = _SPACE.search(text, start + WORD_BLOCK)
+        end = space.start() if space else len(text)
+        yield text[start:end].split()
+        start = end
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """A 64-bit number for every word of a text."""
+    blocks = [np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) for words in word_blocks(text)]
+    return np.concatenate(blocks) if blocks else np.zeros(0, np.uint64)

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import (decontamination, fingerprints, language_model, packing, page_text, quality, simhash,
-                           toxicity, url_filter, warc)
+from decennial.llm import (decontamination, fill_in_middle, fingerprints, language_model, packing, page_text, quality,
+                           simhash, substring_dedup, toxicity, url_filter, warc)
 from decennial.llm.common import hash_part, new_folder
 
 GRADES = 3
@@ -127,3 +127,18 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the result
+    and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"), ["doc_id"])
+    restored = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one has already, and a checksum of the others."""
+    left = substring_dedup.drop_repeats(table(spark, folder, "documents"), ["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from decennial.llm.common import free_name, shingle_hashes, stored, utf8, with_row_ids
+from decennial.llm.notes import has_note, write_notes
 
 SEED_WORDS = 5
 WINDOW = 64
@@ -183,4 +184,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", ite
     numbered = with_row_ids(docs, "numbered-documents", row)
     leaks = find_leaks(numbered, items.select(F.lit(0).alias("item_id"), item_text), [row], text,
                        item_text=item_text, least=least)
-    return numbered.join(stored(leaks.select(row), "contaminated-rows"), row, "left_anti").drop(row)
+    return numbered.where(~has_note(row, write_notes(leaks.select(row), row, "contaminated-rows"))).drop(row)

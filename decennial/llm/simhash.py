@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from decennial.llm.common import Texts, add_text_columns, free_name, shingle_hashes, stored, with_row_ids
 from decennial.llm.components import component_of
+from decennial.llm.notes import has_note, write_notes
 
 SEGMENTS, WIDTH, MAX_BITS = 8, 8, 3
 # Segments of a chain that a join key holds, counted from the chain's start.
@@ -119,4 +120,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     firsts = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
     kept = (firsts.join(groups, "fingerprint").groupBy("component").agg(F.min("rank").alias("rank"))
             .select(f"rank.{row}"))
-    return numbered.join(stored(kept, "kept-rows"), row, "left_semi").drop(row)
+    return numbered.where(has_note(row, write_notes(kept, row, "kept-rows"))).drop(row)

@@ -70,10 +70,27 @@ def test_repetition_and_markup_overrule_each_other(spark):
 
 
 def test_pages_list_only_their_own_nodes(spark):
-    html = "<body><div id='menu-{0}'>Menu</div><article>Text {1}</article>"
-    rows = [("a.b", html.format("abcdefghijklmnopqrst"[i], i)) for i in range(20)]
-    found = page_text.unimportant_nodes(spark.createDataFrame(rows, "host string, html string")).collect()
-    assert [len(r.nodes) for r in found] == [1] * 20
+    html = "<body><div id='top-{0}'>Top</div><article>Text {1}</article>"
+    rows = [(i, "a.b", html.format("ab"[i % 2], i)) for i in range(20)]
+    found = page_text.unimportant_nodes(spark.createDataFrame(rows, "_row long, host string, html string")).collect()
+    assert sorted(r._row for r in found) == list(range(20))
+
+
+def test_frame_and_article_on_small_and_large_hosts(spark):
+    story = "<h1>Title {0}</h1><h2>Background</h2><p>Story {0} begins</p><div class=body><h2>More</h2><p>It ends {0}</p></div>"
+    expected = "Title {0} Background Story {0} begins More It ends {0}"
+    around = {
+        "named": "<header>Logo {0}</header><div class=sidebar>Side {0}</div><form>Mail {0}</form><article>%s</article>",
+        "classes": "<div class='content no-ads'><article class='post category-social'>%s</article></div>",
+        "hidden": "<article>%s<noscript><p>Turn on {0}</p></noscript><svg><g><text>Axis {0}</text></g></svg></article>",
+        "wrapped": "<form><div class=page-header>Hello {0}</div><main>%s</main></form><aside><article>Teaser {0}</article></aside>",
+        "header": "<article><header>By author {0}</header>%s<div class=comments><article>Reply {0}</article></div></article>",
+    }
+    rows = [(f"{kind}{n}-{i}", f"http://{kind}{n}.b/{i}", ("<body>" + html % story).format(i))
+            for kind, html in around.items() for n in (3, 40) for i in range(n)]
+    texts = {r.page: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page string, url string, html string"), ["page"]).collect()}
+    assert texts == {page: expected.format(page.split("-")[1]) for page, _, _ in rows}
 
 
 def test_archives_round_trip(spark, tmp_folder):

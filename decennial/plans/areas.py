@@ -22,6 +22,7 @@ from decennial import layouts as L
 from decennial.functions.fields import area_code
 from decennial.functions.growth import growth_rate, pct_growth, projection, safe_share
 from decennial.operators.ranking import align_periods, present_in_all, rank_within, top_k_per_group
+from decennial.session import materialize
 from decennial.sources import lines
 from decennial.sources.tables import Deliveries
 
@@ -40,18 +41,18 @@ def geography_unified(d: Deliveries, years: Sequence[int] = YEARS) -> DataFrame:
 
 
 def area_population_panel(d: Deliveries, years: Sequence[int] = YEARS,
-                          levels: Sequence[int] | None = None) -> DataFrame:
+                          levels: Sequence[int] | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Population of every area per census year, keyed by a stable area code.
 
     ``levels`` optionally restricts the summary levels; the filter is applied
-    before any shuffle.
+    before any shuffle.  ``extra`` names further geography columns to return.
     """
     geo = lines.geography(d, tuple(years), None if levels is None else tuple(levels))
     geo = geo.withColumn("area_code", area_code(
         F.col("summary_level"), F.col("state_code"), F.col("county"), F.col("cousub"),
         F.col("tract"), F.col("block_group"), F.col("block")))
     joined = lines.attach_counts(geo, d, {"total_population": "P0010001"}, tuple(years))
-    return joined.select(*AREA_PANEL_COLUMNS)
+    return joined.select(*AREA_PANEL_COLUMNS, *extra)
 
 
 def _county_code(df: DataFrame) -> DataFrame:
@@ -329,3 +330,27 @@ def tract_population_density(area_panel: DataFrame) -> DataFrame:
     return tracts.select("year", "state", "area_code", "name", "total_population",
                          land_km2.alias("land_km2"),
                          safe_share(F.col("total_population"), land_km2).alias("density"))
+
+
+# Groups whose spread over a county is compared with that of white residents, and their cells.
+SEGREGATION_CELLS = {"white": "P0020005", "african_american": "P0020006", "asian": "P0020008", "hispanic": "P0020002"}
+
+
+def segregation_by_county(d: Deliveries, years: Sequence[int] = YEARS) -> DataFrame:
+    """Index of dissimilarity of each group per county and year, from its block groups.
+
+    It is half the sum of the differences between a block group's shares of the county's
+    group members and of its white residents: 0 if spread alike, 1 if fully apart.
+    """
+    geo = materialize(lines.geography(d, tuple(years), (L.BLOCK_GROUP_LEVEL,)).select(
+        "year", "state", "logrecno", F.concat(F.coalesce("state_code", F.lit("")), F.coalesce("county", F.lit("")))
+        .alias("county_code")))
+    units = lines.attach_counts(geo, d, SEGREGATION_CELLS, tuple(years), restrict=True).where(F.col("white").isNotNull())
+    # A county has at most some thousand block groups.
+    county = Window.partitionBy("year", "county_code")
+    shares = units.select("year", "county_code", "state", *[
+        F.try_divide(F.col(group), F.sum(group).over(county)).alias(group) for group in SEGREGATION_CELLS])
+    apart = [(F.sum(F.abs(F.col(group) - F.col("white"))) / 2).alias(f"{group}_dissimilarity")
+             for group in SEGREGATION_CELLS if group != "white"]
+    return shares.groupBy("year", "county_code").agg(
+        F.max("state").alias("state"), F.count("*").alias("block_groups"), *apart)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decennial import layouts as L
-from decennial.plans import analyses, areas, extracts, loads, quality, segments, summaries, web
-from decennial.session import work_root
+from decennial.plans import (analyses, areas, boundaries, districts, extracts, loads, quality, results, segments,
+                             summaries, web)
+from decennial.session import materialize, work_root
 from decennial.sinks.writers import publish, quarantine
 from decennial.sources import archives, lines
 from decennial.sources.tables import Deliveries
@@ -403,3 +404,57 @@ def county_growth_contributions(spark: SparkSession, root: str) -> DataFrame:
 def tract_population_density(spark: SparkSession, root: str) -> DataFrame:
     """People per square kilometre for every tract and census year."""
     return areas.tract_population_density(_area_panel(spark, root, [L.TRACT_LEVEL]))
+
+
+# ------------------------------------------------------------ results for other tools
+
+def census_views_sql(spark: SparkSession, root: str, statement: str = results.REGION_GROWTH_STATEMENT) -> DataFrame:
+    """Any SQL query over one view of state summaries per census year; by default region growth."""
+    return results.query_views(_panel(spark, root), statement)
+
+
+def analysis_results_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The four analyses published as headered CSV files, and read back value by value."""
+    folder = _store(spark, "analysis_csv", root)
+    results.publish_csv_results(_panel(spark, root), folder)
+    return results.read_csv_results(spark, folder)
+
+
+def delivery_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Which record files of every jurisdiction and census are missing or unusable."""
+    return quality.delivery_completeness(Deliveries(spark, root))
+
+
+# ------------------------------------------------------------ seats, districts and boundaries
+
+def seat_apportionment(spark: SparkSession, root: str, seats: int = districts.SEATS) -> DataFrame:
+    """House seats of every jurisdiction per census year, and their change."""
+    return districts.seat_apportionment(_panel(spark, root), seats)
+
+
+def _seats_2020(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(seat_apportionment(spark, root).where("year = 2020"))
+
+
+def district_plan_2020(spark: SparkSession, root: str) -> DataFrame:
+    """The district of every 2020 block, one district per seat and of nearly equal population."""
+    blocks = areas.area_population_panel(Deliveries(spark, root), (2020,), [L.BLOCK_LEVEL])
+    return districts.district_plan(blocks, _seats_2020(spark, root))
+
+
+def district_profile_2020(spark: SparkSession, root: str) -> DataFrame:
+    """Size and adult population of every district of the 2020 plan."""
+    extract = extracts.detailed_extract(Deliveries(spark, root), 2020, levels=(L.BLOCK_LEVEL,))
+    return districts.district_profile(district_plan_2020(spark, root), _seats_2020(spark, root), extract)
+
+
+def tract_history_on_2020_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Population of every 2020 tract in 2000, 2010 and 2020, on the same ground."""
+    blocks = areas.area_population_panel(Deliveries(spark, root), levels=[L.BLOCK_LEVEL],
+                                         extra=["state_code", "county", "tract"])
+    return boundaries.tract_history(blocks.withColumn("tract_code", F.concat_ws("", "state_code", "county", "tract")))
+
+
+def segregation_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly groups are spread over each county's block groups, per census year."""
+    return areas.segregation_by_county(Deliveries(spark, root))

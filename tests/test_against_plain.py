@@ -289,7 +289,7 @@ def test_full_width_geo_2010(spark, root):
         text = text[:500]
         folder = r["source_path"].split("/")[-2][:2].lower()
         expected[(folder, r["source_path"], r["line_no"], text[6:8], text[18:25], text[226:316])] += 1
-    got = Counter((r.state, r.source_path, r.line_no, r.STUSAB, r.LOGRECNO, r.NAME)
+    got = Counter((r.jurisdiction, r.source_path, r.line_no, r.STUSAB, r.LOGRECNO, r.NAME)
                   for r in Q.full_width_geo_2010(spark, root).collect())
     assert got == expected
 

@@ -136,33 +136,27 @@ def county_rollup_from_blocks(area_panel: DataFrame) -> DataFrame:
         "year", "state", "county_code", "blocks", "population", "housing_units")
 
 
+def _reported_and_summed(areas: DataFrame, level: int, *key: str) -> DataFrame:
+    """Population reported at ``level`` and that of the blocks, per key, in one pass."""
+    is_block = F.col("summary_level") == L.BLOCK_LEVEL
+    people = lambda which: F.sum(F.when(which, F.col("total_population")))
+    return areas.where(F.col("summary_level").isin(level, L.BLOCK_LEVEL)).groupBy(*key).agg(
+        F.coalesce(F.max(F.when(~is_block, F.col("state"))), F.max("state")).alias("area_state"),
+        people(~is_block).alias("reported_population"), people(is_block).alias("block_population"),
+        F.count_if(is_block).alias("blocks")).withColumn(
+        "difference", F.col("reported_population") - F.col("block_population"))
+
+
 def county_reconciliation(area_panel: DataFrame) -> DataFrame:
     """Reported county population against the sum of its blocks, per year."""
-    reported = _county_code(area_panel.where(F.col("summary_level") == L.COUNTY_LEVEL)) \
-        .groupBy("year", "county_code").agg(
-            F.max("state").alias("state_r"), F.sum("total_population").alias("reported_population"),
-            F.count(F.lit(1)).alias("_n"))
-    summed = county_rollup_from_blocks(area_panel).select(
-        "year", "county_code", F.col("state").alias("state_b"),
-        F.col("population").alias("block_population"))
-    joined = reported.join(summed, ["year", "county_code"], "full")
-    return joined.select(
-        "year", "county_code", F.coalesce("state_r", "state_b").alias("state"),
-        "reported_population", "block_population",
-        (F.col("reported_population") - F.col("block_population")).alias("difference"))
+    return _reported_and_summed(_county_code(area_panel), L.COUNTY_LEVEL, "year", "county_code").select(
+        "year", "county_code", F.col("area_state").alias("state"), "reported_population", "block_population", "difference")
 
 
 def state_reconciliation(area_panel: DataFrame) -> DataFrame:
     """Reported state population against the sum of its blocks, per year."""
-    reported = area_panel.where(F.col("summary_level") == L.STATE_LEVEL).groupBy(
-        "year", "state").agg(F.sum("total_population").alias("reported_population"))
-    summed = blocks(area_panel).groupBy("year", "state").agg(
-        F.sum("total_population").alias("block_population"), F.count(F.lit(1)).alias("blocks"))
-    joined = reported.join(summed, ["year", "state"], "full")
-    return joined.select(
-        "year", "state", "reported_population", "block_population",
-        F.coalesce("blocks", F.lit(0)).cast("bigint").alias("blocks"),
-        (F.col("reported_population") - F.col("block_population")).alias("difference"))
+    return _reported_and_summed(area_panel, L.STATE_LEVEL, "year", "state").select(
+        "year", "state", "reported_population", "block_population", "blocks", "difference")
 
 
 def population_density_by_county(area_panel: DataFrame) -> DataFrame:

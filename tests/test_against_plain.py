@@ -434,3 +434,117 @@ def test_first_records_and_invariants(spark, root):
                     expected.add((year, state, logrecno, "pop100", c["p1"], pop100[key]))
     got = {tuple(r) for r in Q.count_invariant_violations(spark, root).collect()}
     assert got == expected
+
+
+def _sum(values):
+    known = [v for v in values if v is not None]
+    return sum(known) if known else None
+
+
+def _minus(a, b):
+    return None if a is None or b is None else a - b
+
+
+@pytest.mark.parametrize("job, level, key", [
+    (Q.county_reconciliation, 50, lambda r: r["area_code"][3:8]), (Q.state_reconciliation, 40, lambda r: r["state"])])
+def test_reconciliations(spark, root, job, level, key):
+    sums = defaultdict(lambda: ([], []))
+    for i, rows in enumerate((_area_rows(root, level), _area_rows(root, 750))):
+        for r in rows:
+            sums[r["year"], key(r)][i].append(r["total_population"])
+    expected = {k: (_sum(a), _sum(b), _minus(_sum(a), _sum(b))) for k, (a, b) in sums.items()}
+    got = job(spark, root).collect()
+    assert {tuple(r)[:2]: (r.reported_population, r.block_population, r.difference) for r in got} == expected
+    if level == 40:
+        assert {(r.year, r.state): r.blocks for r in got} == {k: len(b) for k, (_, b) in sums.items()}
+
+
+def test_population_density_by_county(spark, root):
+    people, land = defaultdict(list), defaultdict(list)
+    for r in _area_rows(root, 750):
+        people[r["year"], r["area_code"][3:8]].append(r["total_population"])
+        land[r["year"], r["area_code"][3:8]].append(r["land_area"])
+    got = {(r.year, r.county_code): r for r in Q.population_density_by_county(spark, root).collect()}
+    assert got.keys() == people.keys()
+    for k, r in got.items():
+        km2 = _sum(land[k]) / 1e6
+        assert (r.population, r.land_km2) == (_sum(people[k]), km2)
+        assert r.density == (pytest.approx(r.population / km2) if km2 and r.population is not None else None)
+
+
+def test_area_changes_between_censuses(spark, root):
+    found = {y: {} for y in L.CENSUS_YEARS}
+    for level in (140, 750):
+        for r in _area_rows(root, level):
+            found[r["year"]][r["area_code"]] = (r["state"], level, r["total_population"])
+    expected = set()
+    for a, b in ((2000, 2010), (2010, 2020)):
+        for code in found[a].keys() ^ found[b].keys():
+            state, level, people = found[a].get(code) or found[b][code]
+            expected.add((a, b, code, state, level, "removed" if code in found[a] else "added", people))
+    assert {tuple(r) for r in Q.area_changes_between_censuses(spark, root).collect()} == expected
+
+
+def test_region_consistency_check(spark, root):
+    regions = defaultdict(set)
+    for g in plain.geography(root):
+        if g["summary_level"] == 40 and g["region"] is not None:
+            regions[g["state"]].add(g["region"])
+    got = {r.state: r.regions for r in Q.region_consistency_check(spark, root).collect()}
+    assert got == {s: sorted(v) for s, v in regions.items() if len(v) > 1}
+
+
+def test_shares_and_totals_of_the_state_panel(spark, root):
+    panel = []
+    for year in L.CENSUS_YEARS:
+        seg = plain.counts(root, year, 1, L.SUMMARY_COUNTS)
+        for g in plain.geography(root, (year,)):
+            if g["summary_level"] == 40:
+                panel += [{**g, **c} for c in seg.get((g["state"], g["logrecno"]), [dict.fromkeys(L.SUMMARY_COUNTS)])]
+    share = lambda r, c: r[c] / r["total_population"] if r["total_population"] and r[c] is not None else None
+    races = [*L.RACE_COLUMNS, "hispanic"]
+    assert {tuple(r) for r in Q.race_composition_by_state(spark, root).collect()} == {
+        (r["state"], r["year"], r["total_population"], *[share(r, c) for c in races]) for r in panel}
+    divisions = defaultdict(list)
+    for r in panel:
+        divisions[r["region"], r["division"], r["year"]].append(r["total_population"])
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in Q.division_totals_by_year(spark, root).collect()} == {
+        k: (_sum(v), len(v)) for k, v in divisions.items()}
+    shares = defaultdict(dict)
+    for r in panel:
+        shares[r["state"]][r["year"]] = share(r, "hispanic")
+    for r in Q.hispanic_share_change_by_state(spark, root).collect():
+        own = shares.pop(r.state)
+        assert (r.share_2000, r.share_2010, r.share_2020) == tuple(own.get(y) for y in L.CENSUS_YEARS)
+        change = _minus(own.get(2020), own.get(2000))
+        assert r.change_2000_to_2020 == (None if change is None else pytest.approx(change * 100))
+    assert not shares
+
+
+def test_detailed_extract_of_all_levels(spark, root):
+    cells = {"adult_total_population": "P0040001", "housing_vacant": "H0010003"}
+    counts = plain.counts(root, 2020, 2, cells)
+    expected = Counter()
+    for g in plain.geography(root, (2020,)):
+        for c in counts.get((g["state"], g["logrecno"]), [dict.fromkeys(cells)]):
+            expected[g["state"], g["logrecno"], g["summary_level"], g["name"], *c.values()] += 1
+    got = Counter((r.state, r.logrecno, r.summary_level, r.name, r.adult_total_population, r.housing_vacant)
+                  for r in Q.detailed_extract_all_levels_2020(spark, root).collect())
+    assert got == expected
+
+
+def test_tract_projection(spark, root):
+    people = defaultdict(dict)
+    for r in _area_rows(root, 140):
+        if r["total_population"] is not None:
+            people[r["area_code"]][r["year"]] = r["total_population"]
+    whole = {code: p for code, p in people.items() if len(p) == 3}
+    got = defaultdict(dict)
+    for r in Q.tract_projection_2030(spark, root).collect():
+        got[r.area_code][r.year] = r.population
+    assert got.keys() == whole.keys()
+    for code, p in whole.items():
+        a, b, c = (p[y] for y in L.CENSUS_YEARS)
+        assert {y: v for y, v in got[code].items() if y < 2030} == p
+        if a and b:
+            assert abs(got[code][2030] - (c ** 2 / b + c ** 1.5 / a ** 0.5) / 2) <= 1

@@ -9,7 +9,8 @@ The first two factors are softmaxes over 16 outcomes.  Their weights are sums
 of hashed feature rows: the groups of the last words (n-grams) and those of
 single words further back (skips).  The last factor comes from the words' counts
 in the corpus; words never seen in training share a probability per group, as
-large as the share of words there that were seen once.
+large as the share of words there that were seen once.  How many they are is
+estimated from the words that were seen once and twice (Chao's estimator).
 
 Training runs over the whole corpus in ``ROUNDS`` passes, each over other
 documents.  Every task makes gradient steps on its own copy of the weights; the
@@ -203,10 +204,14 @@ class LanguageModel:
     def groups(self) -> DataFrame:
         """log10 of the factor for a known word's count, and of an unseen word's probability, per group."""
         uses = (self.counts.groupBy(F.col("code").bitwiseAND(GROUPS - 1).alias("group"))
-                .agg(F.sum("uses").alias("uses"), F.count_if(F.col("uses") == 1).alias("once")))
-        unseen = (F.coalesce("once", F.lit(0)) + 0.5) / (F.coalesce("uses", F.lit(0)) + 1)
+                .agg(F.sum("uses").alias("uses"), F.count_if(F.col("uses") == 1).alias("once"),
+                     F.count_if(F.col("uses") == 2).alias("twice")))
+        once = F.coalesce("once", F.lit(0)).cast("double")
+        unseen = (once + 0.5) / (F.coalesce("uses", F.lit(0)) + 1)
+        others = 1 + once * F.greatest(once - 1, F.lit(0.0)) / (2 * (F.coalesce("twice", F.lit(0)) + 1))
         return self.counts.sparkSession.range(GROUPS).withColumnRenamed("id", "group").join(uses, "group", "left").select(
-            "group", F.log10((1 - unseen) / F.coalesce("uses", F.lit(1))).alias("known"), F.log10(unseen).alias("unseen"))
+            "group", F.log10((1 - unseen) / F.coalesce("uses", F.lit(1))).alias("known"),
+            F.log10(unseen / others).alias("unseen"))
 
 
 def _start(counts: DataFrame) -> np.ndarray:

@@ -1,7 +1,6 @@
 """Decontamination, packing, language model and classifiers on small invented texts."""
 
 import random
-import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -131,5 +130,27 @@ def test_grades_and_toxicity_on_held_out_texts(spark):
     assert 0 <= scores[None] <= 1 and scores[None] == scores[1000]
 
 
-def test_checksums_cover_the_ids():
-    assert zlib.crc32(np.array([1], "<u4").tobytes()) == 0x99F8B879
+def test_real_words_are_likelier_than_nonsense(spark):
+    rng = random.Random(6)
+    words = [f"{a}{b}{i % 7}" for i, (a, b) in enumerate((a, b) for a in WORDS for b in WORDS)]
+    weights = [1 / (i + 1) for i in range(len(words))]
+    texts = [" ".join(rng.choices(words, weights, k=60)) for _ in range(450)]
+    nonsense = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(60)) for _ in range(50)]
+    frame = spark.createDataFrame(list(enumerate([*texts, *nonsense])), "id long, text string")
+    model = language_model.train(frame.where("id < 400"))
+    found = {r.id: r.score for r in language_model.score(frame.where("id >= 400"), model, ["id"]).collect()}
+    assert sum(found[i] for i in range(400, 450)) > sum(found[i] for i in range(450, 500)) + 50 * 60 * 0.5
+
+
+def test_long_white_space_has_the_tokenizers_ids(tokenizer):
+    text = "one" + " " * 1_000_000 + "two"
+    assert packing.Encoder(tokenizer)(text) == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+
+
+def test_long_texts_are_scored_in_parts(monkeypatch):
+    rng = np.random.default_rng(1)
+    model = toxicity.ToxicityModel(rng.normal(size=1 << toxicity.BUCKET_BITS), 0.5)
+    texts = [toxicity.normalised(" ".join(random.Random(n).choices(WORDS, k=n)).encode()) for n in (0, 1, 60, 3000)]
+    whole = [model.best_window(t) for t in texts]
+    monkeypatch.setattr(toxicity, "PART", 3 * toxicity.STEP)
+    assert [model.best_window(t) for t in texts] == whole

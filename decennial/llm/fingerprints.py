@@ -105,7 +105,8 @@ def with_next(docs: DataFrame, doc_id: str, text: str, derived: dict[str, Column
     low, high = span["low"] or 0, span["high"] or 0
     blocks = -(-max(span["n"], 1) // BLOCK_ROWS)
     tie = F.xxhash64(text)
-    block = F.coalesce(F.floor((F.col(doc_id) - F.lit(low)) / F.lit(high - low + 1) * blocks),
+    # In doubles: the difference of two ids may not fit into 64 bits.
+    block = F.coalesce(F.floor((F.col(doc_id).cast("double") - float(low)) / (float(high) - float(low) + 1) * blocks),
                        -1 - F.pmod(tie, F.lit(blocks)))
     rows = docs.withColumn("_block", block).withColumn("_tie", tie)
     order = [F.col(doc_id).desc_nulls_last(), F.col("_tie").desc()]

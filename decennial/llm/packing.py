@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from decennial.llm.common import stored, utf8
 
@@ -47,9 +48,10 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             self.content = file.read()
         self._encoding = None
+        self._slow = None
 
     def __getstate__(self) -> dict:
-        return {"content": self.content, "_encoding": None}
+        return {"content": self.content, "_encoding": None, "_slow": None}
 
     def __call__(self, text: str) -> list[int]:
         if self._encoding is None:
@@ -60,7 +62,11 @@ class Encoder:
                      if token not in special}
             self._encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks,
                                                special_tokens=special)
-        return self._encoding.encode(text, allowed_special="all")
+        try:
+            return self._encoding.encode(text, allowed_special="all")
+        except ValueError:      # its pattern gives up on very long white space
+            self._slow = self._slow or Tokenizer.from_str(self.content)
+            return self._slow.encode(text, add_special_tokens=False).ids
 
 
 def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, keep: list[str], text: str = "text",

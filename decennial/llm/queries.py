@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decennial.llm import (decontamination, fill_in_middle, fingerprints, language_model, packing, page_text, quality,
+from decennial.llm import (decontamination, fill_in_middle, language_model, packing, page_text, quality,
                            simhash, substring_dedup, toxicity, url_filter, warc)
 from decennial.llm.common import hash_part, new_folder
 
@@ -96,23 +96,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("warc_type").alias("record_type"), number("refers_to").alias("refers_to"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose last third is
-    the start of the next document, and their likeness."""
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = fingerprints.with_next(docs, "doc_id", "text", {"print": fingerprints.fingerprint(F.col("text"))})
-    changed = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - changed), F.substring("next_text", F.lit(1), changed))
-    prints = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "print",
-                          "next_print").withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
-    return prints.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("print")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
-
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = page_text.main_text(table(spark, folder, "pages"), ["page_id", "url"])

@@ -30,6 +30,7 @@ BUCKET_BITS = 17
 DIMENSIONS = 8
 WINDOW = 192        # bytes
 STEP = WINDOW // 2
+PART = STEP << 12   # bytes of a text that are scored at once
 # Texts in a gradient step, and the least number of steps in a training round.
 BATCH, BATCHES = 32, 150
 # Strength of the damping of rare n-grams, and of the softmax, at the start.
@@ -74,11 +75,15 @@ class ToxicityModel:
 
     def best_window(self, text: bytes) -> tuple[float, int]:
         """Logit and first byte of the most toxic window of a normalised text."""
-        values = self.weights[subword_buckets(np.frombuffer(text, np.uint8))].sum(-1)
-        steps = values.reshape(-1, STEP).sum(1)
-        windows = steps[:-1] + steps[1:]
-        best = int(windows.argmax())
-        return float(windows[best]) / WINDOW + self.bias, best * STEP
+        best, place = -np.inf, 0
+        # Part by part, overlapping by a step, so that memory doesn't grow with the text.
+        for start in range(0, len(text) - 5 - STEP, PART):
+            part = np.frombuffer(text, np.uint8)[start:start + PART + STEP + 5]
+            steps = self.weights[subword_buckets(part)].sum(-1).reshape(-1, STEP).sum(1)
+            windows = steps[:-1] + steps[1:]
+            if windows.max() > best:
+                best, place = float(windows.max()), start + int(windows.argmax()) * STEP
+        return best / WINDOW + self.bias, place
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         logits = np.array([self.best_window(normalised(t))[0] for t in texts])

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from decennial.llm.common import stored
 
 CONSTANT_PATHS = 3      # different paths that make a segment stay
+DEPTH = 32              # segments in a template; what follows in a longer path tells no sections apart
 SMOOTHING = 5.0         # labels that the share of the parent counts for
 DISTINCT = 1.96         # standard errors by which a branch must differ from its siblings
 REJECT = 0.8
@@ -52,7 +53,7 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _with_templates(urls: DataFrame) -> DataFrame:
     """Adds ``template``: the path's segments, those that name no section as ``*``."""
     paths = urls.groupBy("host", "path").agg(F.max(F.col("rule").isNotNull()).alias("labelled")).withColumn(
-        "segments", F.filter(F.split("path", "/"), lambda s: s != ""))
+        "segments", F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH))
     depths = F.explode(F.sequence(F.lit(1), F.size("segments"))).alias("depth")
     starts = stored(paths.where(F.size("segments") > 0).select("*", depths).select(
         "host", "path", "depth", F.element_at("segments", F.col("depth")).alias("segment"),

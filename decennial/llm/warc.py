@@ -10,12 +10,16 @@ Filters on ``warc_type``, ``record_id``, ``target_uri``, ``refers_to`` and
 ``payload_digest`` are checked on the headers.  Option ``payload=false`` leaves
 payloads out.  Small files share a partition.
 
+A record without length is left out, and so is what follows in an archive that
+is cut short; the log of the task names them.
+
 Tasks write hidden files that the commit makes visible, so failed or repeated
 tasks leave no records behind.
 """
 
 from __future__ import annotations
 
+import logging
 import struct
 import uuid
 import zlib
@@ -34,6 +38,7 @@ SCHEMA = ("warc_type string, record_id string, target_uri string, date string, r
           "payload_digest string, payload_bytes bigint, payload binary")
 HEADERS = {"warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
            "date": "WARC-Date", "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+LOG = logging.getLogger(__name__)
 PARTITION_BYTES = 128 << 20
 CHUNK = 1 << 16
 LEAST_REVISIT = 100         # bytes: shorter payloads are always stored
@@ -147,16 +152,24 @@ class WarcReader(DataSourceReader):
         files, _ = fs.FileSystem.from_uri(self.path)
         for path in partition.paths:
             with files.open_input_file(path) as file:
-                start, size = 0, file.size()
-                while start < size:
-                    member = _Member(file, start)
-                    member.upto(lambda plain: b"\r\n\r\n" in plain)
-                    head, _, _ = member.plain.partition(b"\r\n\r\n")
-                    fields = _fields(head)
-                    values = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
-                    if all(values[column] in wanted for column, wanted in self.wanted.items()):
-                        yield (*values.values(), *self._body(member, len(head) + 4, int(fields["content-length"])))
-                    start = member.end()
+                try:
+                    yield from self._records(file, path)
+                except (EOFError, zlib.error) as error:
+                    LOG.warning("%s is cut short or damaged, its further records are left out: %r", path, error)
+
+    def _records(self, file: pa.NativeFile, path: str) -> Iterator[tuple]:
+        start, size = 0, file.size()
+        while start < size:
+            member = _Member(file, start)
+            member.upto(lambda plain: b"\r\n\r\n" in plain)
+            head, _, _ = member.plain.partition(b"\r\n\r\n")
+            fields = _fields(head)
+            values = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
+            if not fields.get("content-length", "").isdigit():
+                LOG.warning("%s has a record without length at byte %d, which is left out", path, start)
+            elif all(values[column] in wanted for column, wanted in self.wanted.items()):
+                yield (*values.values(), *self._body(member, len(head) + 4, int(fields["content-length"])))
+            start = member.end()
 
     def _body(self, member: _Member, start: int, length: int) -> tuple[int | None, bytes | None]:
         """Payload length, and the payload if it is wanted and stored."""

@@ -104,6 +104,9 @@ def test_next_document_by_descending_id(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
     found = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, "doc_id", "text", {}).collect()}
     assert found == {i: f"t{ids[k - 1]}" for k, i in enumerate(ids)}
+    ends = docs.union(spark.createDataFrame([(-9 * 10 ** 18, "low"), (9 * 10 ** 18, "high")], docs.schema))
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(ends, "doc_id", "text", {}).collect()}
+    assert (found[9 * 10 ** 18], found[1], found[-9 * 10 ** 18]) == ("t5000", "low", "high")
     one = fingerprints.with_next(docs.limit(1), "doc_id", "text", {}).collect()
     assert [r.next_text for r in one] == ["t1"]
     assert fingerprints.with_next(docs.limit(0), "doc_id", "text", {}).count() == 0

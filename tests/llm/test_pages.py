@@ -1,5 +1,6 @@
 """URL verdicts, page text and archives on small invented pages."""
 
+import gzip
 import hashlib
 
 from decennial.llm import page_text, url_filter, warc
@@ -113,3 +114,23 @@ def test_archives_round_trip(spark, tmp_folder):
     assert {r.record_id for r in back.where("warc_type = 'revisit'").collect()} == {"<urn:page:5>", "<urn:page:7>", "<urn:page:>"}
     headers = warc.read_archives(spark, folder, payload=False)
     assert headers.where("payload is not null").isEmpty() and headers.where("record_id = '<urn:page:2>'").count() == 1
+
+
+def test_damaged_archives_give_their_whole_records(spark, tmp_folder):
+    import os
+    folder = f"{tmp_folder}/archives"
+    pages = spark.createDataFrame([(i, "u", f"page {i} " * 50) for i in range(20)], "page_id long, url string, html string")
+    warc.write_archives(warc.page_records(pages).coalesce(1), folder)
+    [name] = [n for n in os.listdir(folder) if n.endswith(".gz")]
+    with open(f"{folder}/{name}", "rb") as file:
+        whole = file.read()
+    with open(f"{folder}/cut.warc.gz", "wb") as file:
+        file.write(whole[:len(whole) // 2])
+    with open(f"{folder}/odd.warc.gz", "wb") as file:
+        file.write(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n") + whole)
+    assert 40 < warc.read_archives(spark, folder).count() < 60
+
+
+def test_urls_with_very_many_segments(spark):
+    frame = spark.createDataFrame([("http://a.b" + "/x" * 100_000,), ("http://a.b/" + "/" * 100_000,)], "url string")
+    assert [r.verdict for r in url_filter.judge(frame, {"c/": "block"}).collect()] == ["allow", "allow"]

@@ -46,6 +46,21 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert {(r.doc_id, r.item_id) for r in leaks} == {(0, 0), (1, 0), (2, 1), (3, 1), (4, 2), (5, 2)}
 
 
+def test_stock_phrases_propose_few_pairs(spark):
+    rng = random.Random(7)
+    text = lambda n: [f"{rng.choice(WORDS)}{rng.randrange(400)}" for _ in range(n)]
+    phrase = "which of the following is true".split()
+    items = [phrase + text(9) for _ in range(200)]
+    docs = [text(40) + phrase + text(40) for _ in range(1000)]
+    # An edited copy whose only unbroken run of five words is the phrase.
+    docs += [text(30) + [w if k % 4 or k < 6 else "changed" for k, w in enumerate(items[5])] + text(30), items[9]]
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert decontamination.proposed_pairs(frame, tests, ["doc_id"]).count() < 5000      # of 200,400 that share the phrase
+    leaks = decontamination.find_leaks(frame, tests, ["doc_id"]).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(1000, 5), (1001, 9)}
+
+
 def test_alignment_equals_the_plain_recurrence():
     rng = random.Random(2)
     for _ in range(30):

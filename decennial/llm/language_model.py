@@ -1,14 +1,17 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-Every word belongs to one of 256 groups by its ending, and a group to one of 16
-classes.  The probability of a word is factored:
-
-    P(class | context) * P(group | class, context) * P(word | group)
-
-The first two factors are softmaxes over 16 outcomes.  Their weights are sums
-of hashed feature rows: the groups of the last words (n-grams) and those of
-single words further back (skips).  The last factor comes from the words' counts
-in the corpus; words never seen in training share a probability per group, as
+Every word belongs to one of 16 classes and, within it, to one of 16 endings, by
+its last three bytes; a hash of the whole word then picks one of 16 groups.  The
+probability of a word is factored:
+
+    P(class | context) * P(ending | class, context)
+        * P(group | ending, context) * P(word | group)
+
+The first three factors are softmaxes over 16 outcomes.  Their weights are sums
+of hashed feature rows: the last word and the last two words (n-grams), the last
+word's ending, and the ending of the word before it (a skip).  Endings carry over
+to words that are rare.  The last factor comes from the words' counts in the
+corpus; words never seen in training share a probability per group, as
 large as the share of words there that were seen once.  How many they are is
 estimated from the words that were seen once and twice (Chao's estimator).
 
@@ -38,8 +41,9 @@ from xxhash import xxh64_intdigest
 from decennial.llm.common import Texts, stored, utf8, with_row_ids
 
 CLASSES = 16
-GROUPS = CLASSES * CLASSES
-ROWS = 1 << 16              # hashed feature rows, for both softmaxes
+LEVELS = 3                  # softmaxes: class, ending, group
+GROUPS = CLASSES ** LEVELS
+ROWS = 1 << 16              # hashed feature rows of each softmax
 BLOCK = 256                 # rows that travel together when copies are averaged
 ROUNDS = 2
 RATE = 1.0
@@ -55,8 +59,9 @@ class _Codes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        group = int.from_bytes(word[-3:]) * 0x9E3779B1 >> 16 & GROUPS - 1
-        self[word] = code = xxh64_intdigest(word) & -GROUPS | group
+        ending = int.from_bytes(word[-3:]) * 0x9E3779B1 >> 16 & CLASSES * CLASSES - 1
+        whole = xxh64_intdigest(word)
+        self[word] = code = whole & -GROUPS | ending * CLASSES | whole >> 60
         return code
 
 
@@ -79,27 +84,32 @@ def token_blocks(texts: Texts, size: int = 1 << 16) -> Iterator[tuple[np.ndarray
 
 
 def _contexts(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Hashes of the features before each token: none, 1 word, 2 words, and one word 2 and 3 back."""
-    groups = (codes % np.uint64(GROUPS)).astype(np.int64) + 1
-    back = np.zeros((4, len(codes)), np.int64)
-    for k in range(1, 4):
-        back[k, k:] = np.where(rows[k:] == rows[:-k], groups[:-k], 0)
-    bigram = back[1] * (GROUPS + 1) + back[2]
-    found = np.stack([back[0], back[1], bigram, back[2], back[3]], 1)
-    return (found * 8 + np.arange(found.shape[1])).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    """Hashes of the features before each token: none, the last word, the last two
+    words, the last word's ending, and that of the word before it."""
+    word, ending = np.zeros((3, len(codes)), np.uint64), np.zeros((3, len(codes)), np.uint64)
+    for k in (1, 2):
+        same = rows[k:] == rows[:-k]
+        word[k, k:] = np.where(same, codes[:-k], 0)
+        ending[k, k:] = np.where(same, codes[:-k] % np.uint64(GROUPS) // np.uint64(CLASSES) + np.uint64(1), 0)
+    pair = word[1] * np.uint64(0xD6E8FEB86659FD93) + word[2]
+    found = np.stack([word[0], word[1], pair, ending[1], ending[2]], 1)
+    kind = np.arange(1, found.shape[1] + 1, dtype=np.uint64)
+    found = (found + kind) * (np.uint64(0x9E3779B97F4A7C15) * (np.uint64(2) * kind + np.uint64(1)))
+    return found ^ (found >> np.uint64(31))
 
 
 def _rows_of(contexts: np.ndarray, given: np.ndarray) -> np.ndarray:
-    """Feature rows for the choice named ``given`` (0: of a class; k: of a group in class k - 1)."""
-    mixed = (contexts ^ (contexts >> np.uint64(29))) + (given.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))[:, None]
-    return ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(48)).astype(np.int64)
+    """Feature rows of a softmax, where ``given`` is what the softmaxes before it chose."""
+    mixed = contexts + (given.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))[:, None]
+    return (((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(48)).astype(np.int64)
 
 
 def _choices(codes: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For both softmaxes the feature rows and the outcomes of a block of tokens."""
+    """For each softmax the feature rows and the outcomes of a block of tokens."""
     group = (codes % np.uint64(GROUPS)).astype(np.int64)
-    yield _rows_of(contexts, np.zeros(len(group), np.int64)), group // CLASSES
-    yield _rows_of(contexts, group // CLASSES + 1), group % CLASSES
+    for level in range(LEVELS):
+        chosen = group // CLASSES ** (LEVELS - 1 - level)
+        yield _rows_of(contexts, chosen // CLASSES), chosen % CLASSES
 
 
 def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -118,8 +128,9 @@ def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.n
     contexts = _contexts(codes, rows)
     for start in range(0, len(codes), STEP):
         part = slice(start, start + STEP)
-        for features, outcome in _choices(codes[part], contexts[part]):
-            error = _chances(weights, features)
+        for level, (features, outcome) in enumerate(_choices(codes[part], contexts[part])):
+            own, seen = weights[level], met[level]
+            error = _chances(own, features)
             error[np.arange(len(outcome)), outcome] -= 1
             flat = features.ravel().astype(np.uint16)
             order = np.argsort(flat, kind="stable")
@@ -127,8 +138,8 @@ def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.n
             first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
             found, count = flat[first], np.diff(first, append=len(flat))
             slope = np.add.reduceat(error.take(order // features.shape[1], 0), first)
-            met[found] += count
-            weights[found] -= slope * (RATE / np.sqrt(met[found] * count + 1.0)).astype(np.float32)[:, None]
+            seen[found] += count
+            own[found] -= slope * (RATE / np.sqrt(seen[found] * count + 1.0)).astype(np.float32)[:, None]
 
 
 def group_scores(weights: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -137,8 +148,8 @@ def group_scores(weights: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np
     out = np.zeros(len(codes))
     for start in range(0, len(codes), STEP):
         part = slice(start, start + STEP)
-        for features, outcome in _choices(codes[part], contexts[part]):
-            out[part] += np.log10(_chances(weights, features)[np.arange(len(outcome)), outcome])
+        for own, (features, outcome) in zip(weights, _choices(codes[part], contexts[part]), strict=True):
+            out[part] += np.log10(_chances(own, features)[np.arange(len(outcome)), outcome])
     return out
 
 
@@ -164,8 +175,8 @@ def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray)
         for batch in batches:
             for codes, rows in token_blocks(utf8(batch.column(0))):
                 train_on(own, seen, codes, rows)
-        new = seen - met
-        change = ((own - weights) * new[:, None]).astype(np.float32)
+        new = (seen - met).ravel()
+        change = ((own - weights).reshape(-1, CLASSES) * new[:, None]).astype(np.float32)
         for block in np.unique(np.flatnonzero(new) // BLOCK).tolist():
             part = slice(block * BLOCK, (block + 1) * BLOCK)
             yield _block(block, new[part], change[part])
@@ -180,12 +191,13 @@ def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray)
             yield _block(block, *parts)
 
     copies = docs.select(F.col(text).cast("binary").alias("_text")).mapInArrow(train, columns)
-    total, change = np.zeros(ROWS), np.zeros((ROWS, CLASSES))
+    total, change = np.zeros(met.size), np.zeros((met.size, CLASSES))
     for row in copies.repartition("block").mapInArrow(add, columns).toLocalIterator():
         part = slice(row["block"] * BLOCK, (row["block"] + 1) * BLOCK)
         total[part] = np.frombuffer(row["met"], np.float32)
         change[part] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
-    return ((weights + change / np.maximum(total, 1)[:, None]).astype(np.float32), (met + total).astype(np.float32))
+    change /= np.maximum(total, 1)[:, None]
+    return (weights + change.reshape(weights.shape)).astype(np.float32), (met + total.reshape(met.shape)).astype(np.float32)
 
 
 def _block(block: int, met: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
@@ -219,17 +231,19 @@ def _start(counts: DataFrame) -> np.ndarray:
     uses = np.full(GROUPS, 0.5)
     for row in counts.groupBy(F.col("code").bitwiseAND(GROUPS - 1).alias("g")).agg(F.sum("uses").alias("n")).collect():
         uses[row["g"]] += row["n"]
-    table = np.log(np.vstack([uses.reshape(CLASSES, CLASSES).sum(1), uses.reshape(CLASSES, CLASSES)]))
-    always = np.repeat(_contexts(np.zeros(1, np.uint64), np.zeros(1))[:, :1], CLASSES + 1, 0)
-    weights = np.zeros((ROWS, CLASSES), np.float32)
-    weights[_rows_of(always, np.arange(CLASSES + 1))[:, 0]] = table - table.mean(1, keepdims=True)
+    weights = np.zeros((LEVELS, ROWS, CLASSES), np.float32)
+    always = _contexts(np.zeros(1, np.uint64), np.zeros(1))[:, :1]
+    for level in range(LEVELS):
+        table = np.log(uses.reshape(CLASSES ** level, CLASSES, -1).sum(2))
+        rows = _rows_of(always, np.arange(len(table)))[:, 0]
+        weights[level, rows] = table - table.mean(1, keepdims=True)
     return weights
 
 
 def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     counts = word_counts(docs, text)
     total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    weights, met = _start(counts), np.zeros(ROWS, np.float32)
+    weights, met = _start(counts), np.zeros((LEVELS, ROWS), np.float32)
     for k in range(ROUNDS):
         weights, met = _averaged(docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == k), text, weights, met)
     return LanguageModel(weights, counts, total["tokens"], total["types"])

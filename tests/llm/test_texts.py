@@ -115,13 +115,26 @@ def test_language_model_counts_and_gain(spark):
 
 def test_group_probabilities_add_up():
     rng = np.random.default_rng(0)
-    weights = rng.normal(size=(language_model.ROWS, language_model.CLASSES)).astype(np.float32)
+    weights = rng.normal(size=(language_model.LEVELS, language_model.ROWS, language_model.CLASSES)).astype(np.float32)
     groups = np.arange(language_model.GROUPS, dtype=np.uint64)
     context = np.array([3, 9], np.uint64)
     scores = [language_model.group_scores(weights, np.append(context, g), np.zeros(3, int))[-1] for g in groups]
     assert abs(np.sum(10.0 ** np.array(scores)) - 1) < 1e-4
 
 
+def test_the_word_before_tells_the_next_one(spark):
+    rng = random.Random(8)
+    # Made-up words with one ending, each always followed by its own partner: only whole words tell.
+    pairs = [(f"{i:03d}first", f"{i * 7 % 500:03d}later") for i in range(40)]
+    ordered = [" ".join(w for pair in rng.choices(pairs, k=40) for w in pair) for _ in range(1000)]
+    mixed = [" ".join(f"{rng.choice(pairs)[0]} {rng.choice(pairs)[1]}" for _ in range(40)) for _ in range(100)]
+    frame = spark.createDataFrame(list(enumerate([*ordered, *mixed])), "id long, text string").coalesce(1)
+    model = language_model.train(frame.where("id < 900"))
+    found = {r.id: r for r in language_model.score(frame.where("id >= 900"), model, ["id"]).collect()}
+    gain = sum(found[i].score for i in range(900, 1000)) - sum(found[i].score for i in range(1000, 1100))
+    assert gain / (100 * 40) > 0.5
+
+
 def test_grades_and_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)
     rows = []

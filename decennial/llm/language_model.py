@@ -28,7 +28,7 @@ follows.  Null and empty texts consist of that token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,6 +126,7 @@ def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.n
     """Gradient steps on a block; ``met`` counts how often each feature row occurred.
     A row's rate falls with the root of its count."""
     contexts = _contexts(codes, rows)
+    errors = np.empty((STEP * contexts.shape[1], CLASSES), np.float32)     # used again in every step
     for start in range(0, len(codes), STEP):
         part = slice(start, start + STEP)
         for level, (features, outcome) in enumerate(_choices(codes[part], contexts[part])):
@@ -137,7 +138,8 @@ def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.n
             flat = flat[order]
             first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
             found, count = flat[first], np.diff(first, append=len(flat))
-            slope = np.add.reduceat(error.take(order // features.shape[1], 0), first)
+            sorted_errors = np.take(error, order // features.shape[1], 0, out=errors[:len(order)], mode="clip")
+            slope = np.add.reduceat(sorted_errors, first)
             seen[found] += count
             own[found] -= slope * (RATE / np.sqrt(seen[found] * count + 1.0)).astype(np.float32)[:, None]
 
@@ -168,42 +170,46 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights after one pass over ``docs``."""
-    columns = "block int, met binary, weights binary"
+    columns = "block int, met binary, change binary"
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = weights.copy(), met.copy()
         for batch in batches:
             for codes, rows in token_blocks(utf8(batch.column(0))):
                 train_on(own, seen, codes, rows)
-        new = (seen - met).ravel()
-        change = ((own - weights).reshape(-1, CLASSES) * new[:, None]).astype(np.float32)
+        new, change = (seen - met).ravel(), (own - weights).reshape(-1, CLASSES)
         for block in np.unique(np.flatnonzero(new) // BLOCK).tolist():
             part = slice(block * BLOCK, (block + 1) * BLOCK)
             yield _block(block, new[part], change[part])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list[np.ndarray]] = {}
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for block, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                arrays = [np.frombuffer(p, np.float32).astype(np.float64) for p in parts]
-                sums[block] = [a + b for a, b in zip(sums[block], arrays)] if block in sums else arrays
-        for block, parts in sums.items():
-            yield _block(block, *parts)
+            for block, count, change in _blocks(batch.to_pylist()):
+                total, weighted = sums.get(block, (0.0, 0.0))
+                sums[block] = total + count, weighted + change * count[:, None]
+        for block, (total, weighted) in sums.items():
+            yield _block(block, total, weighted / np.maximum(total, 1)[:, None])
 
     copies = docs.select(F.col(text).cast("binary").alias("_text")).mapInArrow(train, columns)
     total, change = np.zeros(met.size), np.zeros((met.size, CLASSES))
-    for row in copies.repartition("block").mapInArrow(add, columns).toLocalIterator():
-        part = slice(row["block"] * BLOCK, (row["block"] + 1) * BLOCK)
-        total[part] = np.frombuffer(row["met"], np.float32)
-        change[part] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
-    change /= np.maximum(total, 1)[:, None]
+    for block, *parts in _blocks(copies.repartition("block").mapInArrow(average, columns).toLocalIterator()):
+        part = slice(block * BLOCK, (block + 1) * BLOCK)
+        total[part], change[part] = parts
     return (weights + change.reshape(weights.shape)).astype(np.float32), (met + total.reshape(met.shape)).astype(np.float32)
 
 
-def _block(block: int, met: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int32()), *[pa.array([a.astype(np.float32).tobytes()], pa.binary()) for a in (met, weights)]],
-        names=["block", "met", "weights"])
+def _block(block: int, met: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """Changes travel in half precision: every task sends its whole copy."""
+    parts = met.astype(np.float32), np.clip(change, -6e4, 6e4).astype(np.float16)
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *[pa.array([a.tobytes()], pa.binary()) for a in parts]],
+                                      names=["block", "met", "change"])
+
+
+def _blocks(rows: Iterable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row in rows:
+        yield (row["block"], np.frombuffer(row["met"], np.float32).astype(np.float64),
+               np.frombuffer(row["change"], np.float16).astype(np.float64).reshape(-1, CLASSES))
 
 
 @dataclass

@@ -124,22 +124,22 @@ def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> None:
     """Gradient steps on a block; ``met`` counts how often each feature row occurred.
-    A row's rate falls with the root of its count."""
+    A row's rate falls with the root of its count.  The rows without context keep the
+    corpus shares that they start with."""
     contexts = _contexts(codes, rows)
-    errors = np.empty((STEP * contexts.shape[1], CLASSES), np.float32)     # used again in every step
     for start in range(0, len(codes), STEP):
         part = slice(start, start + STEP)
         for level, (features, outcome) in enumerate(_choices(codes[part], contexts[part])):
             own, seen = weights[level], met[level]
             error = _chances(own, features)
             error[np.arange(len(outcome)), outcome] -= 1
-            flat = features.ravel().astype(np.uint16)
+            trained = features[:, 1:]
+            flat = trained.ravel().astype(np.uint16)
             order = np.argsort(flat, kind="stable")
             flat = flat[order]
             first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
             found, count = flat[first], np.diff(first, append=len(flat))
-            sorted_errors = np.take(error, order // features.shape[1], 0, out=errors[:len(order)], mode="clip")
-            slope = np.add.reduceat(sorted_errors, first)
+            slope = np.add.reduceat(error.take(order // trained.shape[1], 0), first)
             seen[found] += count
             own[found] -= slope * (RATE / np.sqrt(seen[found] * count + 1.0)).astype(np.float32)[:, None]
 

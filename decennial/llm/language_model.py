@@ -10,14 +10,16 @@ probability of a word is factored:
 The first three factors are softmaxes over 16 outcomes.  Their weights are sums
 of hashed feature rows: the last word and the last two words (n-grams), the last
 word's ending, and the ending of the word before it (a skip).  Endings carry over
-to words that are rare.  The last factor comes from the words' counts in the
+to words that are rare.  Groups are hashes, so only the last word and its ending
+help to tell them apart.  The last factor comes from the words' counts in the
 corpus; words never seen in training share a probability per group, as
 large as the share of words there that were seen once.  How many they are is
 estimated from the words that were seen once and twice (Chao's estimator).
 
 Training runs over the whole corpus in ``ROUNDS`` passes, each over other
 documents.  Every task makes gradient steps on its own copy of the weights; the
-copies are then averaged, each row by how often the tasks met it.  Scoring runs
+copies are then averaged, each row by how often the tasks met it.  Small partitions
+share a task, so that the copies grow in number with the corpus alone.  Scoring runs
 over blocks of tokens in numpy.  The counts of the ``FREQUENT`` most frequent
 words go along to the tasks; all other words are joined with the table of
 counts, so the vocabulary may grow with the corpus.
@@ -45,8 +47,10 @@ LEVELS = 3                  # softmaxes: class, ending, group
 GROUPS = CLASSES ** LEVELS
 ROWS = 1 << 16              # hashed feature rows of each softmax
 BLOCK = 256                 # rows that travel together when copies are averaged
+FEATURES = [0, 1, 2, 3, 4], [0, 1, 2, 3, 4], [0, 1, 3]      # columns of the contexts that each softmax uses
 ROUNDS = 2
-RATE = 1.0
+RATE = 0.5
+COPY_TOKENS = 1 << 20       # tokens that a copy of the weights learns from, at least
 STEP = 8192                 # tokens in a gradient step or a scoring block
 FREQUENT = 1 << 18
 CACHED_WORDS = 300_000
@@ -109,7 +113,7 @@ def _choices(codes: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarr
     group = (codes % np.uint64(GROUPS)).astype(np.int64)
     for level in range(LEVELS):
         chosen = group // CLASSES ** (LEVELS - 1 - level)
-        yield _rows_of(contexts, chosen // CLASSES), chosen % CLASSES
+        yield _rows_of(contexts[:, FEATURES[level]], chosen // CLASSES), chosen % CLASSES
 
 
 def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -133,15 +137,16 @@ def train_on(weights: np.ndarray, met: np.ndarray, codes: np.ndarray, rows: np.n
             own, seen = weights[level], met[level]
             error = _chances(own, features)
             error[np.arange(len(outcome)), outcome] -= 1
-            trained = features[:, 1:]
-            flat = trained.ravel().astype(np.uint16)
+            trained = features.shape[1] - 1
+            flat = features[:, 1:].astype(np.uint16).ravel()
             order = np.argsort(flat, kind="stable")
-            flat = flat[order]
+            flat = flat.take(order)
             first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-            found, count = flat[first], np.diff(first, append=len(flat))
-            slope = np.add.reduceat(error.take(order // trained.shape[1], 0), first)
-            seen[found] += count
-            own[found] -= slope * (RATE / np.sqrt(seen[found] * count + 1.0)).astype(np.float32)[:, None]
+            found, count = flat.take(first).astype(np.int64), np.diff(first, append=len(flat))
+            slope = np.add.reduceat(np.ascontiguousarray(error.T).take(order // trained, 1), first, 1)
+            seen[found] = times = seen.take(found) + count
+            slope *= (RATE / np.sqrt(times * count + 1.0)).astype(np.float32)
+            own[found] = own.take(found, 0) - slope.T
 
 
 def group_scores(weights: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -168,8 +173,9 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return stored(rows.groupBy("code").agg(F.sum("uses").alias("uses")), "word-counts")
 
 
-def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights after one pass over ``docs``."""
+def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray,
+              copies: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights after one pass over ``docs``, in at most ``copies`` tasks."""
     columns = "block int, met binary, change binary"
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +197,9 @@ def _averaged(docs: DataFrame, text: str, weights: np.ndarray, met: np.ndarray)
         for block, (total, weighted) in sums.items():
             yield _block(block, total, weighted / np.maximum(total, 1)[:, None])
 
-    copies = docs.select(F.col(text).cast("binary").alias("_text")).mapInArrow(train, columns)
+    changes = docs.select(F.col(text).cast("binary").alias("_text")).coalesce(copies).mapInArrow(train, columns)
     total, change = np.zeros(met.size), np.zeros((met.size, CLASSES))
-    for block, *parts in _blocks(copies.repartition("block").mapInArrow(average, columns).toLocalIterator()):
+    for block, *parts in _blocks(changes.repartition("block").mapInArrow(average, columns).toLocalIterator()):
         part = slice(block * BLOCK, (block + 1) * BLOCK)
         total[part], change[part] = parts
     return (weights + change.reshape(weights.shape)).astype(np.float32), (met + total.reshape(met.shape)).astype(np.float32)
@@ -250,8 +256,9 @@ def train(docs: DataFrame, text: str = "text") -> LanguageModel:
     counts = word_counts(docs, text)
     total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     weights, met = _start(counts), np.zeros((LEVELS, ROWS), np.float32)
+    copies = 1 + total["tokens"] // (ROUNDS * COPY_TOKENS)
     for k in range(ROUNDS):
-        weights, met = _averaged(docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == k), text, weights, met)
+        weights, met = _averaged(docs.where(F.pmod(F.xxhash64(text), F.lit(ROUNDS)) == k), text, weights, met, copies)
     return LanguageModel(weights, counts, total["tokens"], total["types"])
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decennial import layouts as L
-from decennial.plans import (analyses, areas, boundaries, districts, extracts, loads, quality, results, segments,
-                             summaries, web)
+from decennial.plans import (analyses, areas, boundaries, districts, extracts, loads, projections, quality, results,
+                             segments, summaries, web)
 from decennial.session import materialize, work_root
 from decennial.sinks.writers import publish, quarantine
 from decennial.sources import archives, lines
@@ -129,6 +129,12 @@ def tract_projection_2030(spark: SparkSession, root: str) -> DataFrame:
     return areas.tract_projection_2030(_area_panel(spark, root, [L.TRACT_LEVEL]))
 
 
+def consistent_projection_2030(spark: SparkSession, root: str) -> DataFrame:
+    """2030 populations of states, counties and tracts that add up at every level."""
+    return projections.consistent_projection(areas.area_population_panel(
+        Deliveries(spark, root), levels=[L.STATE_LEVEL, L.COUNTY_LEVEL, L.TRACT_LEVEL], extra=["state_code", "county"]))
+
+
 def tract_growth_top10_per_state(spark: SparkSession, root: str) -> DataFrame:
     """The ten fastest-growing tracts (2000-2020) of each jurisdiction."""
     return areas.tract_growth_top10_per_state(_area_panel(spark, root, [L.TRACT_LEVEL]))

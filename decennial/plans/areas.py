@@ -326,6 +326,30 @@ def tract_population_density(area_panel: DataFrame) -> DataFrame:
                          safe_share(F.col("total_population"), land_km2).alias("density"))
 
 
+def tract_growth_by_density_band(area_panel: DataFrame, limits: Sequence[float] = (50, 300, 1500),
+                                 first: int = 2000, last: int = 2020) -> DataFrame:
+    """Growth of each jurisdiction's tracts by how densely they were settled at first.
+
+    A tract's band is 1 below the first of ``limits`` (people per square kilometre of
+    land), and one more from each limit on; null without land.  ``growth_share`` is the
+    band's part of the growth of all the jurisdiction's tracts.
+    """
+    before, after = f"population_{first}", f"population_{last}"
+    of_year = lambda name, year: F.max(F.when(F.col("year") == year, F.col(name)))
+    tracts = area_panel.where((F.col("summary_level") == L.TRACT_LEVEL) & F.col("year").isin(first, last)).groupBy("area_code").agg(
+        of_year("state", last).alias("state"), of_year("land_area", first).alias("land"),
+        of_year("total_population", first).alias(before), of_year("total_population", last).alias(after))
+    density = safe_share(F.col(before) * 1_000_000, F.col("land"))
+    band = sum((F.when(density >= limit, 1).otherwise(0) for limit in limits), F.lit(1))
+    bands = tracts.where(F.col(before).isNotNull() & F.col(after).isNotNull()).groupBy(
+        "state", F.when(density.isNotNull(), band).cast("int").alias("density_band")).agg(
+        F.count("*").alias("tracts"), F.sum(before).alias(before), F.sum(after).alias(after)).withColumn(
+        "growth", F.col(after) - F.col(before))
+    return bands.select("state", "density_band", "tracts", before, after, "growth",
+                        pct_growth(F.col(before), F.col(after), None).alias("pct_growth"),
+                        safe_share(F.col("growth"), F.sum("growth").over(Window.partitionBy("state"))).alias("growth_share"))
+
+
 # Groups whose spread over a county is compared with that of white residents, and their cells.
 SEGREGATION_CELLS = {"white": "P0020005", "african_american": "P0020006", "asian": "P0020008", "hispanic": "P0020002"}
 

@@ -135,6 +135,11 @@ def consistent_projection_2030(spark: SparkSession, root: str) -> DataFrame:
         Deliveries(spark, root), levels=[L.STATE_LEVEL, L.COUNTY_LEVEL, L.TRACT_LEVEL], extra=["state_code", "county"]))
 
 
+def tract_growth_by_density_band(spark: SparkSession, root: str) -> DataFrame:
+    """Tract growth (2000-2020) of each jurisdiction by population density in 2000."""
+    return areas.tract_growth_by_density_band(_area_panel(spark, root, [L.TRACT_LEVEL]))
+
+
 def tract_growth_top10_per_state(spark: SparkSession, root: str) -> DataFrame:
     """The ten fastest-growing tracts (2000-2020) of each jurisdiction."""
     return areas.tract_growth_top10_per_state(_area_panel(spark, root, [L.TRACT_LEVEL]))

@@ -65,9 +65,11 @@ def area_table(facts: DataFrame) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
-            .option("maxFilesPerTrigger", 64).parquet(folder))
+    # The pattern stands in the path, so it finds single files as well as tables
+    # stored as folders of part files.
+    path = f"{folder}/{name_glob}"
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", 64).parquet(path))
 
 
 def run_area_counts_stream(spark: SparkSession, folder: str, table_path: str,
@@ -75,7 +77,8 @@ def run_area_counts_stream(spark: SparkSession, folder: str, table_path: str,
                            count_glob: str = "count_lines*.parquet") -> DataFrame:
     """Process all line files available now in ``folder``; return the area table.
 
-    New files matching the globs are picked up by the next run.
+    The globs match files or folders of part files; new files are picked up by
+    the next run.
     """
     geo = _file_stream(spark, folder, geo_glob)
     counts = _file_stream(spark, folder, count_glob)

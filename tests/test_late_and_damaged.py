@@ -5,6 +5,8 @@ import datetime as dt
 import zipfile
 import io
 
+from pyspark.sql import functions as F
+
 from decennial.plans import loads
 from decennial.sources import archives, lines
 from decennial.sources.tables import Deliveries
@@ -49,6 +51,20 @@ def test_good_members_of_a_damaged_archive(spark):
     assert errors == {1: "corrupt member bad.txt", 3: "BadZipFile"}
 
 
+def test_archives_of_one_file_are_dealt_over_tasks(spark):
+    rows = [(i, f"{i}.zip", T0, zip_bytes({"a.txt": f"{i}\r\n"})) for i in range(40)]
+    frame = spark.createDataFrame(rows, "archive_id long, path string, fetched_at timestamp, content binary").coalesce(1)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")    # so small an input would be joined into one task again
+    try:
+        found = archives.expand_archives(frame).select("archive_id", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.archive_id, r.line) for r in found) == [(i, str(i)) for i in range(40)]
+    assert len({r.task for r in found}) > 1
+
+
 def test_exactly_one_carriage_return_is_cut(spark, tmp_folder):
     path, _, year, segment, when, line = COUNTS[0]
     endings = ["", "\r", "\r\r"]

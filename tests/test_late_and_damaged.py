@@ -74,3 +74,15 @@ def test_exactly_one_carriage_return_is_cut(spark, tmp_folder):
     d = Deliveries(spark, f"{tmp_folder}/cr")
     assert sorted(r.line_no for r in lines.kept_count_text(d, 2010, 1).collect()) == [0, 1]
     assert sorted(r.line_no for r in lines.geography_lines(d, (2010,)).collect()) == [0, 1]
+
+
+def test_lines_are_cut_and_split_no_further_than_needed(spark, tmp_folder, capsys):
+    write_tables(spark, f"{tmp_folder}/cut", geo=GEO, counts=COUNTS)
+    d = Deliveries(spark, f"{tmp_folder}/cut")
+    cells = lines.parse_counts(lines.kept_count_text(d, 2010, 1), 2010, 1, {"total": "P0010001"})
+    assert [(r.state, r.logrecno, r.total) for r in cells.collect()] == [("AB", "0000001", 100)]
+    cells.explain()
+    assert ", -1)" not in capsys.readouterr().out
+    for table in (cells, lines.geography_lines(d)):
+        table.explain()
+        assert "regexp_replace" not in capsys.readouterr().out

@@ -2,9 +2,11 @@
 
 Every earlier block counts for the tract of the nearest later block of its state.
 The nearest one is found on a grid over the globe in three dimensions, where
-neither the poles nor the 180th meridian need care: a block looks at its own cell
-and those around it.  A block found within one cell width is the nearest, as
-all others are farther away; the rest search again in cells four times as wide.
+neither the poles nor the 180th meridian need care: a block looks at the two cells
+closest to it on every axis.  The nearest block found within half a cell width is
+the nearest of all, as those in other cells are farther away; the rest search again
+in cells four times as wide.  The first cells are narrower than a city block, so
+however dense an area is, a block is compared with a few others only.
 """
 
 from __future__ import annotations
@@ -14,18 +16,29 @@ from pyspark.sql import functions as F
 
 from decennial.session import materialize
 
-FIRST_CELL = 2e-4           # in earth radii, about 1.3 km
+FIRST_CELL = 1.25e-5        # in earth radii, about 80 m
 WIDEN = 4
 
 
-def _cells(width: float) -> list:
+def _cells(width: float, shift: float = 0.0) -> list:
+    """The cell on each axis of the point moved by ``shift`` cells."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     sides = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(side / width).alias(name) for side, name in zip(sides, "xyz", strict=True)]
+    return [F.floor(side / width + shift).alias(name) for side, name in zip(sides, "xyz", strict=True)]
 
 
-def _around(name: str):
-    return F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)).alias(name)
+def within_reach(points: DataFrame, targets: DataFrame, width: float) -> DataFrame:
+    """Pairs of a point and a target of its state in the eight cells closest to the point.
+
+    They hold all targets within half a cell ``width``.
+    """
+    near = points.select("state", "latitude", "longitude", *_cells(width, -0.5))
+    for side in "xyz":
+        near = near.select(*[c for c in near.columns if c != side],
+                           F.explode(F.array(F.col(side), F.col(side) + 1)).alias(side))
+    there = targets.select("state", "area_code", "tract_code", F.col("latitude").alias("to_latitude"),
+                           F.col("longitude").alias("to_longitude"), *_cells(width))
+    return near.join(there, ["state", *"xyz"])
 
 
 def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -46,17 +59,13 @@ def nearest(points: DataFrame, targets: DataFrame) -> DataFrame:
         left = materialize(left)
         if left.isEmpty():
             break
-        near = left.select(*point, *_cells(width))
-        for side in "xyz":
-            near = near.select(*[c for c in near.columns if c != side], _around(side))
-        there = targets.select("state", "area_code", "tract_code", F.col("latitude").alias("to_latitude"),
-                               F.col("longitude").alias("to_longitude"), *_cells(width))
-        best = materialize(near.join(there, ["state", *"xyz"]).groupBy(*point).agg(
-            F.min(F.struct(apart.alias("apart"), "area_code", "tract_code")).alias("best"))
-            .where((4 * F.col("best.apart") <= (width * (1 - 1e-9)) ** 2) | F.lit(width > 2)))
+        last = width > 4        # twice as wide as the globe: all targets are compared
+        best = materialize(within_reach(left, targets, width).withColumn("apart", apart)
+                           .where((4 * F.col("apart") <= (width / 2 * (1 - 1e-9)) ** 2) | F.lit(last))
+                           .groupBy(*point).agg(F.min(F.struct("apart", "area_code", "tract_code")).alias("best")))
         found.append(best.select(*point, "best.area_code", "best.tract_code"))
         left = left.join(best, point, "left_anti")
-        if width > 2:           # wider than the globe: all targets were compared
+        if last:
             break
         width *= WIDEN
     nearest_ones = found[0] if found else points.select(*point, F.lit("").alias("area_code"), F.lit("").alias("tract_code")).limit(0)

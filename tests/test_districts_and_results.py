@@ -130,6 +130,17 @@ def haversine(a, b):
     return math.sin((lat - lat2) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon - lon2) / 2) ** 2
 
 
+def test_dense_blocks_are_compared_with_few_others(spark):
+    # 2,500 blocks about 110 m apart: each has a dozen others at most in reach of the first cells.
+    blocks = spark.range(2500).select(
+        F.lit("AA").alias("state"), (F.col("id") % 50 / 1000 + 40).alias("latitude"),
+        (F.floor(F.col("id") / 50) / 750 - 75).alias("longitude"),
+        F.col("id").cast("string").alias("area_code"), F.lit("1").alias("tract_code"))
+    assert 2500 <= boundaries.within_reach(blocks, blocks, boundaries.FIRST_CELL).count() <= 12 * 2500
+    assert all(r.area_code == str(round((r.latitude - 40) * 1000) + 50 * round((r.longitude + 75) * 750))
+               for r in boundaries.nearest(blocks, blocks).collect())
+
+
 def test_nearest_blocks_cross_the_180th_meridian_and_the_pole(spark):
     import random
     rng = random.Random(8)

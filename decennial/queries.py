@@ -444,7 +444,8 @@ def seat_apportionment(spark: SparkSession, root: str, seats: int = districts.SE
 
 
 def _seats_2020(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(seat_apportionment(spark, root).where("year = 2020"))
+    # A year's seats follow from that year's populations alone.
+    return materialize(districts.seat_apportionment(summaries.state_summary(Deliveries(spark, root), 2020)))
 
 
 def district_plan_2020(spark: SparkSession, root: str) -> DataFrame:

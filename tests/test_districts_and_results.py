@@ -11,6 +11,7 @@ from decennial import layouts as L
 from decennial import queries as Q
 from decennial.plans import boundaries, districts, results
 from tests import plain
+from tests.builders import T0, delimited_geo, segment_line, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +142,14 @@ def test_dense_blocks_are_compared_with_few_others(spark):
                for r in boundaries.nearest(blocks, blocks).collect())
 
 
+def test_seats_of_a_plan_need_no_other_census(spark, tmp_folder):
+    geo = [("g.pl", 1, 2020, T0, delimited_geo("AA", "040", "0000001"))]
+    counts = [("c.pl", 1, 2020, 1, T0, segment_line(2020, 1, "AA", "0000001", total=5))]
+    write_tables(spark, tmp_folder, geo=geo, counts=counts)
+    spark.createDataFrame([(1,)], "unrelated int").write.mode("overwrite").parquet(f"{tmp_folder}/archives.parquet")
+    assert [(r.state, r.seats) for r in Q._seats_2020(spark, tmp_folder).collect()] == [("AA", 435)]
+
+
 def test_nearest_blocks_cross_the_180th_meridian_and_the_pole(spark):
     import random
     rng = random.Random(8)

@@ -73,15 +73,17 @@ def segment_counts_long(d: Deliveries, layout_fields: DataFrame,
             names = F.array(*[F.lit(v).cast("string") for v in layout_names(layout_fields, year, segment)])
             kept = lines.kept_count_text(d, year, segment).select("year", "segment", "text")
             kept = kept.dropDuplicates(["year", "segment", "text"])
-            fields = F.split("text", sep, -1)
-            # Key fields and the cell array are computed before the explode, so
-            # each line is split once, not once per cell.
-            split = kept.select(
+            # The fields are a column of their own, so each line is split once,
+            # not once per column or cell.  Every kept line has cells; the outer
+            # explode spares a test for empty arrays, which would split each
+            # line again before the shuffle.
+            fields = F.col("_fields")
+            split = kept.withColumn("_fields", F.split("text", sep, -1)).select(
                 "year", "segment", F.trim(F.get(fields, 1)).alias("state"),
                 F.trim(F.get(fields, 4)).alias("logrecno"),
                 F.slice(fields, first + 1, n - first).alias("_cells"))
             cells = split.select("year", "segment", "state", "logrecno",
-                                 F.posexplode("_cells").alias("_i", "_v"))
+                                 F.posexplode_outer("_cells").alias("_i", "_v"))
             parts.append(cells.select(
                 F.col("year").alias("census_year"), "state", "logrecno", "segment",
                 F.get(names, F.col("_i") + first).alias("field_name"),

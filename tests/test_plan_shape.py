@@ -69,3 +69,8 @@ def test_plans_behind_written_results(spark, data_dir):
         "count_invariant_violations": quality.count_invariant_violations(d),
     }.items():
         _check(_plan(df), name)
+
+
+def test_long_cells_split_each_line_once(spark, data_dir):
+    plan = _plan(Q.segment_counts_long(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("split(") == 5  # one for each year and segment

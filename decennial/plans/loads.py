@@ -3,6 +3,8 @@ merged summary table, CSV export and publishing of the analyses."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,57 +43,66 @@ def layout(layout_fields: DataFrame, year: int, record_type: str) -> list[tuple]
     return [tuple(r) for r in rows]
 
 
-def full_width_geo_rows(d: Deliveries, fields: list[tuple], year: int = 2010) -> DataFrame:
-    """Every non-empty line of each file's earliest copy, one text column per field."""
-    geo = d.geo_lines.where(F.col("census_year") == year)
-    copies = first_copies(geo)
-    text = cut_one_cr(latin1("line"))
-    rows = geo.join(copies, ["source_path", "loaded_at"], "left_semi").select(
-        jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
-        "line_no", "loaded_at", F.substring(text, 1, L.GEO_LINE_LENGTH).alias("_t"))
-    rows = rows.where(F.length("_t") > 0)
+def _first_copy_lines(delivered: DataFrame, text: F.Column) -> DataFrame:
+    """Every non-empty line of each file's earliest copy, its text in ``_t``."""
+    rows = delivered.join(first_copies(delivered), ["source_path", "loaded_at"], "left_semi").select(
+        F.coalesce(jurisdiction_from_path(F.col("source_path")), F.lit("")).alias("jurisdiction"), "source_path",
+        "line_no", "loaded_at", text.alias("_t"))
+    return rows.where(F.length("_t") > 0)
+
+
+def full_width_geo_rows(d: Deliveries, year: int = 2010) -> DataFrame:
+    """Every non-empty geography line of each file's earliest copy (see :func:`geo_fields`)."""
+    return _first_copy_lines(d.geo_lines.where(F.col("census_year") == year),
+                             F.substring(cut_one_cr(latin1("line")), 1, L.GEO_LINE_LENGTH))
+
+
+def geo_fields(rows: DataFrame, fields: list[tuple]) -> DataFrame:
+    """Geography lines with one text column per field."""
     return rows.select("jurisdiction", "source_path", "line_no", "loaded_at",
                        *[F.substring("_t", start, width).alias(name)
                          for _, name, start, width in fields])
 
 
-def full_width_segment_rows(d: Deliveries, fields: list[tuple], segment: int,
-                            year: int = 2010) -> DataFrame:
-    """Every non-empty line of each file's earliest copy split on every comma."""
-    seg = d.count_lines.where((F.col("census_year") == year) & (F.col("segment") == segment))
-    copies = first_copies(seg)
-    text = cut_one_cr("line")
-    rows = seg.join(copies, ["source_path", "loaded_at"], "left_semi").select(
-        jurisdiction_from_path(F.col("source_path")).alias("jurisdiction"), "source_path",
-        "line_no", "loaded_at", text.alias("_t")).where(F.length("_t") > 0)
+def full_width_segment_rows(d: Deliveries, segment: int, year: int = 2010) -> DataFrame:
+    """Every non-empty count line of each file's earliest copy (see :func:`segment_fields`)."""
+    return _first_copy_lines(d.count_lines.where((F.col("census_year") == year) & (F.col("segment") == segment)),
+                             cut_one_cr("line"))
+
+
+def segment_fields(rows: DataFrame, fields: list[tuple], year: int = 2010) -> DataFrame:
+    """Count lines split on every separator, one text column per field."""
     sep = "\\" + L.segment_separator(year) if year == L.DELIMITED_YEAR else ","
-    rows = rows.withColumn("_f", F.split("_t", sep, -1))
+    cells = F.split("_t", sep, -1)
     return rows.select("jurisdiction", "source_path", "line_no", "loaded_at",
-                       *[F.get(F.col("_f"), position - 1).alias(name)
+                       *[F.get(cells, position - 1).alias(name)
                          for position, name, _, _ in fields])
 
 
-def convert_full_width(store_path: str, rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Load converted rows of ``files`` (path and load time) into a
-    per-jurisdiction store, skipping converted files.
+def convert_full_width(store_path: str, rows: DataFrame, files: DataFrame,
+                       widen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Load the lines of ``files`` (path and load time), converted by ``widen``,
+    into a per-jurisdiction store, skipping converted files.
 
     The store is partitioned by the jurisdiction's two letters, in a column
     named ``jurisdiction`` because the geography layout has its own ``STATE``
     field and column names are case-insensitive.
     """
     store = FileStore(rows.sparkSession, store_path)
-    store.load(rows, files, partition_by=["jurisdiction"])
+    store.load(rows, files, partition_by=["jurisdiction"], widen=widen)
     return store.table()
 
 
 def segment_long(wide: DataFrame, fields: list[tuple]) -> DataFrame:
     """Wide converted segment rows as one row per (line, layout position)."""
-    cells = F.array(*[F.struct(F.lit(position).alias("position"), F.lit(name).alias("field_name"),
-                               F.col(f"`{name}`").alias("value"))
-                      for position, name, _, _ in fields])
-    return wide.select(F.col("jurisdiction").alias("state"), "source_path", "line_no",
-                       F.inline(cells)).select(
-        "state", "source_path", "line_no", F.col("position").cast("int"), "field_name", "value")
+    positions = F.array(*[F.lit(position) for position, *_ in fields])
+    names = F.array(*[F.lit(name) for _, name, *_ in fields])
+    # The cells are gathered first, so that each row made of them carries a few columns only.
+    cells = wide.select(F.col("jurisdiction").alias("state"), "source_path", "line_no",
+                        F.array(*[F.col(f"`{name}`") for _, name, *_ in fields]).alias("_cells"))
+    return cells.select("state", "source_path", "line_no", F.posexplode_outer("_cells").alias("_i", "value")).select(
+        "state", "source_path", "line_no", F.get(positions, "_i").cast("int").alias("position"),
+        F.get(names, "_i").alias("field_name"), "value")
 
 
 # ------------------------------------------------------------ line store

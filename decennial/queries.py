@@ -352,9 +352,10 @@ def full_width_geo_2010(spark: SparkSession, root: str) -> DataFrame:
     """2010 geography lines as per-jurisdiction tables of text fields, resumably."""
     d = Deliveries(spark, root)
     fields = loads.layout(d.layout_fields, 2010, "geo")
-    rows = loads.full_width_geo_rows(d, fields)
+    rows = loads.full_width_geo_rows(d)
     files = loads.first_copies(d.geo_lines.where(F.col("census_year") == 2010))
-    table = loads.convert_full_width(_store(spark, "full_width_geo_2010", root), rows, files)
+    table = loads.convert_full_width(_store(spark, "full_width_geo_2010", root), rows, files,
+                                     lambda found: loads.geo_fields(found, fields))
     return table.select("jurisdiction", "source_path", "line_no",
                         *[F.col(f"`{f[1]}`") for f in fields])
 
@@ -362,9 +363,10 @@ def full_width_geo_2010(spark: SparkSession, root: str) -> DataFrame:
 def _full_width_segment(spark: SparkSession, root: str, segment: int) -> DataFrame:
     d = Deliveries(spark, root)
     fields = loads.layout(d.layout_fields, 2010, f"segment{segment}")
-    rows = loads.full_width_segment_rows(d, fields, segment)
+    rows = loads.full_width_segment_rows(d, segment)
     files = loads.first_copies(d.count_lines.where((F.col("census_year") == 2010) & (F.col("segment") == segment)))
-    table = loads.convert_full_width(_store(spark, f"full_width_segment{segment}_2010", root), rows, files)
+    table = loads.convert_full_width(_store(spark, f"full_width_segment{segment}_2010", root), rows, files,
+                                     lambda found: loads.segment_fields(found, fields))
     return loads.segment_long(table, fields)
 
 

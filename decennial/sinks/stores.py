@@ -15,7 +15,7 @@ a restarted job continues after the last merged load.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +56,17 @@ class FileStore:
         """(file key, loaded_at, batch) of every committed file, or None."""
         return _read_parquet_or_none(self.spark, self._log_path)
 
-    def load(self, rows: DataFrame, files: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def load(self, rows: DataFrame, files: DataFrame, partition_by: Sequence[str] = (),
+             widen: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Append ``rows`` of the files in ``files`` that are not loaded yet.
 
         ``files`` has the file key and ``loaded_at`` of the copy to take;
-        ``rows`` carries the same two columns.  Returns the number of newly
-        committed files.
+        ``rows`` carries the same two columns.  ``widen`` makes the stored rows
+        of the chosen ones; they are sorted by partition before, while they
+        are narrow.  Returns the number of newly committed files.
         """
         key = self.file_key
-        self.schema = rows.schema
+        self.schema = (widen(rows) if widen else rows).schema
         done = self.loaded_files()
         new_files = files.select(key, "loaded_at")
         if done is not None:
@@ -78,6 +80,8 @@ class FileStore:
         if n == 0:
             return 0
         data = rows.join(chosen.select(key, "loaded_at"), [key, "loaded_at"], "left_semi")
+        if widen:
+            data = widen(data.sortWithinPartitions(*partition_by))
         writer = data.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -93,8 +97,9 @@ class FileStore:
         if done is None:
             return self.spark.createDataFrame([], self.schema or StructType())
         data = self.spark.read.parquet(self._data_path)
-        committed = done.select("batch").distinct()
-        return data.join(F.broadcast(committed), "batch", "left_semi").drop("batch")
+        # One name per load run: a filter on them leaves out the folders of other batches.
+        committed = [row.batch for row in done.select("batch").distinct().collect()]
+        return data.where(F.col("batch").isin(committed)).drop("batch")
 
 
 class RebuiltTable:

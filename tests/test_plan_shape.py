@@ -74,3 +74,11 @@ def test_plans_behind_written_results(spark, data_dir):
 def test_long_cells_split_each_line_once(spark, data_dir):
     plan = _plan(Q.segment_counts_long(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("split(") == 5  # one for each year and segment
+
+
+@pytest.mark.parametrize("segment", [1, 2])
+def test_converted_cells_are_gathered_before_they_become_rows(spark, data_dir, segment):
+    job = getattr(Q, f"full_width_segment{segment}_2010")
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Join" not in plan
+    assert re.search(r"Arguments: posexplode\(_cells", plan)

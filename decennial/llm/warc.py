@@ -77,7 +77,7 @@ class _Member:
         file.seek(start)
         first = file.read(CHUNK)
         self.inflate = zlib.decompressobj(31)
-        noted = first[:4] == b"\x1f\x8b\x08\x04" and first[12:14] == b"sl"
+        noted = len(first) >= 20 and first[:4] == b"\x1f\x8b\x08\x04" and first[12:14] == b"sl"
         self.size = struct.unpack("<I", first[16:20])[0] if noted else None
         self.packed = first
         self.read = len(first)
